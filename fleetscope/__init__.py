@@ -7,3 +7,19 @@ transformation, so the same code runs for one timeline or a whole fleet.
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_by_value() -> None:
+    # Python tasks (mapInPandas, applyInPandas) receive this package's
+    # functions by value, so executors need no installed copy of the package.
+    try:
+        import sys
+
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except Exception:
+        pass
+
+
+_pickle_by_value()

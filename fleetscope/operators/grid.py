@@ -11,7 +11,8 @@ MICROS = 1_000_000
 
 
 def reindex_to_grid(df: DataFrame, value_cols: Sequence[str], by: Sequence[str] = (),
-                    ts: str = "timestamp", step_seconds: float = 15) -> DataFrame:
+                    ts: str = "timestamp", step_seconds: float = 15,
+                    step_col: str | None = None) -> DataFrame:
     """Put each series on its own grid ``min(ts) + k * step`` up to ``max(ts)``.
 
     Rows exactly on a grid point keep their values, missing grid points become
@@ -27,14 +28,14 @@ def reindex_to_grid(df: DataFrame, value_cols: Sequence[str], by: Sequence[str]
     w_ord = Window.partitionBy(*by).orderBy(F.col(ts).asc())
     us = F.unix_micros(F.col(ts))
     anchored = df.withColumn("__lo", F.min(us).over(w_all))
-    on = anchored.where(F.pmod(us - F.col("__lo"), F.lit(step_us)) == 0)
+    on = anchored.where(F.pmod(us - F.col("__lo"), step_us) == 0)
     on = on.withColumn("__next", F.lead(us).over(w_ord))
-    missing = F.coalesce((F.col("__next") - us) / F.lit(step_us) - 1, F.lit(0)).cast("long")
+    missing = F.coalesce((F.col("__next") - us) / step_us - 1, F.lit(0)).cast("long")
     exploded = on.select("*", F.explode(F.sequence(F.lit(0).cast("long"), missing)).alias("__j"))
     first = F.col("__j") == 0
     return exploded.select(
-        *by,
-        F.timestamp_micros(us + F.col("__j") * F.lit(step_us)).alias(ts),
+        *by, *([step_col] if step_col and step_col not in by else []),
+        F.timestamp_micros(us + F.col("__j") * step_us).alias(ts),
         *[F.when(first, F.col(c)).alias(c) for c in value_cols],
     )
 

@@ -214,13 +214,13 @@ def sample_at_step(spark: SparkSession, tables_dir: str, metric: str = POD_MEM,
     return g.select(labels_from_key("series").alias("labels"), _step_ts().alias("ts"), "value", "sample_ts")
 
 
-def _paired_difference(gauges: DataFrame, minuend: str, subtrahend: str, carry=()) -> DataFrame:
+def _paired_difference(gauges: DataFrame, minuend: str, subtrahend: str, carry=(), keys=()) -> DataFrame:
     """a - b per identical label set and step, from gauge values of two metrics.
 
     A grouping by (labels, step) with conditional aggregates pairs the series:
     no join, and unmatched series drop out.
     """
-    out = gauges.groupBy("series", "k").agg(
+    out = gauges.groupBy(*keys, "series", "k").agg(
         F.max(F.when(F.col("metric") == minuend, F.col("value"))).alias("__a"),
         F.max(F.when(F.col("metric") == subtrahend, F.col("value"))).alias("__b"),
         F.first("step_us").alias("step_us"), *[F.first(c).alias(c) for c in carry])
@@ -244,28 +244,48 @@ def series_difference(spark: SparkSession, tables_dir: str, grid_: TimeGrid = DE
     return d.select(labels_from_key("series").alias("labels"), _step_ts().alias("ts"), "value")
 
 
-def _host_step_values(spark, tables_dir, grid_: TimeGrid, lookback_seconds: int, by=("node",)) -> DataFrame:
-    """Per key and step: mean CPU rate, memory in use and network rates over the key's series."""
-    counters = load_samples(spark, tables_dir, metrics=[CPU_COUNTER, NET_RX, NET_TX])
-    counters = counters.where((F.col("metric") != CPU_COUNTER)
-                              | (label_value("labels", "mode", absent="") != "idle"))
-    clean = S.clean_samples(counters, keep_series=True)
+HOST_SOURCE_METRICS = (CPU_COUNTER, NET_RX, NET_TX, MEM_TOTAL, MEM_FREE)
+
+
+def host_source_samples(spark, tables_dir) -> DataFrame:
+    """Raw samples feeding the host table: CPU (not idle), network counters, memory gauges."""
+    raw = load_samples(spark, tables_dir, metrics=list(HOST_SOURCE_METRICS))
+    return raw.where((F.col("metric") != CPU_COUNTER) | (label_value("labels", "mode", absent="") != "idle"))
+
+
+def host_step_values(clean: DataFrame, origin_us, step_us, n_steps, lookback_seconds: int,
+                     by=("node",), keys=()) -> DataFrame:
+    """Per key and step: mean CPU rate, memory in use and network rates over the key's series.
+
+    ``clean`` holds clean host samples with ``series``; ``keys`` are extra
+    grouping columns (such as a run id) that the grid columns may depend on.
+    """
     clean = clean.select("*", *[label_value("labels", c).alias(c) for c in by])
-    rates = promql.counter_rate(clean, grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds,
-                                carry=by)
+    counters = clean.where(F.col("metric").isin(CPU_COUNTER, NET_RX, NET_TX))
+    gauges = clean.where(F.col("metric").isin(MEM_TOTAL, MEM_FREE))
+    rates = promql.counter_rate(counters, origin_us, step_us, n_steps, lookback_seconds,
+                                by=(*keys, "metric", "series"), carry=by)
     family = (F.when(F.col("metric") == CPU_COUNTER, F.lit("cpu_usage"))
               .when(F.col("metric") == NET_RX, F.lit("network_receive_bytes"))
               .otherwise(F.lit("network_transmit_bytes")))
-    rate_values = rates.select(*by, "k", "step_us", family.alias("family"), F.col("rate").alias("v"))
-    mem = _memory_in_use(spark, tables_dir, grid_, lookback_seconds, carry=by)
-    mem_values = mem.select(*by, "k", "step_us", F.lit("memory_usage").alias("family"), F.col("value").alias("v"))
+    rate_values = rates.select(*keys, *by, "k", "step_us", family.alias("family"), F.col("rate").alias("v"))
+    g = promql.gauge_at_step(gauges, origin_us, step_us, n_steps, lookback_seconds,
+                             by=(*keys, "metric", "series"), carry=by)
+    mem = _paired_difference(g, MEM_TOTAL, MEM_FREE, carry=by, keys=keys)
+    mem_values = mem.select(*keys, *by, "k", "step_us", F.lit("memory_usage").alias("family"),
+                            F.col("value").alias("v"))
     values = rate_values.unionByName(mem_values)
     if by:
         values = values.where(F.col(by[0]).isNotNull())
-    out = values.groupBy(*by, "k").agg(
+    out = values.groupBy(*keys, *by, "k").agg(
         F.first("step_us").alias("step_us"),
         *[F.avg(F.when(F.col("family") == m, F.col("v"))).alias(m) for m in HOST_TABLE_METRICS])
-    return out.select(*by, _step_ts().alias("ts"), *HOST_TABLE_METRICS)
+    return out.select(*keys, *by, _step_ts().alias("ts"), *HOST_TABLE_METRICS)
+
+
+def _host_step_values(spark, tables_dir, grid_: TimeGrid, lookback_seconds: int, by=("node",)) -> DataFrame:
+    clean = S.clean_samples(host_source_samples(spark, tables_dir), keep_series=True)
+    return host_step_values(clean, grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds, by)
 
 
 def _densify_and_fill(values: DataFrame, by, metrics, step_seconds: int) -> DataFrame:
