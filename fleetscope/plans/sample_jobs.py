@@ -247,10 +247,16 @@ def series_difference(spark: SparkSession, tables_dir: str, grid_: TimeGrid = DE
 HOST_SOURCE_METRICS = (CPU_COUNTER, NET_RX, NET_TX, MEM_TOTAL, MEM_FREE)
 
 
+def host_sample_filter():
+    """Samples feeding the host table: CPU time outside idle, network counters, memory gauges."""
+    return (F.col("metric").isin(list(HOST_SOURCE_METRICS))
+            & ((F.col("metric") != CPU_COUNTER) | (label_value("labels", "mode", absent="") != "idle")))
+
+
 def host_source_samples(spark, tables_dir) -> DataFrame:
-    """Raw samples feeding the host table: CPU (not idle), network counters, memory gauges."""
+    """Raw samples feeding the host table."""
     raw = load_samples(spark, tables_dir, metrics=list(HOST_SOURCE_METRICS))
-    return raw.where((F.col("metric") != CPU_COUNTER) | (label_value("labels", "mode", absent="") != "idle"))
+    return raw.where(host_sample_filter())
 
 
 def host_step_values(clean: DataFrame, origin_us, step_us, n_steps, lookback_seconds: int,

@@ -48,6 +48,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # a single-machine session: a fresh private folder is as shared as it gets
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="fleetscope-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return root
