@@ -243,3 +243,21 @@ def node_table_export(spark: SparkSession, tables_dir: str, output_path: str | N
     if output_path:
         csv_io.write_csv_table(rows, output_path)
     return rows
+
+
+# DuckDB statement of what ``infinity_to_null`` returns, over a view named node_metrics_wide.
+INFINITY_TO_NULL_SQL = """
+SELECT node, count(*) AS rows,
+       count(*) FILTER (WHERE isnan(cpu_usage) OR isinf(cpu_usage)) AS cpu_usage_bad,
+       count(*) FILTER (WHERE isnan(memory_usage) OR isinf(memory_usage)) AS memory_usage_bad,
+       count(*) FILTER (WHERE isnan(network_receive_bytes) OR isinf(network_receive_bytes)) AS network_receive_bytes_bad,
+       count(*) FILTER (WHERE isnan(network_transmit_bytes) OR isinf(network_transmit_bytes)) AS network_transmit_bytes_bad
+FROM (SELECT DISTINCT * FROM node_metrics_wide)
+GROUP BY node
+"""
+
+# DuckDB statement of what ``hour_of_day`` returns.
+HOUR_OF_DAY_SQL = """
+SELECT DISTINCT node, "timestamp", CAST(hour("timestamp" AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day
+FROM node_metrics_wide
+"""

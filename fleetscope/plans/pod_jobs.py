@@ -132,3 +132,29 @@ def feature_table(spark: SparkSession, tables_dir: str, output_path: str | None
     if output_path:
         out.write.mode("overwrite").parquet(output_path)
     return out
+
+
+# Validated pod rows in DuckDB: labels N/A when null, NaN cells null, largest value per label set and time.
+_POD_ROWS_SQL = """
+WITH pods AS (
+  SELECT coalesce(namespace, 'N/A') AS namespace, coalesce(pod, 'N/A') AS pod,
+         coalesce(container, 'N/A') AS container, coalesce(node, 'N/A') AS node, coalesce(cpu, 'N/A') AS cpu,
+         "timestamp",
+         max(CASE WHEN NOT isnan(pod_cpu_usage) THEN pod_cpu_usage END) AS pod_cpu_usage,
+         max(CASE WHEN NOT isnan(pod_memory_usage) THEN pod_memory_usage END) AS pod_memory_usage
+  FROM pod_metrics_wide GROUP BY ALL)
+"""
+
+# DuckDB statement of what ``sum_across_pods`` returns.
+SUM_ACROSS_PODS_SQL = _POD_ROWS_SQL + """
+SELECT node, "timestamp", coalesce(sum(pod_cpu_usage), 0) AS aggregated_pod_cpu_usage,
+       coalesce(sum(pod_memory_usage), 0) AS aggregated_pod_memory_usage
+FROM pods GROUP BY node, "timestamp"
+"""
+
+# DuckDB statement of what ``namespace_resource_rollup`` returns.
+NAMESPACE_RESOURCE_ROLLUP_SQL = _POD_ROWS_SQL + """
+SELECT namespace, "timestamp", count(*) AS pods, coalesce(sum(pod_cpu_usage), 0) AS cpu,
+       coalesce(sum(pod_memory_usage), 0) AS memory
+FROM pods GROUP BY namespace, "timestamp"
+"""

@@ -99,3 +99,14 @@ def build_collection_run_tables(spark: SparkSession, tables_dir: str, output_dir
         table.drop("run_id").write.mode("overwrite").parquet(target)
         built.append(run_id)
     return built
+
+
+# DuckDB statement of what ``collection_run_status`` returns.
+COLLECTION_RUN_STATUS_SQL = """
+SELECT window_end, window_seconds, step_seconds,
+       arg_max(run_id, attempt * 1000000000000 + run_id) AS run_id,
+       arg_max(status, attempt * 1000000000000 + run_id) AS status,
+       count(*) AS attempts,
+       coalesce(arg_max(status, attempt * 1000000000000 + run_id) <> 'completed', true) AS needs_run
+FROM collection_runs GROUP BY window_end, window_seconds, step_seconds
+"""

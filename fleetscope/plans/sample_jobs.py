@@ -348,3 +348,13 @@ def pod_metrics_table(spark: SparkSession, tables_dir: str, grid_: TimeGrid = DE
     if output_path:
         out.write.mode("overwrite").parquet(output_path)
     return out
+
+
+# DuckDB statement of what ``late_arrival_report`` returns.
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT metric, count(*) AS rows, count(*) FILTER (WHERE delay > 600) AS late_10m, max(delay) AS max_delay_s,
+       count(*) FILTER (WHERE delay < 0) AS negative
+FROM (SELECT DISTINCT ON (seq) seq, metric, (epoch_us(ingest_ts) - epoch_us(ts)) / 1e6 AS delay
+      FROM metric_samples)
+GROUP BY metric
+"""
