@@ -18,6 +18,7 @@ def raw(spark, rows):
 
 
 def test_clean_keeps_first_valid_delivery(spark):
+    # made-up samples for the test
     rows = [
         (5, "m", {"a": "1", "b": "2"}, 0, "NaN"),      # invalid first delivery loses
         (6, "m", {"b": "2", "a": "1", "c": ""}, 0, "3.5"),  # same series: order and empty label ignored
