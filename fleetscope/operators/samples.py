@@ -33,14 +33,19 @@ def valid_samples(raw: DataFrame) -> DataFrame:
     return parsed.where(is_valid(parsed))
 
 
-def clean_samples(raw: DataFrame, keep_series: bool = False, extra=()) -> DataFrame:
+def clean_samples(raw: DataFrame, keep_series: bool = False, extra=(), cluster_by_series: bool = False
+                  ) -> DataFrame:
     """One row per series and timestamp: the valid row delivered first.
 
     Output: seq, metric, labels (non-empty entries, sorted), ts, value, and
     ``series`` when ``keep_series``.  ``extra`` names columns that depend only
-    on the series (carried through with ``first``).
+    on the series (carried through with ``first``).  ``cluster_by_series``
+    hash-partitions by (metric, series) before deduplicating, so a following
+    per-series window reuses that one shuffle instead of adding another.
     """
     v = valid_samples(raw)
+    if cluster_by_series:
+        v = v.repartition("metric", "series")
     agg = v.groupBy("metric", "series", "ts").agg(
         F.min(F.struct("seq", "value")).alias("__w"), *[F.first(c).alias(c) for c in extra])
     cols = [F.col("__w.seq").alias("seq"), "metric", labels_from_key("series").alias("labels"),

@@ -201,7 +201,7 @@ def counter_rate(spark: SparkSession, tables_dir: str, metric: str = NET_RX,
                  grid_: TimeGrid = DEFAULT_GRID, range_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """Extrapolated per-second rate of every series of a counter at every step."""
     raw = load_samples(spark, tables_dir, metrics=[metric])
-    clean = S.clean_samples(raw, keep_series=True)
+    clean = S.clean_samples(raw, keep_series=True, cluster_by_series=True)
     r = promql.counter_rate(clean, grid_.origin_us, grid_.step_us, grid_.n_steps, range_seconds)
     return r.select(labels_from_key("series").alias("labels"), _step_ts().alias("ts"), "increase", "rate")
 
@@ -209,7 +209,8 @@ def counter_rate(spark: SparkSession, tables_dir: str, metric: str = NET_RX,
 def sample_at_step(spark: SparkSession, tables_dir: str, metric: str = POD_MEM,
                    grid_: TimeGrid = DEFAULT_GRID, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """Each gauge series' value at every step from its latest sample within the lookback."""
-    clean = S.clean_samples(load_samples(spark, tables_dir, metrics=[metric]), keep_series=True)
+    clean = S.clean_samples(load_samples(spark, tables_dir, metrics=[metric]), keep_series=True,
+                            cluster_by_series=True)
     g = promql.gauge_at_step(clean, grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds)
     return g.select(labels_from_key("series").alias("labels"), _step_ts().alias("ts"), "value", "sample_ts")
 
@@ -290,7 +291,7 @@ def host_step_values(clean: DataFrame, origin_us, step_us, n_steps, lookback_sec
 
 
 def _host_step_values(spark, tables_dir, grid_: TimeGrid, lookback_seconds: int, by=("node",)) -> DataFrame:
-    clean = S.clean_samples(host_source_samples(spark, tables_dir), keep_series=True)
+    clean = S.clean_samples(host_source_samples(spark, tables_dir), keep_series=True, cluster_by_series=True)
     return host_step_values(clean, grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds, by)
 
 
@@ -328,7 +329,7 @@ def pod_metrics_table(spark: SparkSession, tables_dir: str, grid_: TimeGrid = DE
     raw = raw.where((label_value("labels", "pod", absent="") != "")
                     & (label_value("labels", "namespace", absent="") != "")
                     & ((F.col("metric") != POD_CPU) | (label_value("labels", "cpu", absent="") == "total")))
-    clean = S.clean_samples(raw, keep_series=True)
+    clean = S.clean_samples(raw, keep_series=True, cluster_by_series=True)
     clean = clean.select("*", *[label_value("labels", c).alias(c) for c in by])
     counters = clean.where(F.col("metric") != POD_MEM)
     gauges = clean.where(F.col("metric") == POD_MEM)
