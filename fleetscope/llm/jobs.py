@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import bpe, language, mixing, secrets, simhash
+from fleetscope.llm import bpe, language, mixing, secrets, simhash, topk, vector_dedup
 from fleetscope.llm.common import in_training, read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -48,3 +48,13 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of the sources takes of every document."""
     return mixing.mix(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return topk.top_k(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector, within its label."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
