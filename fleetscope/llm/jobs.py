@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import bpe, language, mixing, secrets, simhash, topk, vector_dedup
+from fleetscope.llm import bpe, language, mixing, ngram_model, passage_dedup, quality, secrets, simhash, topk, vector_dedup
 from fleetscope.llm.common import in_training, read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -58,3 +58,24 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate group of every vector, within its label."""
     return vector_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from the training part of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
+    model = quality.learn_quality(docs.where(in_training()).join(labels, "doc_id"))
+    return quality.score_quality(docs, model).select(
+        "doc_id", (~in_training()).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well an n-gram model of all documents foresees each of them."""
+    return ngram_model.score_texts(read_table(spark, tables_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats earlier passages, and a hash of what is left."""
+    found = passage_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
