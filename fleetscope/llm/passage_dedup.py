@@ -190,14 +190,15 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         for whole in batches:
             for batch in slices(whole, "data"):
                 out = [(i, m["anchor"], m["n"], m["place"] - m["left"], data[m["place"] - m["left"]:m["place"] + m["right"]])
-                       for i, data, found in zip(*(batch[c].to_pylist() for c in ("id", "data", "found"))) for m in found]
+                       for i, data, found in zip(*(batch[c].to_pylist() for c in ("id", "data", "found"))) for m in found or ()]
                 columns = zip(*out) if out else [[]] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                                                  names=["id_rank", "anchor", "n", "start", "around"])
 
     unsure = judged.where("not again").groupBy("id").agg(F.collect_list(F.struct("anchor", "n", "place", "left", "right")).alias("found"))
+    # Both joins deal out all texts by id, so that Spark shuffles them once and uses that exchange twice.
     parts = F.ceil(F.col("n") / TILE).cast("int")
-    tiles = (texts.join(unsure, "id").mapInArrow(surroundings, "id_rank long, anchor long, n long, start long, around binary")
+    tiles = (texts.join(unsure, "id", "left").mapInArrow(surroundings, "id_rank long, anchor long, n long, start long, around binary")
              .withColumn("part", F.pmod(F.xxhash64("id_rank", "start"), parts).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
              .select("id_rank", "start", "around", F.xxhash64("anchor", F.least("part", "other"), F.greatest("part", "other")).alias("tile"))
