@@ -1,28 +1,28 @@
-"""One-class SVM (Schölkopf et al., 2001) with an RBF kernel.
-
-The exact kernel problem is quadratic in the number of rows, so the model is
-fitted on a bounded uniform sample (the rows with the smallest seeded key
-hashes, at most ``max_train`` of them) by sequential minimal optimisation in
-one task, and then applied to every row on the executors with the support
-vectors broadcast.  ``gamma="scale"`` is 1 / (d * variance of all cells),
-computed over the whole input with one Spark aggregation.
-
-Dual problem (libsvm scaling): minimise 1/2 a'Ka subject to 0 <= a_i <= 1 and
-sum(a) = nu * n.  The score is rho - sum_i a_i K(x_i, x): positive outside the
+"""One-class SVM (Schölkopf et al., 2001) with an RBF kernel, fitted on all rows.
+
+The exact kernel problem is quadratic in the number of rows.  All rows are
+therefore dealt to groups of bounded size by a seeded key hash, and sequential
+minimal optimisation solves every group in a task of its own.  The groups'
+decision functions are then averaged.  Random Fourier features turn each one
+into a vector of fixed length, so the model does not grow with the input.
+``gamma="scale"`` is 1 / (d * variance of all cells), from one aggregation.
+
+Dual problem of a group (libsvm scaling): minimise 1/2 a'Ka subject to
+0 <= a_i <= 1 and sum(a) = nu * n.  The score is rho - f(x), where f is the mean
+decision function and rho its nu-quantile over all rows: positive outside the
 boundary, higher is more anomalous.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from fleetscope.detectors.common import bounded_sample
+from fleetscope.detectors.common import row_hash, score_with
 
 
 def rbf(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
@@ -79,47 +79,41 @@ def gamma_scale(df: DataFrame, d: int, features: str = "features") -> float:
     return 1.0 / (d * var) if var > 0 else 1.0
 
 
+def fourier(x: np.ndarray, gamma: float, size: int, seed: int) -> np.ndarray:
+    """Features whose inner products approximate the RBF kernel (Rahimi and Recht, 2007)."""
+    random = np.random.default_rng([seed, x.shape[1]])
+    directions = random.normal(scale=np.sqrt(2 * gamma), size=(x.shape[1], size))
+    return np.sqrt(2 / size) * np.cos(x @ directions + random.uniform(0, 2 * np.pi, size))
+
+
 def fit(df: DataFrame, keys: Sequence[str], d: int, nu: float = 0.01, max_train: int = 2000,
-        seed: int = 42, features: str = "features") -> dict:
-    """Fit on a bounded seeded sample; returns support vectors, coefficients, rho and gamma."""
+        seed: int = 42, features: str = "features", size: int = 2048) -> dict:
+    """Fit on all rows, about ``max_train`` at a time; returns the mean decision function and rho."""
     gamma = gamma_scale(df, d, features)
-    sample = bounded_sample(df.select(*keys, features), keys, max_train, seed)
+    groups = -(-df.count() // max_train) or 1
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("__h")
         x = np.array(pdf[features].tolist(), dtype=float)
-        alpha, rho = solve_dual(rbf(x, x, gamma), nu)
+        alpha, _ = solve_dual(rbf(x, x, gamma), nu)
         keep = alpha > 1e-12
-        return pd.DataFrame({"sv": [r.tolist() for r in x[keep]], "alpha": alpha[keep],
-                             "rho": np.full(int(keep.sum()), rho)})
+        return pd.DataFrame({"n": [len(x)], "w": [(alpha[keep] @ fourier(x[keep], gamma, size, seed)).tolist()]})
 
-    fitted = (sample.withColumn("__g", F.lit(0)).groupBy("__g")
-              .applyInPandas(solve, "sv array<double>, alpha double, rho double").toPandas())
-    return {"support_vectors": np.array(fitted["sv"].tolist(), dtype=float),
-            "alpha": fitted["alpha"].to_numpy(), "rho": float(fitted["rho"].iloc[0]) if len(fitted) else 0.0,
-            "gamma": gamma}
+    hashed = df.select(*keys, features).withColumn("__h", row_hash(keys, seed))
+    parts = hashed.withColumn("__g", F.pmod("__h", F.lit(groups))).groupBy("__g").applyInPandas(solve, "n long, w array<double>")
+    # alpha adds up to nu * n in a group, so the sum over groups is divided by all rows
+    mean = (parts.select("n", F.posexplode("w").alias("i", "v")).groupBy("i")
+            .agg((F.sum("v") / F.sum("n")).alias("v")).orderBy("i").collect())
+    model = {"weights": np.array([r["v"] for r in mean] or [0.0] * size), "gamma": gamma, "seed": seed, "rho": 0.0}
+    inside = score_with(df.select(*keys, features), {"__f": kernel(model)}, features)
+    model["rho"] = -(inside.agg(F.percentile_approx("__f", 1 - nu, 10000)).first()[0] or 0.0)
+    return model
 
 
 def kernel(model: dict):
     """NumPy scoring function of a fitted model: rows -> scores."""
     def apply(x: np.ndarray) -> np.ndarray:
-        return model["rho"] - rbf(x, model["support_vectors"], model["gamma"]) @ model["alpha"]
+        size = len(model["weights"])
+        parts = [fourier(x[i:i + 1000], model["gamma"], size, model["seed"]) @ model["weights"] for i in range(0, len(x), 1000)]
+        return model["rho"] - np.concatenate(parts)
     return apply
-
-
-def score(df: DataFrame, model: dict, features: str = "features", output: str = "svm_score") -> DataFrame:
-    """Append rho - sum_i alpha_i K(sv_i, x) for every row."""
-    bc = df.sparkSession.sparkContext.broadcast(model)
-    schema = StructType(list(df.schema.fields)).add(output, "double")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = bc.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                yield pdf.assign(**{output: pd.Series(dtype=float)})
-                continue
-            x = np.array(pdf[features].tolist(), dtype=float)
-            dec = rbf(x, m["support_vectors"], m["gamma"]) @ m["alpha"]
-            yield pdf.assign(**{output: m["rho"] - dec})
-
-    return df.mapInPandas(run, schema)

@@ -72,8 +72,8 @@ def safe_ratio(numerator, denominator, epsilon: float = 1e-9) -> Column:
 
 
 def hour_of_day(ts) -> Column:
-    """Hour 0-23 of a timestamp in UTC (the session time zone)."""
-    return F.hour(_col(ts)).cast("int")
+    """Hour 0-23 of a timestamp in UTC, whatever the session's time zone."""
+    return F.pmod(F.floor(F.unix_seconds(_col(ts)) / 3600), F.lit(24)).cast("int")
 
 
 def epoch_to_timestamp(epoch_text) -> Column:

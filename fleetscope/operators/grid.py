@@ -16,21 +16,23 @@ def reindex_to_grid(df: DataFrame, value_cols: Sequence[str], by: Sequence[str]
     """Put each series on its own grid ``min(ts) + k * step`` up to ``max(ts)``.
 
     Rows exactly on a grid point keep their values, missing grid points become
-    rows of nulls and rows between grid points are dropped (not moved).  Input
-    must be unique per (by, ts).
+    rows of nulls and rows between grid points are dropped (not moved), but the
+    last of them still tells how far the grid goes.  Input must be unique per
+    (by, ts).  ``step_col`` names a column with each series' own step in seconds;
+    without it all series use ``step_seconds``.
 
     One hash partitioning by ``by`` and one sort by time serve the whole step:
     each on-grid row is exploded into itself plus the empty steps up to the next
     on-grid row, so no grid table is built and no join is needed.
     """
-    step_us = int(step_seconds * MICROS)
+    step_us = F.col(step_col).cast("long") * MICROS if step_col else F.lit(int(step_seconds * MICROS))
     w_all = Window.partitionBy(*by)
     w_ord = Window.partitionBy(*by).orderBy(F.col(ts).asc())
     us = F.unix_micros(F.col(ts))
-    anchored = df.withColumn("__lo", F.min(us).over(w_all))
+    anchored = df.withColumn("__lo", F.min(us).over(w_all)).withColumn("__hi", F.max(us).over(w_all))
     on = anchored.where(F.pmod(us - F.col("__lo"), step_us) == 0)
     on = on.withColumn("__next", F.lead(us).over(w_ord))
-    missing = F.coalesce((F.col("__next") - us) / step_us - 1, F.lit(0)).cast("long")
+    missing = F.coalesce((F.col("__next") - us) / step_us - 1, F.floor((F.col("__hi") - us) / step_us)).cast("long")
     exploded = on.select("*", F.explode(F.sequence(F.lit(0).cast("long"), missing)).alias("__j"))
     first = F.col("__j") == 0
     return exploded.select(

@@ -16,6 +16,7 @@ Grid parameters may be literals or per-row columns, so many collection windows
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,11 +30,18 @@ def _lit(x) -> Column:
     return x if isinstance(x, Column) else F.lit(x)
 
 
+def utc(wall_time: str) -> Column:
+    """A literal timestamp from UTC wall time, such as ``2026-03-02 08:30:00``."""
+    moment = datetime.fromisoformat(wall_time).replace(tzinfo=timezone.utc)
+    return F.timestamp_micros(F.lit((moment - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)))
+
+
 def select_series(samples: DataFrame, metric: str | None = None, eq: dict | None = None,
                   ne: dict | None = None, start=None, end=None) -> DataFrame:
     """Filter by metric name, ``=``/``!=`` label matchers and an inclusive time range.
 
-    An absent label equals the empty string; matching is exact.
+    An absent label equals the empty string; matching is exact.  ``start`` and
+    ``end`` are UTC wall times without a zone, whatever the session's time zone.
     """
     cond = F.lit(True)
     if metric is not None:
@@ -43,9 +51,9 @@ def select_series(samples: DataFrame, metric: str | None = None, eq: dict | None
     for k, v in (ne or {}).items():
         cond = cond & (label_value("labels", k, absent="") != F.lit(v))
     if start is not None:
-        cond = cond & (F.col("ts") >= F.lit(start).cast("timestamp"))
+        cond = cond & (F.col("ts") >= utc(start))
     if end is not None:
-        cond = cond & (F.col("ts") <= F.lit(end).cast("timestamp"))
+        cond = cond & (F.col("ts") <= utc(end))
     return samples.where(cond)
 
 

@@ -41,8 +41,13 @@ POD_TABLE_METRICS = ("pod_cpu_usage", "pod_memory_usage", "pod_network_receive_b
 
 
 def load_samples(spark: SparkSession, tables_dir: str, columns=("seq", "metric", "labels", "ts", "value_text"),
-                 metrics=None) -> DataFrame:
+                 metrics=None, grid_: TimeGrid | None = None, lookback_seconds: int = 0) -> DataFrame:
+    """Raw samples; with a grid, only those that its steps can see, filtered in the scan."""
     df = read_table(spark, tables_dir, "metric_samples", list(columns))
+    if grid_ is not None:
+        first = grid_.origin_us - lookback_seconds * MICROS
+        last = grid_.origin_us + (grid_.n_steps - 1) * grid_.step_us
+        df = df.where(F.col("ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
     if metrics is not None:
         df = df.where(F.col("metric").isin(list(metrics)))
     return df
@@ -200,7 +205,7 @@ def merge_labelled_metrics(spark: SparkSession, tables_dir: str, grid_: TimeGrid
 def counter_rate(spark: SparkSession, tables_dir: str, metric: str = NET_RX,
                  grid_: TimeGrid = DEFAULT_GRID, range_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """Extrapolated per-second rate of every series of a counter at every step."""
-    raw = load_samples(spark, tables_dir, metrics=[metric])
+    raw = load_samples(spark, tables_dir, metrics=[metric], grid_=grid_, lookback_seconds=range_seconds)
     clean = S.clean_samples(raw, keep_series=True, cluster_by_series=True)
     r = promql.counter_rate(clean, grid_.origin_us, grid_.step_us, grid_.n_steps, range_seconds)
     return r.select(labels_from_key("series").alias("labels"), _step_ts().alias("ts"), "increase", "rate")
@@ -209,8 +214,8 @@ def counter_rate(spark: SparkSession, tables_dir: str, metric: str = NET_RX,
 def sample_at_step(spark: SparkSession, tables_dir: str, metric: str = POD_MEM,
                    grid_: TimeGrid = DEFAULT_GRID, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """Each gauge series' value at every step from its latest sample within the lookback."""
-    clean = S.clean_samples(load_samples(spark, tables_dir, metrics=[metric]), keep_series=True,
-                            cluster_by_series=True)
+    raw = load_samples(spark, tables_dir, metrics=[metric], grid_=grid_, lookback_seconds=lookback_seconds)
+    clean = S.clean_samples(raw, keep_series=True, cluster_by_series=True)
     g = promql.gauge_at_step(clean, grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds)
     return g.select(labels_from_key("series").alias("labels"), _step_ts().alias("ts"), "value", "sample_ts")
 
@@ -230,7 +235,7 @@ def _paired_difference(gauges: DataFrame, minuend: str, subtrahend: str, carry=(
 
 
 def _memory_in_use(spark, tables_dir, grid_: TimeGrid, lookback_seconds: int, carry=()) -> DataFrame:
-    raw = load_samples(spark, tables_dir, metrics=[MEM_TOTAL, MEM_FREE])
+    raw = load_samples(spark, tables_dir, metrics=[MEM_TOTAL, MEM_FREE], grid_=grid_, lookback_seconds=lookback_seconds)
     clean = S.clean_samples(raw, keep_series=True)
     clean = clean.select("*", *[label_value("labels", c).alias(c) for c in carry])
     g = promql.gauge_at_step(clean, grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds,
@@ -254,9 +259,9 @@ def host_sample_filter():
             & ((F.col("metric") != CPU_COUNTER) | (label_value("labels", "mode", absent="") != "idle")))
 
 
-def host_source_samples(spark, tables_dir) -> DataFrame:
+def host_source_samples(spark, tables_dir, grid_: TimeGrid | None = None, lookback_seconds: int = 0) -> DataFrame:
     """Raw samples feeding the host table."""
-    raw = load_samples(spark, tables_dir, metrics=list(HOST_SOURCE_METRICS))
+    raw = load_samples(spark, tables_dir, metrics=list(HOST_SOURCE_METRICS), grid_=grid_, lookback_seconds=lookback_seconds)
     return raw.where(host_sample_filter())
 
 
@@ -291,7 +296,7 @@ def host_step_values(clean: DataFrame, origin_us, step_us, n_steps, lookback_sec
 
 
 def _host_step_values(spark, tables_dir, grid_: TimeGrid, lookback_seconds: int, by=("node",)) -> DataFrame:
-    clean = S.clean_samples(host_source_samples(spark, tables_dir), keep_series=True, cluster_by_series=True)
+    clean = S.clean_samples(host_source_samples(spark, tables_dir, grid_, lookback_seconds), keep_series=True, cluster_by_series=True)
     return host_step_values(clean, grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds, by)
 
 
@@ -325,7 +330,7 @@ def pod_metrics_table(spark: SparkSession, tables_dir: str, grid_: TimeGrid = DE
                       lookback_seconds: int = LOOKBACK_SECONDS, output_path: str | None = None) -> DataFrame:
     """Dense per-pod table of CPU, memory and network usage within each pod's lifetime."""
     by = ("namespace", "pod")
-    raw = load_samples(spark, tables_dir, metrics=[POD_CPU, POD_MEM, POD_RX, POD_TX])
+    raw = load_samples(spark, tables_dir, metrics=[POD_CPU, POD_MEM, POD_RX, POD_TX], grid_=grid_, lookback_seconds=lookback_seconds)
     raw = raw.where((label_value("labels", "pod", absent="") != "")
                     & (label_value("labels", "namespace", absent="") != "")
                     & ((F.col("metric") != POD_CPU) | (label_value("labels", "cpu", absent="") == "total")))

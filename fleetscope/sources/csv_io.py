@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Collectors may write whole seconds.
+READ_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 def write_csv_table(df: DataFrame, path: str) -> bool:
@@ -23,14 +25,18 @@ def write_csv_table(df: DataFrame, path: str) -> bool:
     (df.write.mode("overwrite")
      .option("header", True)
      .option("timestampFormat", TIMESTAMP_FORMAT)
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return True
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with a declared schema, so labels stay text."""
+    """Read an export or a collector's file with a declared schema, so labels stay text.
+
+    Columns are taken by position: a first column without a name is fine."""
     return (spark.read.option("header", True)
-            .option("timestampFormat", TIMESTAMP_FORMAT)
+            .option("timestampFormat", READ_TIMESTAMP_FORMAT)
             .schema(schema).csv(path))
 
 

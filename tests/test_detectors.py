@@ -70,3 +70,11 @@ def test_autoencoder_gradient_and_training(spark, planted):
     assert model["loss_history"][-1] < model["loss_history"][0]
     scored = score_with(df, {"s": AE.kernel(model)})
     assert len(outliers & top(scored, "s", 30)) >= 8
+
+
+def test_one_class_svm_learns_from_every_group_of_rows(spark, planted):
+    df, outliers = planted
+    model = SVM.fit(df, ["id"], 9, max_train=200)
+    assert outliers <= top(score_with(df, {"s": SVM.kernel(model)}), "s", 100)
+    fewer = SVM.fit(df.where("id % 3 <> 1"), ["id"], 9, max_train=200)
+    assert not np.allclose(model["weights"], fewer["weights"])
