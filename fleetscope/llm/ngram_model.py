@@ -23,6 +23,17 @@ BLOCK_WORDS = 500_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """All first bytes of the numbers, then all second ones, and so on.
+
+    High bytes of sorted hashes and of counts are much alike, so shuffle compression shrinks them."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def ngrams(texts: list[str | None], order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """Number of words of each text, and for n = 1 to ``order`` the hash of the n-gram that ends at
     each word of all texts in a row; 0 where a text has no n words yet."""
@@ -60,23 +71,23 @@ def score_texts(df: DataFrame, key: str = "doc_id", text: str = "text", order: i
         at = [0, *np.searchsorted(found, cuts).tolist(), len(found)]
         filled = [i for i in range(blocks) if at[i] < at[i + 1]]
         return pa.table({"part": pa.array(filled, pa.int32()), "block": pa.array([table["block"][0].as_py()] * len(filled), pa.int32()),
-                         "grams": pa.array([found[at[i]:at[i + 1]].tobytes() for i in filled], pa.binary()),
-                         "counts": pa.array([counts[at[i]:at[i + 1]].astype(np.uint32).tobytes() for i in filled], pa.binary())})
+                         "grams": pa.array([pack(found[at[i]:at[i + 1]]) for i in filled], pa.binary()),
+                         "counts": pa.array([pack(counts[at[i]:at[i + 1]].astype(np.uint32)) for i in filled], pa.binary())})
 
     def count(table: pa.Table) -> pa.Table:
-        grams = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
-        added = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
+        grams = [unpack(x, np.uint64) for x in table["grams"].to_pylist()]
+        added = np.concatenate([unpack(x, np.uint32) for x in table["counts"].to_pylist()])
         _, where = np.unique(np.concatenate(grams), return_inverse=True)
         sums = np.bincount(where, weights=added)[where].astype(np.uint64)
         ends = np.cumsum([len(x) for x in grams])
         return pa.table({"block": table["block"], "part": table["part"],
-                         "counts": pa.array([x.tobytes() for x in np.split(sums, ends[:-1])], pa.binary())})
+                         "counts": pa.array([pack(x) for x in np.split(sums, ends[:-1])], pa.binary())})
 
     def score(texts: pa.Table, counted: pa.Table) -> pa.Table:
         lengths, grams = ngrams(texts["text"].to_pylist(), order)
         found = np.unique(np.concatenate(grams))
         by_part = sorted(zip(counted["part"].to_pylist(), counted["counts"].to_pylist()))
-        counts = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x, np.uint64) for _, x in by_part)]).astype(np.float64)
+        counts = np.concatenate([np.zeros(0, np.uint64), *(unpack(x, np.uint64) for _, x in by_part)]).astype(np.float64)
         seen = [np.where(g > 0, counts[np.searchsorted(found, g)], 0) if len(found) else np.zeros(0) for g in grams]
         scores = np.log(np.maximum(seen[0], 1)) - log(max(total, 1))
         for n in range(1, order):
