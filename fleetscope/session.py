@@ -42,8 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; the library only reads that
-    setting.  A session without it (tests, a laptop) raises, so that a job never
-    silently writes to a machine-local folder on a cluster.
+    setting.  Without it, a single-machine session gets a fresh private folder
+    and a cluster raises, so that a job never writes to a machine-local folder there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
