@@ -6,23 +6,21 @@ biases, mean squared error minimised by Adam with mini-batches that are
 reshuffled every epoch.
 
 Training runs in rounds (federated averaging, McMahan et al. 2017): the
-training rows are split into shards (Spark partitions); each round broadcasts
-the current weights and Adam state, every shard runs some epochs of
-mini-batch Adam on its own rows in a ``mapInPandas`` task, and the driver
-averages the returned parameters weighted by shard size.  With one shard this
-is plain sequential training.  Only parameters (a few thousand numbers per
-shard) reach the driver.
+training rows are split into shards; each round broadcasts the current weights
+and Adam state, every shard runs some epochs of mini-batch Adam on its own rows
+in one task, and Spark averages the resulting parameters weighted by shard size.
+With one shard this is plain sequential training.  Only the mean parameters (a
+few thousand numbers) reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 ADAM_BETA1, ADAM_BETA2, ADAM_EPS = 0.9, 0.999, 1e-7
 
@@ -115,15 +113,18 @@ def adam_epochs(params, m, v, t, x, widths, epochs, batch_size, lr, rng):
 
 
 def fit(train: DataFrame, d: int, epochs: int = 100, batch_size: int = 64, learning_rate: float = 0.001,
-        seed: int = 42, shards: int | None = None, rounds: int = 5, features: str = "features") -> dict:
-    """Train on the rows of ``train``; returns the model as a dict of plain values."""
+        seed: int = 42, shard_rows: int = 5000, rounds: int = 5, features: str = "features") -> dict:
+    """Train on the rows of ``train``; returns the model as a dict of plain values.
+
+    Rows are dealt by hash into shards of about ``shard_rows``, each trained in its own group, so a
+    task's memory and the model depend on neither the table's size nor the cluster's.
+    """
     spark = train.sparkSession
     widths = layer_widths(d)
-    shards = shards or max(1, spark.sparkContext.defaultParallelism)
+    shards = -(-train.count() // shard_rows) or 1
     rounds = max(1, min(rounds, epochs))
     data = (train.select(features).withColumn("__shard", F.pmod(F.xxhash64(F.lit(seed), features), F.lit(shards)))
-            .repartition(shards, "__shard").persist())
-    data.count()
+            .repartitionByRange(shards, "__shard").persist())
     params = init_params(widths, seed)
     m = np.zeros_like(params)
     v = np.zeros_like(params)
@@ -134,33 +135,29 @@ def fit(train: DataFrame, d: int, epochs: int = 100, batch_size: int = 64, learn
         todo = (epochs - done) // (rounds - r)
         state = spark.sparkContext.broadcast((params, m, v, t))
 
-        def run(batches: Iterator[pd.DataFrame], _r=r, _todo=todo, _state=state) -> Iterator[pd.DataFrame]:
-            frames = list(batches)
-            rows = pd.concat(frames) if frames else pd.DataFrame({features: [], "__shard": []})
-            if len(rows) == 0:
-                return
+        def run(rows: pd.DataFrame) -> pd.DataFrame:
             shard = int(rows["__shard"].iloc[0])
             x = np.array(rows[features].tolist(), dtype=float)
             x = x[np.lexsort(x.T[::-1])]
-            p0, m0, v0, t0 = _state.value
-            rng = np.random.default_rng([seed, _r, shard])
-            p1, m1, v1, t1, loss = adam_epochs(p0.copy(), m0.copy(), v0.copy(), t0, x, widths, _todo,
+            p0, m0, v0, t0 = state.value
+            rng = np.random.default_rng([seed, r, shard])
+            p1, m1, v1, t1, loss = adam_epochs(p0.copy(), m0.copy(), v0.copy(), t0, x, widths, todo,
                                                batch_size, learning_rate, rng)
-            yield pd.DataFrame({"n": [len(x)], "t": [t1], "loss": [loss], "params": [p1.tolist()],
+            return pd.DataFrame({"n": [len(x)], "t": [t1], "loss": [loss], "params": [p1.tolist()],
                                 "m": [m1.tolist()], "v": [v1.tolist()]})
 
-        res = data.mapInPandas(run, "n long, t long, loss double, params array<double>, "
-                                    "m array<double>, v array<double>").collect()
+        trained = data.groupBy("__shard").applyInPandas(
+            run, "n long, t long, loss double, params array<double>, m array<double>, v array<double>")
+        share = lambda c: F.sum(F.col("n") * F.col(c)) / F.sum("n")
+        mean = (trained.select("n", "t", "loss", F.posexplode(F.arrays_zip("params", "m", "v")).alias("i", "p"))
+                .groupBy("i").agg(share("p.params").alias("params"), share("p.m").alias("m"), share("p.v").alias("v"),
+                                  F.max("t").alias("t"), share("loss").alias("loss")).orderBy("i").collect())
         state.unpersist()
-        if not res:
+        if not mean:
             break
-        weights = np.array([row.n for row in res], dtype=float)
-        weights /= weights.sum()
-        params = sum(w * np.array(row.params) for w, row in zip(weights, res))
-        m = sum(w * np.array(row.m) for w, row in zip(weights, res))
-        v = sum(w * np.array(row.v) for w, row in zip(weights, res))
-        t = int(max(row.t for row in res))
-        losses.append(float(sum(w * row.loss for w, row in zip(weights, res))))
+        params, m, v = (np.array([row[c] for row in mean]) for c in ("params", "m", "v"))
+        t = int(mean[0].t)
+        losses.append(float(mean[0].loss))
         done += todo
     data.unpersist()
     return {"layer_widths": widths, "weights": params.tolist(), "loss_history": losses}
@@ -174,22 +171,3 @@ def kernel(model: dict):
     def apply(x: np.ndarray) -> np.ndarray:
         return np.mean((forward(params, widths, x) - x) ** 2, axis=1)
     return apply
-
-
-def score(df: DataFrame, model: dict, features: str = "features", output: str = "ae_score") -> DataFrame:
-    """Append the mean squared reconstruction error of each row."""
-    widths = list(model["layer_widths"])
-    params = df.sparkSession.sparkContext.broadcast(np.asarray(model["weights"], dtype=float))
-    schema = StructType(list(df.schema.fields)).add(output, "double")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        p = params.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                yield pdf.assign(**{output: pd.Series(dtype=float)})
-                continue
-            x = np.array(pdf[features].tolist(), dtype=float)
-            err = np.mean((forward(p, widths, x) - x) ** 2, axis=1)
-            yield pdf.assign(**{output: err})
-
-    return df.mapInPandas(run, schema)

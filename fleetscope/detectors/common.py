@@ -18,10 +18,14 @@ def row_hash(keys: Sequence[str], seed: int, *salt) -> Column:
 def bounded_sample(df: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
     """The ``size`` rows with the smallest seeded key hash: a uniform sample without replacement.
 
-    Spark plans ``orderBy(...).limit(n)`` as a distributed top-k, so each task
-    keeps at most ``size`` rows and the merge is bounded by ``size`` per task.
+    Rows whose hash lies above the share of the hash range that surely holds ``size`` rows go
+    first, so that the tasks of a large table together send little more than ``size`` rows.
     """
-    return df.withColumn("__h", row_hash(keys, seed)).orderBy("__h", *keys).limit(size)
+    hashed = df.withColumn("__h", row_hash(keys, seed))
+    share = (1.2 * size + 10 * size ** 0.5 + 10) / max(df.count(), 1)
+    if share < 1:
+        hashed = hashed.where(F.col("__h") < int(share * 2 ** 64) - 2 ** 63)
+    return hashed.orderBy("__h", *keys).limit(size)
 
 
 def average_path_length(n):

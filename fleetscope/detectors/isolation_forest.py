@@ -1,10 +1,9 @@
 """Isolation forest (Liu, Ting and Zhou, 2008) grown and applied on Spark.
 
 Fitting: a pool of at most ``n_trees * max_samples`` rows with the smallest
-seeded key hashes is drawn with a distributed top-k; tree t takes the
-``max_samples`` pool ranks starting at ``t * max_samples`` (cyclically), so each
-tree gets a uniform sample without replacement and the trees are grown in
-parallel by ``applyInPandas``, one group per tree, each from its own seed.
+seeded key hashes is drawn with a distributed top-k; each tree draws
+``max_samples`` ranks of the pool without replacement from its own seed, and the
+trees are grown in parallel by ``applyInPandas``, one group per tree.
 Scoring: the forest (at most n_trees * (2 * max_samples - 1) nodes) is
 broadcast and every row is pushed through all trees with NumPy in Arrow
 batches.  The score is ``2 ** (-mean path length / c(max_samples)) - 0.5``.
@@ -12,13 +11,12 @@ batches.  The score is ``2 ** (-mean path length / c(max_samples)) - 0.5``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetscope.detectors.common import average_path_length, bounded_sample
 
@@ -73,9 +71,9 @@ def fit(df: DataFrame, keys: Sequence[str], n_trees: int = 200, max_samples: int
     if psi == 0:
         ranked.unpersist()
         raise ValueError("cannot fit an isolation forest on no rows")
-    slots = spark.range(n_trees * psi).select(
-        (F.col("id") / psi).cast("int").alias("tree"),
-        F.pmod(F.col("id"), F.lit(n_pool)).alias("rank"))
+    slots = spark.createDataFrame(pd.DataFrame({
+        "tree": np.repeat(np.arange(n_trees, dtype=np.int32), psi),
+        "rank": np.concatenate([np.random.default_rng([seed, t, 1]).choice(n_pool, psi, replace=False) for t in range(n_trees)])}))
     samples = slots.join(ranked, "rank")
     max_depth = int(np.ceil(np.log2(max(psi, 2))))
 
@@ -97,6 +95,20 @@ def fit(df: DataFrame, keys: Sequence[str], n_trees: int = 200, max_samples: int
     return nodes
 
 
+def grow_forest(x: np.ndarray, n_trees: int = 200, max_samples: int = 256, seed: int = 42) -> pd.DataFrame:
+    """The same forest for rows that are at hand in one task, such as those of one host."""
+    psi = min(max_samples, len(x))
+    trees = []
+    for tree in range(n_trees):
+        rng = np.random.default_rng([seed, tree])
+        grown = _grow(x[rng.choice(len(x), psi, replace=False)], rng, int(np.ceil(np.log2(max(psi, 2)))))
+        trees.append(pd.DataFrame(dict(zip(("feature", "threshold", "left", "right", "leaf"), grown)))
+                     .assign(tree=tree, node=np.arange(len(grown[0]))))
+    nodes = pd.concat(trees)
+    nodes.attrs["psi"] = psi
+    return nodes
+
+
 def _pack(nodes: pd.DataFrame):
     """Forest as dense (tree, node) arrays for vectorised traversal."""
     n_trees = int(nodes["tree"].max()) + 1
@@ -139,24 +151,3 @@ def kernel(nodes: pd.DataFrame):
     def apply(x: np.ndarray) -> np.ndarray:
         return np.power(2.0, -path_lengths(x, forest) / norm) - 0.5
     return apply
-
-
-def score(df: DataFrame, nodes: pd.DataFrame, features: str = "features",
-          output: str = "if_score") -> DataFrame:
-    """Append the isolation score (higher is more anomalous, in (-0.5, 0.5])."""
-    psi = nodes.attrs.get("psi", 256)
-    forest = df.sparkSession.sparkContext.broadcast(_pack(nodes))
-    norm = float(average_path_length(psi)) if psi > 1 else 1.0
-    schema = StructType(list(df.schema.fields)).add(output, "double")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        f = forest.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                yield pdf.assign(**{output: pd.Series(dtype=float)})
-                continue
-            x = np.array(pdf[features].tolist(), dtype=float)
-            h = path_lengths(x, f)
-            yield pdf.assign(**{output: np.power(2.0, -h / norm) - 0.5})
-
-    return df.mapInPandas(run, schema)

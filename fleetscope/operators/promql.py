@@ -58,7 +58,7 @@ def select_series(samples: DataFrame, metric: str | None = None, eq: dict | None
 
 
 def _routed(samples: DataFrame, by: Sequence[str], origin_us, step_us, n_steps, range_us: int,
-            counter: bool) -> DataFrame:
+            counter: bool, left_edge: bool = False) -> DataFrame:
     """Each sample with the steps it serves exploded as ``k``."""
     w = Window.partitionBy(*by).orderBy(F.col("ts").asc())
     us = F.unix_micros(F.col("ts"))
@@ -71,39 +71,42 @@ def _routed(samples: DataFrame, by: Sequence[str], origin_us, step_us, n_steps,
         df = df.withColumn("__next_us", F.lead("__us").over(w))
         end = F.col("__us") + F.lit(range_us)
         limit = F.least(F.coalesce(F.col("__next_us"), end), end)
-    # first step at or after the sample, last step strictly before ``limit``
+    # first step at or after the sample, last step strictly before ``limit`` (or on it, if ranges hold their left edge)
     k_lo = F.greatest(F.ceil((F.col("__us") - origin) / step).cast("long"), F.lit(0).cast("long"))
-    k_hi = F.least(F.ceil((limit - origin) / step).cast("long") - 1, n.cast("long") - 1)
+    before = F.floor((limit - origin) / step).cast("long") if left_edge else F.ceil((limit - origin) / step).cast("long") - 1
+    k_hi = F.least(before, n.cast("long") - 1)
     return (df.where(k_lo <= k_hi)
             .withColumn("k", F.explode(F.sequence(k_lo, k_hi))))
 
 
 def counter_rate(samples: DataFrame, origin_us, step_us, n_steps, range_seconds: int = 300,
-                 by: Sequence[str] = ("metric", "series"), carry: Sequence[str] = ()) -> DataFrame:
+                 by: Sequence[str] = ("metric", "series"), carry: Sequence[str] = (), left_edge: bool = False) -> DataFrame:
     """Per-second rate of each counter series at each step, extrapolated to the range edges.
 
-    At step t the samples in (t - range, t] count; fewer than two give no row.
+    At step t the samples in (t - range, t] count, with ``left_edge`` also one at
+    t - range, as servers before Prometheus 3 do; fewer than two give no row.
     ``increase`` is last minus first plus every value followed by a lower one
     (a reset).  The rate extrapolates towards each range edge when the nearest
     sample is within 1.1 average gaps of it (else by half a gap), never below
     the counter's zero point, and divides by the range.
 
-    Input: one row per series and ts (clean samples) with ``value``.  Output:
+    Input: one row per series and ts (clean samples) with ``value``; ``carry`` names
+    columns that follow from ``by``.  Output:
     ``by`` + ``carry`` columns, ``k``, ``step_us`` (the step's time in
     microseconds), ``increase`` and ``rate``.
     """
     range_us = int(range_seconds * MICROS)
-    routed = _routed(samples, by, origin_us, step_us, n_steps, range_us, counter=True)
+    routed = _routed(samples, by, origin_us, step_us, n_steps, range_us, counter=True, left_edge=left_edge)
     t_us = _lit(origin_us) + F.col("k") * _lit(step_us)
     start_us = t_us - F.lit(range_us)
-    reset = F.when((F.col("__prev_us") > start_us) & (F.col("value") < F.col("__prev_v")),
+    inside = F.col("__prev_us") >= start_us if left_edge else F.col("__prev_us") > start_us
+    reset = F.when(inside & (F.col("value") < F.col("__prev_v")),
                    F.col("__prev_v")).otherwise(F.lit(0.0))
-    grouped = routed.withColumn("__t_us", t_us).withColumn("__reset", reset).groupBy(*by, "k").agg(
+    grouped = routed.withColumn("__t_us", t_us).withColumn("__reset", reset).groupBy(*by, *carry, "k").agg(
         F.count(F.lit(1)).alias("__n"),
         F.min_by("value", "__us").alias("__first_v"), F.max_by("value", "__us").alias("__last_v"),
         F.min("__us").alias("__first_us"), F.max("__us").alias("__last_us"),
-        F.sum("__reset").alias("__resets"), F.first("__t_us").alias("__t_us"),
-        *[F.first(c).alias(c) for c in carry])
+        F.sum("__reset").alias("__resets"), F.first("__t_us").alias("__t_us"))
     g = grouped.where(F.col("__n") >= 2)
     increase = F.col("__last_v") - F.col("__first_v") + F.col("__resets")
     span = (F.col("__last_us") - F.col("__first_us")) / F.lit(float(MICROS))

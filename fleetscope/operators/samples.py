@@ -3,8 +3,8 @@
 A series is a metric name plus its non-empty labels (entry order ignored); its
 groupable form is the ``series`` column, the sorted array of label entries.
 Deduplication keeps, per series and timestamp, the valid row with the smallest
-delivery sequence number, as a ``min`` over (seq, value) structs: a declarative
-aggregate with map-side partial aggregation, independent of input order.
+delivery sequence number: a declarative aggregate with map-side partial
+aggregation, independent of input order.
 """
 
 from __future__ import annotations
@@ -40,16 +40,16 @@ def clean_samples(raw: DataFrame, keep_series: bool = False, extra=(), cluster_b
     Output: seq, metric, labels (non-empty entries, sorted), ts, value, and
     ``series`` when ``keep_series``.  ``extra`` names columns that depend only
     on the series (carried through with ``first``).  ``cluster_by_series``
-    hash-partitions by (metric, series) before deduplicating, so a following
-    per-series window reuses that one shuffle instead of adding another.
+    hash-partitions by label set before deduplicating, so that following windows
+    per series and groupings by label set reuse that one shuffle.
     """
     v = valid_samples(raw)
     if cluster_by_series:
-        v = v.repartition("metric", "series")
+        v = v.repartition("series")
     agg = v.groupBy("metric", "series", "ts").agg(
-        F.min(F.struct("seq", "value")).alias("__w"), *[F.first(c).alias(c) for c in extra])
-    cols = [F.col("__w.seq").alias("seq"), "metric", labels_from_key("series").alias("labels"),
-            "ts", F.col("__w.value").alias("value"), *extra]
+        F.min("seq").alias("__seq"), F.min_by("value", "seq").alias("__value"), *[F.first(c).alias(c) for c in extra])
+    cols = [F.col("__seq").alias("seq"), "metric", labels_from_key("series").alias("labels"),
+            "ts", F.col("__value").alias("value"), *extra]
     if keep_series:
         cols.append("series")
     return agg.select(*cols)

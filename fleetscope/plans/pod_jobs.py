@@ -18,7 +18,7 @@ from fleetscope.operators.tables import (HOST_METRICS, POD_LABELS, POD_METRICS,
 from fleetscope.plans.host_jobs import validated_hosts
 from fleetscope.plans.settings import ROLLING_ROWS
 from fleetscope.sources import csv_io
-from fleetscope.sources.tables import read_table
+from fleetscope.sources.tables import read_table, stored
 
 TS = "timestamp"
 POD_SUMS = ("aggregated_pod_cpu_usage", "aggregated_pod_memory_usage")
@@ -112,26 +112,41 @@ def pod_cpu_share_of_node(spark: SparkSession, tables_dir: str) -> DataFrame:
                     .alias("share"))
 
 
-def feature_table(spark: SparkSession, tables_dir: str, output_path: str | None = None,
-                  step_seconds: int = 15, rows: int = ROLLING_ROWS, check_inputs: bool = True) -> DataFrame:
-    """Each host's complete feature table from host metrics and pod sums.
+def require_inputs(spark: SparkSession, tables_dir: str) -> None:
+    """Raise ``ValueError`` when the host table or the pod table is empty."""
+    for name in ("node_metrics_wide", "pod_metrics_wide"):
+        if read_table(spark, tables_dir, name, ["node"]).isEmpty():
+            raise ValueError(f"input table {name} is empty")
 
-    Host rows and pod sums are outer-joined, put on each host's own grid, filled,
-    and expanded into differences, rolling statistics, lags, ratios and hour of
-    day, then filled again.  Raises ``ValueError`` when either input is empty.
+
+def timeline_features(joined: DataFrame, by=("node",), step_seconds: int = 15, rows: int = ROLLING_ROWS) -> DataFrame:
+    """Features of each timeline: put on its own grid, filled, expanded into differences, rolling
+    statistics, lags, ratios and hour of day, and filled again."""
+    gridded = grid.reindex_to_grid(joined, FEATURE_BASE, by=by, ts=TS, step_seconds=step_seconds)
+    filled = fill.fill_gaps(gridded, FEATURE_BASE, by=by, order=TS)
+    return build_features(filled, FEATURE_BASE, by=by, ts=TS, rows=rows)
+
+
+def host_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    require_inputs(spark, tables_dir)
+    return timeline_features(hosts_with_pod_sums(spark, tables_dir))
+
+
+def feature_table(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Each host's complete feature table from host metrics and pod sums, written and read back."""
+    return stored(host_features(spark, tables_dir), output_path, "features")
+
+
+def fleet_timeline_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table of the whole fleet as one timeline: host metrics averaged, pod metrics summed.
+
+    Both tables are reduced to one row per timestamp before they meet, so the windows over the
+    timeline see as many rows as there are timestamps, however large the fleet.
     """
-    if check_inputs:
-        for name, df in (("node_metrics_wide", read_table(spark, tables_dir, "node_metrics_wide", ["node"])),
-                         ("pod_metrics_wide", read_table(spark, tables_dir, "pod_metrics_wide", ["node"]))):
-            if df.isEmpty():
-                raise ValueError(f"input table {name} is empty")
-    joined = hosts_with_pod_sums(spark, tables_dir)
-    gridded = grid.reindex_to_grid(joined, FEATURE_BASE, by=("node",), ts=TS, step_seconds=step_seconds)
-    filled = fill.fill_gaps(gridded, FEATURE_BASE, by=("node",), order=TS)
-    out = build_features(filled, FEATURE_BASE, by=("node",), ts=TS, rows=rows)
-    if output_path:
-        out.write.mode("overwrite").parquet(output_path)
-    return out
+    require_inputs(spark, tables_dir)
+    hosts = validated_hosts(spark, tables_dir).groupBy(TS).agg(*[F.avg(m).alias(m) for m in HOST_METRICS])
+    pods = pod_sums(normalize_label_columns(load_pods(spark, tables_dir).distinct()), by=())
+    return timeline_features(hosts.join(pods, TS, "full_outer"), by=())
 
 
 # Validated pod rows in DuckDB: labels N/A when null, NaN cells null, largest value per label set and time.

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetscope.operators import fill, grid
+from fleetscope.operators import fill, grid, series
 from fleetscope.operators import samples as S
 from fleetscope.plans.sample_jobs import HOST_TABLE_METRICS, host_source_samples, host_step_values
 from fleetscope.plans.settings import LOOKBACK_SECONDS
@@ -78,6 +78,25 @@ def collection_run_tables(spark: SparkSession, tables_dir: str, lookback_seconds
     return out.select("run_id", "ts", *HOST_TABLE_METRICS)
 
 
+def collection_run_features(spark: SparkSession, tables_dir: str, rolling_seconds: int = 300) -> DataFrame:
+    """Differences, lags and rolling statistics of every run's timeline.
+
+    The rolling window spans ``rolling_seconds`` at the run's own step, at least one row.  Positions
+    are scaled by the window's rows, so that one range frame serves runs of all steps.
+    """
+    steps = load_runs(spark, tables_dir).select("run_id", F.greatest(F.floor(rolling_seconds / F.col("step_seconds")), F.lit(1)).alias("n"))
+    in_time = Window.partitionBy("run_id").orderBy("ts")
+    frame = 1_000_000_000
+    rows = (collection_run_tables(spark, tables_dir).join(steps, "run_id")
+            .withColumn("at", F.floor(F.row_number().over(in_time) * F.lit(frame) / F.col("n"))))
+    window = Window.partitionBy("run_id").orderBy("at").rangeBetween(-(frame - 1), 0)
+    rolling = [f(m).over(window).alias(f"{m}_rolling_{name}") for m in HOST_TABLE_METRICS for name, f in (("mean", F.avg), ("std", F.stddev_samp))]
+    out = rows.select("run_id", "ts", *HOST_TABLE_METRICS, *series.first_difference_columns(HOST_TABLE_METRICS, ("run_id",), "ts"),
+                      *rolling, *series.lag_columns(HOST_TABLE_METRICS, ("run_id",), "ts"))
+    derived = [c for c in out.columns[2:] if c not in HOST_TABLE_METRICS]
+    return fill.fill_gaps(out, derived, by=("run_id",), order="ts").select(*out.columns)
+
+
 def build_collection_run_tables(spark: SparkSession, tables_dir: str, output_dir: str,
                                 lookback_seconds: int = LOOKBACK_SECONDS) -> list[int]:
     """Write each completed run's table under ``output_dir/run_id=<id>``, resuming after a stop.

@@ -18,7 +18,7 @@ from fleetscope.functions.values import parse_value_text
 from fleetscope.operators import fill, grid, promql
 from fleetscope.operators import samples as S
 from fleetscope.plans.settings import DEFAULT_GRID, LOOKBACK_SECONDS
-from fleetscope.sources.tables import read_table
+from fleetscope.sources.tables import read_table, stored
 
 MICROS = 1_000_000
 # Label keys spread into their own columns by ``widen_labels``.
@@ -41,9 +41,10 @@ POD_TABLE_METRICS = ("pod_cpu_usage", "pod_memory_usage", "pod_network_receive_b
 
 
 def load_samples(spark: SparkSession, tables_dir: str, columns=("seq", "metric", "labels", "ts", "value_text"),
-                 metrics=None, grid_: TimeGrid | None = None, lookback_seconds: int = 0) -> DataFrame:
+                 metrics=None, grid_: TimeGrid | None = None, lookback_seconds: int = 0,
+                 table: str = "metric_samples") -> DataFrame:
     """Raw samples; with a grid, only those that its steps can see, filtered in the scan."""
-    df = read_table(spark, tables_dir, "metric_samples", list(columns))
+    df = read_table(spark, tables_dir, table, list(columns))
     if grid_ is not None:
         first = grid_.origin_us - lookback_seconds * MICROS
         last = grid_.origin_us + (grid_.n_steps - 1) * grid_.step_us
@@ -74,13 +75,10 @@ def drop_invalid_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_samples(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Typed, validated samples: one per series and timestamp, the first delivery winning.
 
-    With ``output_path`` the table is written as Parquet, replacing earlier output.
+    The table is written as Parquet, replacing earlier output, and read back.
     ``duplicate_count`` reports what was dropped.
     """
-    out = S.clean_samples(load_samples(spark, tables_dir))
-    if output_path:
-        out.write.mode("overwrite").parquet(output_path)
-    return out
+    return stored(S.clean_samples(load_samples(spark, tables_dir)), output_path, "clean_samples")
 
 
 def dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,6 +150,27 @@ def counter_reset_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("__first.ts").alias("first_reset_ts"), F.col("__first.drop").alias("drop"))
 
 
+def sample_history_rollup(spark: SparkSession, tables_dir: str, bucket_seconds: int = 300,
+                          output_path: str | None = None) -> DataFrame:
+    """Summaries per series and time bucket for long retention, written as Parquet and read back.
+
+    ``increase`` is a counter's growth since the sample before each of the bucket's own, so that
+    increases add up over buckets; a lower value is a reset and counts in full.
+    """
+    clean = S.clean_samples(load_samples(spark, tables_dir), keep_series=True, cluster_by_series=True)
+    before = F.lag("value").over(Window.partitionBy("metric", "series").orderBy("ts"))
+    growth = F.when(before.isNull(), 0.0).when(F.col("value") < before, F.col("value")).otherwise(F.col("value") - before)
+    us = F.unix_micros("ts")
+    buckets = (clean.withColumn("growth", growth)
+               .groupBy("metric", "series", (us - F.pmod(us, F.lit(bucket_seconds * MICROS))).alias("start")).agg(
+                   F.count("*").alias("samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+                   F.avg("value").alias("mean_value"), F.max_by("value", "ts").alias("last_value"), F.sum("growth").alias("growth")))
+    rollup = buckets.select(
+        "metric", labels_from_key("series").alias("labels"), F.timestamp_micros("start").alias("bucket"), "samples", "min_value",
+        "max_value", "mean_value", "last_value", F.when(F.col("metric").endswith("_total"), F.col("growth")).alias("increase"))
+    return stored(rollup, output_path, "sample_history")
+
+
 # ---------------------------------------------------------------- step placement (floor to the grid)
 
 def mean_across_series(spark: SparkSession, tables_dir: str, metric: str = POD_MEM,
@@ -211,6 +230,15 @@ def counter_rate(spark: SparkSession, tables_dir: str, metric: str = NET_RX,
     return r.select(labels_from_key("series").alias("labels"), _step_ts().alias("ts"), "increase", "rate")
 
 
+def counter_rate_with_left_edge(spark: SparkSession, tables_dir: str, grid_: TimeGrid = DEFAULT_GRID,
+                                range_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
+    """Rates of all counters in ``legacy_samples`` by the rule of the servers that scraped them."""
+    raw = load_samples(spark, tables_dir, grid_=grid_, lookback_seconds=range_seconds, table="legacy_samples")
+    clean = S.clean_samples(raw, keep_series=True, cluster_by_series=True)
+    r = promql.counter_rate(clean, grid_.origin_us, grid_.step_us, grid_.n_steps, range_seconds, left_edge=True)
+    return r.select("metric", labels_from_key("series").alias("labels"), _step_ts().alias("ts"), "increase", "rate")
+
+
 def sample_at_step(spark: SparkSession, tables_dir: str, metric: str = POD_MEM,
                    grid_: TimeGrid = DEFAULT_GRID, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """Each gauge series' value at every step from its latest sample within the lookback."""
@@ -226,17 +254,17 @@ def _paired_difference(gauges: DataFrame, minuend: str, subtrahend: str, carry=(
     A grouping by (labels, step) with conditional aggregates pairs the series:
     no join, and unmatched series drop out.
     """
-    out = gauges.groupBy(*keys, "series", "k").agg(
+    out = gauges.groupBy(*keys, *carry, "series", "k").agg(
         F.max(F.when(F.col("metric") == minuend, F.col("value"))).alias("__a"),
         F.max(F.when(F.col("metric") == subtrahend, F.col("value"))).alias("__b"),
-        F.first("step_us").alias("step_us"), *[F.first(c).alias(c) for c in carry])
+        F.first("step_us").alias("step_us"))
     return out.where(F.col("__a").isNotNull() & F.col("__b").isNotNull()).withColumn(
         "value", F.col("__a") - F.col("__b"))
 
 
 def _memory_in_use(spark, tables_dir, grid_: TimeGrid, lookback_seconds: int, carry=()) -> DataFrame:
     raw = load_samples(spark, tables_dir, metrics=[MEM_TOTAL, MEM_FREE], grid_=grid_, lookback_seconds=lookback_seconds)
-    clean = S.clean_samples(raw, keep_series=True)
+    clean = S.clean_samples(raw, keep_series=True, cluster_by_series=True)
     clean = clean.select("*", *[label_value("labels", c).alias(c) for c in carry])
     g = promql.gauge_at_step(clean, grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds,
                              carry=carry)
@@ -309,10 +337,7 @@ def node_metrics_table(spark: SparkSession, tables_dir: str, grid_: TimeGrid = D
                        lookback_seconds: int = LOOKBACK_SECONDS, output_path: str | None = None) -> DataFrame:
     """Dense per-host table of CPU, memory and network rates at every step, gaps filled."""
     values = _host_step_values(spark, tables_dir, grid_, lookback_seconds, by=("node",))
-    out = _densify_and_fill(values, ("node",), HOST_TABLE_METRICS, grid_.step_seconds)
-    if output_path:
-        out.write.mode("overwrite").parquet(output_path)
-    return out
+    return stored(_densify_and_fill(values, ("node",), HOST_TABLE_METRICS, grid_.step_seconds), output_path, "node_metrics")
 
 
 def fleet_node_metrics(spark: SparkSession, tables_dir: str, grid_: TimeGrid = DEFAULT_GRID,
@@ -350,10 +375,7 @@ def pod_metrics_table(spark: SparkSession, tables_dir: str, grid_: TimeGrid = DE
         F.first("step_us").alias("step_us"),
         *[F.sum(F.when(F.col("family") == m, F.col("v"))).alias(m) for m in POD_TABLE_METRICS])
     values = sums.select(*by, _step_ts().alias("ts"), *POD_TABLE_METRICS)
-    out = _densify_and_fill(values, by, POD_TABLE_METRICS, grid_.step_seconds)
-    if output_path:
-        out.write.mode("overwrite").parquet(output_path)
-    return out
+    return stored(_densify_and_fill(values, by, POD_TABLE_METRICS, grid_.step_seconds), output_path, "pod_metrics")
 
 
 # DuckDB statement of what ``late_arrival_report`` returns.

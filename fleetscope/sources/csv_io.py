@@ -42,7 +42,12 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def write_indices(df: DataFrame, path: str, by: Sequence[str] = ("node",),
                   index: str = "row_index") -> None:
-    """One text file per key under ``path/<key>=<value>/``: ascending indices, one per line."""
+    """One text file per key under ``path/<key>=<value>/``: ascending indices, one per line.
+
+    Without keys, the lines ascend over the part files of ``path``."""
+    if not by:
+        df.orderBy(index).select(F.col(index).cast("string").alias("value")).write.mode("overwrite").text(path)
+        return
     (df.repartition(*by)
      .sortWithinPartitions(*by, index)
      .select(*by, F.col(index).cast("string").alias("value"))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetscope.session import scratch_path
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
@@ -23,3 +25,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     if columns:
         df = df.select(*columns)
     return df
+
+
+def stored(df: DataFrame, path: str | None, name: str) -> DataFrame:
+    """Write ``df`` as Parquet, replacing what was at ``path``, and read it back.
+
+    Without a path it goes to a new folder in the shared checkpoint folder."""
+    path = path or scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
