@@ -18,6 +18,7 @@ from fleetscope.operators import fill, grid, scaling, series
 from fleetscope.operators.tables import HOST_METRICS, host_rows
 from fleetscope.plans.settings import DEFAULT_GRID, ROLLING_ROWS, THRESHOLD_PERCENTILE
 from fleetscope.sources.tables import read_table
+from fleetscope.session import scratch_path
 from fleetscope.sources import csv_io
 
 BY = ("node",)
@@ -214,10 +215,9 @@ def run_summary(spark: SparkSession, tables_dir: str, p: float = THRESHOLD_PERCE
 
 def anomaly_index_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                          p: float = THRESHOLD_PERCENTILE, grid_: TimeGrid = DEFAULT_GRID) -> DataFrame:
-    """Flagged row positions per host; with ``output_dir``, one text file per host is written."""
+    """Flagged row positions per host; also written as one text file per host."""
     flagged = flag_anomalies(spark, tables_dir, p, grid_).select("node", "row_index")
-    if output_dir:
-        csv_io.write_indices(flagged, output_dir, by=BY)
+    csv_io.write_indices(flagged, output_dir or scratch_path(spark, "anomaly_indices"), by=BY)
     return flagged
 
 
@@ -238,10 +238,9 @@ def reconstruction_error(spark: SparkSession, tables_dir: str, grid_: TimeGrid =
 
 
 def node_table_export(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Validated host rows in time order, timestamp first; written as headed CSV when asked."""
+    """Validated host rows in time order, timestamp first; also written as headed CSV."""
     rows = validated_hosts(spark, tables_dir).select(TS, "node", *HOST_METRICS).orderBy(TS, "node")
-    if output_path:
-        csv_io.write_csv_table(rows, output_path)
+    csv_io.write_csv_table(rows, output_path or scratch_path(spark, "node_table"))
     return rows
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetscope.operators import fill, grid
 from fleetscope.operators.features import build_features
@@ -17,6 +18,7 @@ from fleetscope.operators.tables import (HOST_METRICS, POD_LABELS, POD_METRICS,
                                          normalize_labels as normalize_label_columns, pod_rows)
 from fleetscope.plans.host_jobs import validated_hosts
 from fleetscope.plans.settings import ROLLING_ROWS
+from fleetscope.session import scratch_path
 from fleetscope.sources import csv_io
 from fleetscope.sources.tables import read_table, stored
 
@@ -44,10 +46,9 @@ def pod_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pod_table_export(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Validated pod rows, labels then timestamp then metrics; written as headed CSV when asked."""
+    """Validated pod rows, labels then timestamp then metrics; also written as headed CSV."""
     rows = validated_pods(spark, tables_dir).select(*POD_LABELS, TS, *POD_METRICS)
-    if output_path:
-        csv_io.write_csv_table(rows.orderBy(*POD_LABELS, TS), output_path)
+    csv_io.write_csv_table(rows.orderBy(*POD_LABELS, TS), output_path or scratch_path(spark, "pod_table"))
     return rows
 
 
@@ -149,6 +150,19 @@ def fleet_timeline_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline_features(hosts.join(pods, TS, "full_outer"), by=())
 
 
+def combine_collector_files(spark: SparkSession, host_file: str, pod_file: str) -> DataFrame:
+    """Host metrics and pod sums per timestamp, from the two CSV files that a collection run leaves.
+
+    The host file starts with an unnamed time column, the pod file with the declared labels.  A
+    missing file is an error."""
+    column = lambda kind: lambda name: T.StructField(name, kind())
+    time, text, number = T.StructField(TS, T.TimestampType()), column(T.StringType), column(T.DoubleType)
+    hosts = csv_io.read_csv_table(spark, host_file, T.StructType([time, *map(number, HOST_METRICS)]))
+    pods = csv_io.read_csv_table(spark, pod_file, T.StructType([*map(text, POD_LABELS), time, *map(number, POD_METRICS)]))
+    sums = pods.groupBy(TS).agg(*[F.coalesce(F.sum(m), F.lit(0.0)).alias(f"aggregated_{m}") for m in POD_METRICS])
+    return hosts.join(sums, TS, "full_outer")
+
+
 # Validated pod rows in DuckDB: labels N/A when null, NaN cells null, largest value per label set and time.
 _POD_ROWS_SQL = """
 WITH pods AS (

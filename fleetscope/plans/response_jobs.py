@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetscope.sources import range_fetch
 from fleetscope.sources import range_responses as R
-from fleetscope.sources.tables import read_table
+from fleetscope.sources.tables import read_table, stored
 
 RESPONSE_COLUMNS = ("response_id", "query", "window_start", "window_end", "step_seconds",
                     "http_status", "body")
@@ -25,35 +24,12 @@ def range_response_ingest(spark: SparkSession, tables_dir: str, output_path: str
                           quarantine_path: str | None = None) -> DataFrame:
     """Clean samples per usable fetch; failed or malformed fetches go to quarantine with a reason."""
     responses = load_responses(spark, tables_dir)
-    out = R.range_response_ingest(responses)
-    if output_path:
-        out.write.mode("overwrite").parquet(output_path)
-    if quarantine_path:
-        (R.quarantine_reason(responses).where(F.col("reason").isNotNull())
-         .write.mode("overwrite").parquet(quarantine_path))
-    return out
-
-
-def quarantined_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.quarantine_reason(load_responses(spark, tables_dir)).where(F.col("reason").isNotNull())
-
-
-def range_query_fetch(spark: SparkSession, tables_dir: str, transport=range_fetch.recorded_transport,
-                      slice_seconds: int = 900, on_error: str = "skip") -> DataFrame:
-    """Re-run the stored fetches slice by slice through a transport and flatten what comes back.
-
-    By default the transport replays each stored response (the recorded
-    status and body travel with the request row), which exercises slicing,
-    parallel fetching and error handling without a live server; pass
-    ``http_transport(url)`` to fetch from one.
-    """
-    stored = load_responses(spark, tables_dir).dropDuplicates(["response_id"])
-    requests = stored.select(F.col("response_id").alias("request_id"), "query", "window_start", "window_end",
-                             "step_seconds", F.col("http_status").alias("recorded_status"),
-                             F.col("body").alias("recorded_body"))
+    stored(R.quarantine_reason(responses).where("reason is not null"), quarantine_path, "quarantined_responses")
+    return stored(R.range_response_ingest(responses), output_path, "response_samples")
+
+
+def fetch_range_points(requests: DataFrame, transport: range_fetch.Transport, slice_seconds: int = 900,
+                       on_error: str = "raise") -> DataFrame:
+    """Fetch range queries in parallel time slices and flatten the answers to one row per point."""
     fetched = range_fetch.fetch_range_queries(requests, transport, slice_seconds, on_error)
-    flat = R.flatten_range_response(
-        fetched.withColumn("response_id", F.col("request_id") * 100000 + F.col("slice_index")),
-        keep=("request_id", "slice_index", "query"))
-    return flat.select("request_id", "slice_index", "query", "series_index", "point_index", "labels", "ts",
-                       "value_text")
+    return R.flatten_range_response(fetched, keep=("request_id", "slice_index", "query"), key=("request_id", "slice_index"))

@@ -88,7 +88,7 @@ def collection_run_features(spark: SparkSession, tables_dir: str, rolling_second
     in_time = Window.partitionBy("run_id").orderBy("ts")
     frame = 1_000_000_000
     rows = (collection_run_tables(spark, tables_dir).join(steps, "run_id")
-            .withColumn("at", F.floor(F.row_number().over(in_time) * F.lit(frame) / F.col("n"))))
+            .withColumn("at", F.floor(F.row_number().over(in_time).cast("long") * frame / F.col("n"))))
     window = Window.partitionBy("run_id").orderBy("at").rangeBetween(-(frame - 1), 0)
     rolling = [f(m).over(window).alias(f"{m}_rolling_{name}") for m in HOST_TABLE_METRICS for name, f in (("mean", F.avg), ("std", F.stddev_samp))]
     out = rows.select("run_id", "ts", *HOST_TABLE_METRICS, *series.first_difference_columns(HOST_TABLE_METRICS, ("run_id",), "ts"),

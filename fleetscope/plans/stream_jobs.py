@@ -3,7 +3,8 @@
 Each job streams the sample table's files through its Structured Streaming
 query (``availableNow``), with its checkpoint and sink under the session's
 checkpoint folder, and returns the sink's final contents.  Rerunning with the
-same folders resumes from the checkpoint.
+same folders resumes from the checkpoint: with a ``work_dir``, only final rows come out
+until the caller says with ``input_ended`` that nothing more will arrive.
 """
 
 from __future__ import annotations
@@ -39,20 +40,24 @@ def streaming_clean_samples(spark: SparkSession, tables_dir: str, work_dir: str
     return ST.read_clean_samples(spark, sink)
 
 
-def streaming_sample_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def streaming_sample_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                            input_ended: bool = False) -> DataFrame:
     """Accepted and too-late samples per metric and minute, from a streaming job."""
     sink, cp = _folders(spark, "streaming_sample_counts", work_dir)
     q = ST.start_sample_counts(_source(spark, tables_dir), sink, cp, LATENESS_SECONDS, available_now=True)
     q.awaitTermination()
+    if input_ended or work_dir is None:
+        ST.finish_sample_counts(spark, sink)
     return ST.read_sample_counts(spark, sink)
 
 
 def streaming_node_metrics(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                           grid_=DEFAULT_GRID) -> DataFrame:
+                           grid_=DEFAULT_GRID, input_ended: bool = False) -> DataFrame:
     """The per-host step table maintained from the stream; each step emitted once final."""
     sink, cp = _folders(spark, "streaming_node_metrics", work_dir)
     q = ST.start_node_metrics(_source(spark, tables_dir), sink, cp, grid_, LOOKBACK_SECONDS,
                               LATENESS_SECONDS, available_now=True)
     q.awaitTermination()
-    ST.finish_node_metrics(spark, sink, grid_, LOOKBACK_SECONDS)
+    if input_ended or work_dir is None:
+        ST.finish_node_metrics(spark, sink, grid_, LOOKBACK_SECONDS)
     return ST.read_node_metrics(spark, sink)

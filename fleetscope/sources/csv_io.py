@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-# Collectors may write whole seconds.
-READ_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 def write_csv_table(df: DataFrame, path: str) -> bool:
@@ -25,6 +23,7 @@ def write_csv_table(df: DataFrame, path: str) -> bool:
     (df.write.mode("overwrite")
      .option("header", True)
      .option("timestampFormat", TIMESTAMP_FORMAT)
+     .option("timeZone", "UTC")
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
@@ -34,10 +33,12 @@ def write_csv_table(df: DataFrame, path: str) -> bool:
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export or a collector's file with a declared schema, so labels stay text.
 
-    Columns are taken by position: a first column without a name is fine."""
-    return (spark.read.option("header", True)
-            .option("timestampFormat", READ_TIMESTAMP_FORMAT)
-            .schema(schema).csv(path))
+    Columns are taken by position: a first column without a name is fine.  Times are UTC, with or
+    without a fraction, whatever the session's time zone."""
+    is_time = lambda f: isinstance(f.dataType, T.TimestampType)
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) if is_time(f) else f for f in schema])
+    rows = spark.read.option("header", True).schema(as_text).csv(path)
+    return rows.select(*[F.concat(f.name, F.lit("Z")).cast("timestamp").alias(f.name) if is_time(f) else f.name for f in schema])
 
 
 def write_indices(df: DataFrame, path: str, by: Sequence[str] = ("node",),

@@ -12,7 +12,6 @@ records the failure (status null, body null) and goes on.
 
 from __future__ import annotations
 
-import json
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -41,27 +40,6 @@ def http_transport(base_url: str, timeout: float = 60.0) -> Transport:
     return fetch
 
 
-def recorded_transport(req: dict) -> tuple:
-    """Answer a slice from a recorded response carried on the request row.
-
-    The recorded body is cut down to the points inside the slice; a recorded
-    failure (no status, or a body that does not parse) is returned as it is.
-    """
-    status, body = req.get("recorded_status"), req.get("recorded_body")
-    if status is None or body is None:
-        raise TimeoutError("recorded fetch timed out")
-    try:
-        doc = json.loads(body)
-        result = doc["data"]["result"]
-    except (ValueError, KeyError, TypeError):
-        return int(status), body
-    lo, hi = req["slice_start"].timestamp(), req["slice_end"].timestamp()
-    for s in result if isinstance(result, list) else []:
-        vals = s.get("values") or []
-        s["values"] = [v for v in vals if isinstance(v, list) and v and lo <= float(v[0]) <= hi]
-    return int(status), json.dumps(doc)
-
-
 def plan_slices(requests: DataFrame, slice_seconds: int = 900) -> DataFrame:
     """Split each request's [start, end] into consecutive slices on its step grid."""
     start_us, end_us = F.unix_micros("window_start"), F.unix_micros("window_end")
@@ -76,20 +54,21 @@ def plan_slices(requests: DataFrame, slice_seconds: int = 900) -> DataFrame:
         "slice_end", F.timestamp_micros(s1)).withColumn("slice_index", F.col("slice_index").cast("int"))
 
 
-def fetch_range_queries(requests: DataFrame, transport: Transport = recorded_transport,
-                        slice_seconds: int = 900, on_error: str = "raise") -> DataFrame:
-    """Fetch every slice of every request on the executors.
+def fetch_range_queries(requests: DataFrame, transport: Transport, slice_seconds: int = 900, on_error: str = "raise",
+                        parallel: int | None = None) -> DataFrame:
+    """Fetch every slice of every request on the executors, in ``parallel`` tasks (default: all cores).
 
     ``requests`` needs request_id, query, window_start, window_end and
     step_seconds; other columns are handed to the transport with each slice.
     """
     if on_error not in ("raise", "skip"):
         raise ValueError("on_error must be 'raise' or 'skip'")
-    slices = plan_slices(requests, slice_seconds)
+    parallel = parallel or requests.sparkSession.sparkContext.defaultParallelism
+    slices = plan_slices(requests, slice_seconds).repartition(parallel, "request_id", "slice_index")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = [c.split()[0] for c in FETCH_SCHEMA.split(", ")]
         for pdf in batches:
-            out = []
             for req in pdf.to_dict("records"):
                 try:
                     status, body = transport(req)
@@ -97,10 +76,6 @@ def fetch_range_queries(requests: DataFrame, transport: Transport = recorded_tra
                     if on_error == "raise":
                         raise
                     status, body = None, None
-                out.append({"request_id": req["request_id"], "slice_index": req["slice_index"],
-                            "query": req["query"], "slice_start": req["slice_start"],
-                            "slice_end": req["slice_end"], "step_seconds": req["step_seconds"],
-                            "http_status": status, "body": body})
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
+                yield pd.DataFrame([{**req, "http_status": status, "body": body}], columns=columns)
 
     return slices.mapInPandas(run, FETCH_SCHEMA)

@@ -25,14 +25,14 @@ def _parsed(responses: DataFrame) -> DataFrame:
         "__is_json", F.json_object_keys(body).isNotNull())
 
 
-def flatten_range_response(responses: DataFrame, keep=("response_id",)) -> DataFrame:
+def flatten_range_response(responses: DataFrame, keep=("response_id",), key=("response_id",)) -> DataFrame:
     """One row per point of every valid body: positions, labels, time and value text.
 
-    Repeated whole rows count once.  Null, cut-off, error and result-less bodies
+    Rows that agree in ``key`` count once.  Null, cut-off, error and result-less bodies
     give no rows; a series without labels gets an empty map; values are not
     cleaned.
     """
-    r = _parsed(responses.dropDuplicates(["response_id"]))
+    r = _parsed(responses.dropDuplicates(list(key)))
     r = r.where(F.col("__is_json"))
     series = r.select(*keep, F.posexplode(F.col("__json.data.result")).alias("series_index", "s"))
     empty = F.create_map().cast("map<string,string>")

@@ -11,7 +11,9 @@ and the result is final whenever the stream stops.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,12 +27,9 @@ SAMPLE_SCHEMA = ("seq bigint, metric string, labels map<string,string>, ts times
 MICROS = 1_000_000
 
 
-def sample_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def sample_stream(spark: SparkSession, path: str, max_bytes_per_trigger: int = 32 << 30) -> DataFrame:
     """Raw samples arriving as Parquet files under ``path`` (a folder or glob)."""
-    reader = spark.readStream.schema(SAMPLE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return spark.readStream.schema(SAMPLE_SCHEMA).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(path)
 
 
 def is_accepted(lateness_seconds: int = 600):
@@ -46,16 +45,15 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path).drop("batch")
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
 def batch_winners(batch: DataFrame, lateness_seconds: int) -> DataFrame:
     """Within one micro-batch: accepted valid rows, first delivery per series and ts."""
-    v = S.valid_samples(batch.where(is_accepted(lateness_seconds)))
-    return v.groupBy("metric", "series", "ts").agg(F.min(F.struct("seq", "value")).alias("w")).select(
-        F.col("w.seq").alias("seq"), "metric", labels_from_key("series").alias("labels"), "ts",
-        F.col("w.value").alias("value"))
+    return S.clean_samples(batch.where(is_accepted(lateness_seconds)))
 
 
 CLEAN_SCHEMA = "seq bigint, metric string, labels map<string,string>, ts timestamp, value double"
@@ -78,10 +76,7 @@ def start_clean_samples(stream: DataFrame, sink_path: str, checkpoint_path: str,
         _write_batch(late_rows(batch, lateness_seconds), os.path.join(sink_path, "late"), batch_id)
         batch.unpersist()
 
-    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+    return _start(stream, process, checkpoint_path, available_now)
 
 
 def read_clean_samples(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -99,12 +94,56 @@ def read_late_counts(spark: SparkSession, sink_path: str) -> DataFrame:
     return late.groupBy("metric").agg(F.count(F.lit(1)).alias("late_rows"))
 
 
+PROGRESS_SCHEMA = "max_ingest_us bigint, emitted_upto bigint"
+
+
+def _progress(spark: SparkSession, sink_path: str) -> tuple[int | None, int | None]:
+    """The latest arrival time seen and the last step or minute that is out."""
+    rows = _read_batches(spark, os.path.join(sink_path, "progress"), PROGRESS_SCHEMA)
+    return tuple(rows.agg(F.max("max_ingest_us"), F.max("emitted_upto")).first())
+
+
+def _emit_final(batch: DataFrame, batch_id: int, sink_path: str, last_final: Callable[[int], int],
+                emit: Callable[[int | None, int], None]) -> None:
+    """Call ``emit(first, last)`` with the numbers that no accepted sample can change any more, then note them.
+
+    ``last_final`` gives the last such number for the latest arrival time seen.  A batch that Spark
+    replays finds its own note and leaves its output, or has none and writes the same output again.
+    """
+    newest, emitted = _progress(batch.sparkSession, sink_path)
+    seen = batch.agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
+    newest = max((t for t in (seen, newest) if t is not None), default=None)
+    if newest is not None and (emitted is None or last_final(newest) > emitted):
+        emit(None if emitted is None else emitted + 1, last_final(newest))
+        emitted = last_final(newest)
+    note = batch.sparkSession.createDataFrame([(newest, emitted)], PROGRESS_SCHEMA)
+    _write_batch(note, os.path.join(sink_path, "progress"), batch_id)
+
+
+def _start(stream: DataFrame, process, checkpoint_path: str, available_now: bool) -> StreamingQuery:
+    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
 ACCEPTED_SCHEMA = "seq bigint, metric string, minute timestamp"
+COUNT_SCHEMA = "metric string, minute timestamp, samples bigint"
+MINUTE = 60 * MICROS
+
+
+def emit_minutes(spark: SparkSession, sink_path: str, batch_id, first: int | None, last: int | None) -> None:
+    """Append the counts of the minutes from ``first`` to ``last``, numbered from the epoch."""
+    acc = _read_batches(spark, os.path.join(sink_path, "accepted"), ACCEPTED_SCHEMA)
+    if first is not None:
+        acc = acc.where(F.col("minute") >= F.timestamp_micros(F.lit(first * MINUTE)))
+    if last is not None:
+        acc = acc.where(F.col("minute") <= F.timestamp_micros(F.lit(last * MINUTE)))
+    counts = acc.dropDuplicates(["seq"]).groupBy("metric", "minute").agg(F.count("*").alias("samples"))
+    _write_batch(counts, os.path.join(sink_path, "minutes"), batch_id)
 
 
 def start_sample_counts(stream: DataFrame, sink_path: str, checkpoint_path: str,
                         lateness_seconds: int = 600, available_now: bool = False) -> StreamingQuery:
-    """Record each batch's accepted and late deliveries per metric and minute."""
+    """Count accepted samples per metric and minute; each minute is appended once it is final."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -112,94 +151,67 @@ def start_sample_counts(stream: DataFrame, sink_path: str, checkpoint_path: str,
                .select("seq", "metric", F.date_trunc("minute", "ts").alias("minute")).dropDuplicates(["seq"]))
         _write_batch(acc, os.path.join(sink_path, "accepted"), batch_id)
         _write_batch(late_rows(batch, lateness_seconds), os.path.join(sink_path, "late"), batch_id)
+        _emit_final(batch, batch_id, sink_path, lambda newest: (newest - lateness_seconds * MICROS) // MINUTE - 1,
+                    lambda first, last: emit_minutes(batch.sparkSession, sink_path, batch_id, first, last))
         batch.unpersist()
 
-    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+    return _start(stream, process, checkpoint_path, available_now)
 
 
-def read_sample_counts(spark: SparkSession, sink_path: str) -> DataFrame:
-    """Per metric and minute with accepted rows: distinct accepted samples and distinct late rows."""
-    acc = _read_batches(spark, os.path.join(sink_path, "accepted"), ACCEPTED_SCHEMA).dropDuplicates(["seq"])
-    late = _read_batches(spark, os.path.join(sink_path, "late"), LATE_SCHEMA).dropDuplicates(["seq"])
-    a = acc.groupBy("metric", "minute").agg(F.count(F.lit(1)).alias("samples"))
-    l = late.groupBy("metric", "minute").agg(F.count(F.lit(1)).alias("late_dropped"))
-    return (a.join(l, ["metric", "minute"], "left")
-            .select("metric", "minute", F.col("samples").cast("long").alias("samples"),
-                    F.coalesce(F.col("late_dropped"), F.lit(0)).cast("long").alias("late_dropped")))
+def finish_sample_counts(spark: SparkSession, sink_path: str) -> None:
+    """After the last input: append the minutes that are not out yet."""
+    emitted = _progress(spark, sink_path)[1]
+    emit_minutes(spark, sink_path, "final", None if emitted is None else emitted + 1, None)
 
 
-PROGRESS_SCHEMA = "max_ingest_us bigint, emitted_upto bigint"
+def read_sample_counts(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Finished minutes per metric, with the distinct samples accepted and those rejected as too late."""
+    late = _read_batches(spark, os.path.join(sink_path, "late"), LATE_SCHEMA).dropDuplicates(["seq"])
+    late = late.groupBy("metric", "minute").agg(F.count("*").alias("late_dropped"))
+    return (_read_batches(spark, os.path.join(sink_path, "minutes"), COUNT_SCHEMA).join(late, ["metric", "minute"], "left")
+            .select("metric", "minute", "samples", F.coalesce("late_dropped", F.lit(0)).cast("long").alias("late_dropped")))
 
 
 def start_node_metrics(stream: DataFrame, sink_path: str, checkpoint_path: str, grid_: TimeGrid,
                        lookback_seconds: int = 300, lateness_seconds: int = 600,
                        available_now: bool = False) -> StreamingQuery:
-    """Keep the per-host step table up to date, emitting each step once its inputs are final.
+    """Keep the per-host step table up to date, appending each step once its inputs are final.
 
-    A step t is final once every accepted sample with ts <= t has arrived:
-    accepted samples arrive within ``lateness_seconds``, so steps up to the
-    largest arrival time seen minus the lateness are final.  Each batch lands
-    its cleaned samples, then computes and appends the newly final steps.
+    A step t is final once every accepted sample with ts <= t has arrived, which is when a
+    sample arrives more than ``lateness_seconds`` after t.
     """
-    from fleetscope.plans.sample_jobs import host_step_values, host_sample_filter
 
-    samples_path = os.path.join(sink_path, "samples")
-    steps_path = os.path.join(sink_path, "steps")
-    progress_path = os.path.join(sink_path, "progress")
+    def last_final(newest: int) -> int:
+        return min((newest - lateness_seconds * MICROS - 1 - grid_.origin_us) // grid_.step_us, grid_.n_steps - 1)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
-        _write_batch(batch_winners(batch, lateness_seconds), samples_path, batch_id)
-        seen = batch.agg(F.max(F.unix_micros("ingest_ts")).alias("m")).first()["m"]
-        prog = _read_batches(spark, progress_path, PROGRESS_SCHEMA)
-        prior = prog.agg(F.max("max_ingest_us").alias("m"), F.max("emitted_upto").alias("e")).first()
-        max_ingest = max([v for v in (seen, prior["m"]) if v is not None], default=None)
-        emitted = prior["e"] if prior["e"] is not None else -1
-        final_k = -1 if max_ingest is None else (max_ingest - lateness_seconds * MICROS - grid_.origin_us) // grid_.step_us
-        final_k = min(final_k, grid_.n_steps - 1)
-        if final_k > emitted:
-            emit_steps(spark, samples_path, steps_path, batch_id, grid_, lookback_seconds, emitted + 1, final_k,
-                       host_step_values, host_sample_filter)
-        spark.createDataFrame([(max_ingest, max(emitted, final_k))], PROGRESS_SCHEMA).write.mode(
-            "overwrite").parquet(os.path.join(progress_path, f"batch={batch_id}"))
+        _write_batch(batch_winners(batch, lateness_seconds), os.path.join(sink_path, "samples"), batch_id)
+        _emit_final(batch, batch_id, sink_path, last_final,
+                    lambda first, last: emit_steps(batch.sparkSession, sink_path, batch_id, grid_, lookback_seconds, first or 0, last))
         batch.unpersist()
 
-    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+    return _start(stream, process, checkpoint_path, available_now)
+
 
+def emit_steps(spark: SparkSession, sink_path: str, batch_id, grid_: TimeGrid, lookback_seconds: int, first: int, last: int) -> None:
+    """Compute steps ``first`` to ``last`` from the landed samples that they can see, and append them."""
+    from fleetscope.plans.sample_jobs import host_sample_filter, host_step_values
 
-def emit_steps(spark, samples_path, steps_path, batch_id, grid_: TimeGrid, lookback_seconds, k_from, k_to,
-               host_step_values, host_sample_filter) -> None:
-    """Compute steps k_from..k_to from the landed samples and append them."""
-    landed = read_clean_samples(spark, os.path.dirname(samples_path))
-    lo = grid_.origin_us + k_from * grid_.step_us - lookback_seconds * MICROS
-    hi = grid_.origin_us + k_to * grid_.step_us
-    us = F.unix_micros("ts")
-    window = landed.where((us > lo) & (us <= hi)).where(host_sample_filter())
-    window = window.withColumn("series", series_key("labels"))
-    values = host_step_values(window, grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds)
-    k = (F.unix_micros("ts") - F.lit(grid_.origin_us)) / F.lit(grid_.step_us)
-    _write_batch(values.where((k >= k_from) & (k <= k_to)), steps_path, batch_id)
+    at = lambda us: F.timestamp_micros(F.lit(us))
+    start, end = grid_.origin_us + first * grid_.step_us, grid_.origin_us + last * grid_.step_us
+    seen = read_clean_samples(spark, sink_path).where((F.col("ts") > at(start - lookback_seconds * MICROS)) & (F.col("ts") <= at(end)))
+    seen = seen.where(host_sample_filter()).withColumn("series", series_key("labels"))
+    values = host_step_values(seen, grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds)
+    _write_batch(values.where(F.col("ts").between(at(start), at(end))), os.path.join(sink_path, "steps"), batch_id)
 
 
 def finish_node_metrics(spark: SparkSession, sink_path: str, grid_: TimeGrid, lookback_seconds: int = 300) -> None:
-    """At the end of the input every step is final: emit the steps not yet emitted."""
-    from fleetscope.plans.sample_jobs import host_step_values, host_sample_filter
-
-    prog = _read_batches(spark, os.path.join(sink_path, "progress"), PROGRESS_SCHEMA)
-    e = prog.agg(F.max("emitted_upto").alias("e")).first()["e"]
-    emitted = -1 if e is None else e
-    if emitted < grid_.n_steps - 1:
-        emit_steps(spark, os.path.join(sink_path, "samples"), os.path.join(sink_path, "steps"), "final",
-                   grid_, lookback_seconds, emitted + 1, grid_.n_steps - 1, host_step_values, host_sample_filter)
-        spark.createDataFrame([(None, grid_.n_steps - 1)], PROGRESS_SCHEMA).write.mode("overwrite").parquet(
-            os.path.join(sink_path, "progress", "batch=final"))
+    """After the last input: append the steps that are not out yet."""
+    emitted = _progress(spark, sink_path)[1]
+    first = 0 if emitted is None else max(emitted + 1, 0)
+    if first < grid_.n_steps:
+        emit_steps(spark, sink_path, "final", grid_, lookback_seconds, first, grid_.n_steps - 1)
 
 
 STEP_SCHEMA = ("node string, ts timestamp, cpu_usage double, memory_usage double, "
