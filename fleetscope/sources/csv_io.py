@@ -30,11 +30,12 @@ def write_csv_table(df: DataFrame, path: str) -> bool:
     return True
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read an export or a collector's file with a declared schema, so labels stay text.
 
     Columns are taken by position: a first column without a name is fine.  Times are UTC, with or
     without a fraction, whatever the session's time zone."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     is_time = lambda f: isinstance(f.dataType, T.TimestampType)
     as_text = T.StructType([T.StructField(f.name, T.StringType()) if is_time(f) else f for f in schema])
     rows = spark.read.option("header", True).schema(as_text).csv(path)

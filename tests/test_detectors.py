@@ -66,7 +66,7 @@ def test_autoencoder_gradient_and_training(spark, planted):
         assert g[i] == pytest.approx(num, rel=1e-3, abs=1e-7)
     assert AE.n_params(AE.layer_widths(34)) == 3587
     df, outliers = planted
-    model = AE.fit(df, 9, epochs=10, batch_size=64, seed=42, shard_rows=100, rounds=5)
+    model = AE.fit(df, 9, epochs=10, batch_size=64, seed=42, shard_rows=500, rounds=5)
     assert model["loss_history"][-1] < model["loss_history"][0]
     scored = score_with(df, {"s": AE.kernel(model)})
     assert len(outliers & top(scored, "s", 30)) >= 8
