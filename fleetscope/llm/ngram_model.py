@@ -62,17 +62,18 @@ def score_texts(df: DataFrame, key: str = "doc_id", text: str = "text", order: i
     """
     total = df.agg(F.sum(F.regexp_count(F.col(text), F.lit(WORD)).cast("long"))).first()[0] or 0
     blocks = -(-total // BLOCK_WORDS) or 1
+    part_bits = (blocks - 1).bit_length()  # a part of the hash range for each block, or up to twice as many
     rows = df.select(F.col(key).alias("id"), F.col(text).alias("text"), F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block"))
-    cuts = np.array([(i << 64) // blocks for i in range(1, blocks)], dtype=np.uint64)
 
     def explode(table: pa.Table) -> pa.Table:
         _, grams = ngrams(table["text"].to_pylist(), order)
         found, counts = np.unique(np.concatenate(grams), return_counts=True)
-        at = [0, *np.searchsorted(found, cuts).tolist(), len(found)]
-        filled = [i for i in range(blocks) if at[i] < at[i + 1]]
-        return pa.table({"part": pa.array(filled, pa.int32()), "block": pa.array([table["block"][0].as_py()] * len(filled), pa.int32()),
-                         "grams": pa.array([pack(found[at[i]:at[i + 1]]) for i in filled], pa.binary()),
-                         "counts": pa.array([pack(counts[at[i]:at[i + 1]].astype(np.uint32)) for i in filled], pa.binary())})
+        part = (found >> np.uint64(1) >> np.uint64(63 - part_bits)).astype(np.int32)
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        runs = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(part)])]
+        return pa.table({"part": part[starts], "block": pa.array([table["block"][0].as_py()] * len(runs), pa.int32()),
+                         "grams": pa.array([pack(found[run]) for run in runs], pa.binary()),
+                         "counts": pa.array([pack(counts[run].astype(np.uint32)) for run in runs], pa.binary())})
 
     def count(table: pa.Table) -> pa.Table:
         grams = [unpack(x, np.uint64) for x in table["grams"].to_pylist()]
