@@ -106,8 +106,10 @@ def mixed_documents(df: DataFrame, key: str = "doc_id", text: str = "text", sour
     """The documents of the mix, whole, with all their columns.
 
     A document appears once for each time that most of its words are taken; ``options`` as in ``mix``.
+    Documents without words are left out, and rows that share a key appear equally often.
     """
-    taken = mix(df, key, text, source, **options).select(key, F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    taken = (mix(df, key, text, source, **options).groupBy(F.col(key).alias("_key"))
+             .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("_times")))
     names = df.columns
-    return (df.join(taken.where("_times > 0"), key)
+    return (df.join(taken.where("_times > 0"), F.col(key).eqNullSafe(F.col("_key")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*names))

@@ -162,7 +162,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     A byte goes if it lies in a string of ``LENGTH`` bytes that also starts earlier: in a text with a
     smaller key, or before it in the same one.  All strings are judged on the input, and none spans
-    two texts.  Null texts count as empty.  Keys must be unique whole numbers.
+    two texts.  Null texts count as empty.  Keys are whole numbers; rows with the same key must have
+    the same text and count as one.  Texts without a key stay whole, and nothing is a repeat of them.
     """
     texts = df.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("data"))
 
@@ -178,8 +179,9 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     same_anchor = Window.partitionBy("anchor")
     in_order = same_anchor.orderBy("whole", "id", "at")
-    judged = (texts.mapInArrow(find, "id long, at long, anchor long, whole long")
-              .withColumn("again", F.coalesce(F.lag("whole").over(in_order) == F.col("whole"), F.lit(False)))
+    before = lambda column: F.lag(column).over(in_order) == F.col(column)
+    judged = (texts.where("id is not null").mapInArrow(find, "id long, at long, anchor long, whole long")
+              .withColumn("again", F.coalesce(before("whole") & ~(before("id") & before("at")), F.lit(False)))
               .withColumn("mixed", F.min("whole").over(same_anchor) != F.max("whole").over(same_anchor))
               .withColumn("n", F.count("*").over(same_anchor))
               .where("again or mixed")

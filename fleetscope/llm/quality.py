@@ -129,10 +129,10 @@ def train(x: np.ndarray, y: np.ndarray, hidden: int = 16, epochs: int = 60, batc
 def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", most_rows: int = 3000) -> tuple[Words, Network]:
     """Fit word vectors and network on about ``most_rows`` labelled texts, drawn by a hash of ``key``.
 
-    The driver gets these texts and no more.  Rows with a null text or label teach nothing; without
+    The driver gets these texts and no more.  Rows with a null key, text or label teach nothing; without
     any other row, every score is one half.
     """
-    labelled = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(key, text, label)
+    labelled = labelled.select(key, text, label).dropna()
     rows = sorted(labelled.where(hashed_share(key, most_rows, labelled.count())).collect())
     words = learn_words([r[1] for r in rows])
     if not rows:

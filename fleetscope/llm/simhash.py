@@ -179,6 +179,10 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
 
 
 def one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, reach: int = 2) -> DataFrame:
-    """Keep the row with the smallest key of every group of near-duplicates, with all its columns."""
+    """Keep the row with the smallest key of every group of near-duplicates, with all its columns.
+
+    Rows that repeat both key and text count once; rows without a key are left out.
+    """
     groups = near_duplicates(df, key, text, shingle, reach)
-    return df.join(groups.where(F.col(key) == F.col("component_id")).select(key).distinct(), key, "left_semi")
+    kept = df.join(groups.where(F.col(key) == F.col("component_id")).select(key).distinct(), key, "left_semi")
+    return kept.dropDuplicates([key, text]).select(*df.columns)

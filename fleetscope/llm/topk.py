@@ -24,10 +24,10 @@ LARGEST = 1 << 28
 def packed(df: DataFrame, key: str, vector: str, scale: int, block: Column) -> DataFrame:
     """Gather usable vectors by length and ``block``, as (width, block, keys, values) with components floor(scale * x)."""
     whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    usable = F.col(vector).isNotNull() & (F.size(vector) > 0) & F.forall(
+    usable = F.col(key).isNotNull() & F.col(vector).isNotNull() & (F.size(vector) > 0) & F.forall(
         vector, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x.cast("double")) * scale < LARGEST), F.lit(False)))
     return (df.where(usable).select(F.size(vector).alias("width"), block.alias("block"), F.struct(F.col(key).cast("long").alias("key"), whole.alias("value")).alias("row"))
-            .groupBy("width", "block").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+            .groupBy("width", "block").agg(F.sort_array(F.collect_set("row")).alias("rows"))
             .select("width", "block", F.col("rows.key").alias("keys"), F.col("rows.value").alias("values")))
 
 
@@ -97,8 +97,9 @@ def top_k(df: DataFrame, queries: Column, key: str = "vec_id", vector: str = "em
 
     Components count as floor(scale * x), so scores are whole numbers and exact.  Every other row is a
     candidate; equal scores are ranked by key.  Vectors that are null, empty, hold a null or
-    non-finite component, or one too large for a 64-bit score, take no part.  Keys must be unique,
-    and vectors meet only those of their own length.
+    non-finite component, or one too large for a 64-bit score, take no part, nor do those without a
+    key.  Repeated rows count once; different vectors must have different keys.  Vectors meet only
+    those of their own length.
     Every block of queries meets every block of candidates once: blocks are dealt to pairs by number.
     """
     rows = df.select(key, vector)

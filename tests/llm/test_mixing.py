@@ -62,3 +62,11 @@ def test_mixed_documents_keep_columns(spark):
     df = spark.createDataFrame([(i, "a b c d " * 20, "x" if i < 9 else "y", i) for i in range(30)], "doc_id long, text string, source string, extra int")
     out = mixing.mixed_documents(df)
     assert out.columns == df.columns and 38 <= out.count() <= 52
+
+
+def test_mixed_documents_with_repeated_rows_null_keys_and_no_words(spark):
+    rows = [(i, "a b c d " * 20, "x") for i in range(10)] * 2 + [(None, "e f " * 40, "x"), (20, "", "x"), (21, None, "x")]
+    out = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    times = {i: sum(r.doc_id == i for r in out) for i in range(22)}
+    assert all(2 <= times[i] <= 4 and times[i] % 2 == 0 for i in range(10)) and times[20] == times[21] == 0
+    assert 1 <= sum(r.doc_id is None for r in out) <= 2

@@ -42,3 +42,12 @@ def test_suffixes_are_sorted():
     strings = [data[s:s + 100].tobytes() for s in starts[order]]
     assert strings == sorted(strings)
     assert [a == b for a, b in zip(strings, strings[1:])] == (group[1:] == group[:-1]).tolist()
+
+
+def test_repeated_rows_count_as_one_text(spark):
+    text = "".join(f"{i:03d} " for i in range(90))
+    rows = [(1, text), (1, text), (2, text), (2, text), (3, text[:200] + "?" + text[200:]), (3, text[:200] + "?" + text[200:]), (None, text)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id or 0), bytes(r.kept)) for r in passage_dedup.remove_repeats(df).collect())
+    whole = brute({(i, t) for i, t in rows if i})
+    assert got == sorted((i or 0, whole[i][1] if i else t.encode()) for i, t in rows)

@@ -63,3 +63,10 @@ def test_fingerprint_is_the_majority_of_hashed_shingles():
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]), 42) for i in range(4)]
     expected = sum(1 << b for b in range(64) if sum(h >> b & 1 for h in hashes) > 2)
     assert simhash.fingerprint("A b\vC d\x0ce F", 3) == expected
+
+
+def test_repeated_rows_leave_one(spark):
+    rows = [(3, "one two three four"), (3, "one two three four"), (4, "one two three four"), (5, "something else is here"), (None, "no key at all here")]
+    df = spark.createDataFrame([("x", t, i) for i, t in rows], "extra string, text string, doc_id long")
+    kept = simhash.one_of_each(df)
+    assert kept.columns == df.columns and sorted(r.doc_id for r in kept.collect()) == [3, 5]

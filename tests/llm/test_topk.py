@@ -44,3 +44,11 @@ def test_search_stops_before_it_has_seen_every_row():
     keys, scores = topk.best_of_block(np.array([1.0, 2.0, 0.5]), -1, np.arange(5000), values.view(Counted), order, 5)
     direct = values @ [1.0, 2.0, 0.5]
     assert np.allclose(np.sort(direct)[::-1][:5], scores) and Counted.rows < 2500
+
+
+def test_repeated_rows_and_rows_without_key(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(8)]
+    schema = "vec_id long, embedding array<double>"
+    want = sorted(topk.top_k(spark.createDataFrame(rows, schema), F.col("vec_id") % 4 == 0).collect())
+    assert sorted(topk.top_k(spark.createDataFrame(rows * 2 + [(None, [9.0, 9.0])], schema), F.col("vec_id") % 4 == 0).collect()) == want
+    assert len(want) == 10
