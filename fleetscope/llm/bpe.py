@@ -27,7 +27,7 @@ LATIN1_SPLIT = (f"'(?:[stmd]|re|ve|ll)| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[^{_SPACE
                 f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 #: Pieces whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 #: Pieces of more bytes are merged one by one.
 LONG = 62
 #: Short pieces merged together; their trees fit a core's cache.

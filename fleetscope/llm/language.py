@@ -29,7 +29,7 @@ SCRIPTS = [(0x0, "latin"), (0x370, "greek"), (0x400, "cyrillic"), (0x530, "armen
            (0xD7B0, "other"), (0xF900, "han"), (0xFB00, "other")]
 _STARTS = [start for start, _ in SCRIPTS]
 #: Words whose scores a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 UNDETERMINED = "und"
 
 

@@ -13,7 +13,6 @@ import re
 from dataclasses import dataclass
 from math import log2
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,13 +112,18 @@ SPAN = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.Struct
                                  T.StructField("end", T.IntegerType())]))
 
 
+def allow_list(patterns: tuple[str, ...]) -> re.Pattern:
+    """One pattern that matches wherever any of ``patterns`` does, in either case."""
+    return re.compile("|".join(f"(?:{p.removeprefix('(?i)')})" for p in patterns) or r"(?!)", re.IGNORECASE)
+
+
 def find_secrets(df: DataFrame, text: str = "text", allowed: tuple[str, ...] = ALLOWED, spans: str = "secrets") -> DataFrame:
     """Append an array of (kind, start, end) for each secret in ``text``.
 
     Null and empty texts have none.  ``allowed`` suppresses entropy spans that touch a match of one
     of its patterns; what the credential patterns find always stays.
     """
-    listed = re.compile("|".join(f"(?:{p.removeprefix('(?i)')})" for p in allowed) or r"(?!)", re.IGNORECASE)
+    listed = allow_list(allowed)
 
     def run(texts):
         return [[[{"kind": k, "start": a, "end": b} for k, a, b in find(x, listed)] for x in texts]]
@@ -132,23 +136,17 @@ def mask_secrets(df: DataFrame, text: str = "text", mask: str = "[secret]", allo
 
     Texts without secrets and all other columns stay as they are.
     """
-    def clean(value, found):
+    listed = allow_list(allowed)
+
+    def clean(value):
         out, at = [], 0
-        for span in found or ():
-            if span["start"] >= at:
-                out += [value[at:span["start"]], mask]
-            at = max(at, span["end"])
+        for _, start, end in find(value, listed):
+            if start >= at:
+                out += [value[at:start], mask]
+            at = max(at, end)
         return "".join([*out, value[at:]]) if out else value
 
-    schema, found = df.schema, find_secrets(df, text, allowed, "__secrets")
-
-    def run(batches):
-        for b in batches:
-            new = [clean(v, s) for v, s in zip(b[text].to_pylist(), b["__secrets"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(new, type=b[text].type) if f.name == text else b[f.name] for f in schema],
-                                             names=schema.names)
-
-    return found.mapInArrow(run, schema)
+    return with_columns(df, text, lambda texts: [[clean(x) for x in texts]], [df.schema[text]]).select(*df.columns)
 
 
 def span_list(spans: Column) -> Column:
