@@ -52,7 +52,7 @@ def ngrams(texts: list[str | None], order: int) -> tuple[np.ndarray, list[np.nda
     return lengths, out
 
 
-def score_texts(df: DataFrame, key: str = "doc_id", text: str = "text", order: int = 2, least: int = 2, backoff: float = 0.4) -> DataFrame:
+def score_texts(df: DataFrame, key: str = "doc_id", text: str = "text", order: int = 3, least: int = 2, backoff: float = 0.4) -> DataFrame:
     """Per text, (key, n_words, log_score, mean_log_score); natural logarithms.
 
     A word scores count(n-gram) / count(its first n - 1 words) for the longest n-gram seen at least

@@ -22,3 +22,10 @@ def test_scores_match_direct_counts(spark, monkeypatch, order):
     df = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, block int")
     assert sorted((r.doc_id, r.n_words, round(r.log_score, 6)) for r in ngram_model.score_texts(df, order=order).collect()) == expected
     assert ngram_model.score_texts(df.limit(0)).count() == 0
+
+
+def test_common_pairs_in_a_senseless_order_score_lower(spark):
+    texts = ["warm fresh bread"] * 10 + ["cold fresh water"] * 10 + ["warm fresh water"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.log_score for r in ngram_model.score_texts(df).collect()}
+    assert scores[20] < scores[0] - 1
