@@ -16,7 +16,7 @@ from fleetscope.llm.common import in_training
 from fleetscope.llm.jobs import vocabulary_path
 from fleetscope.session import scratch_path
 
-#: Share of a text's letters that its main language must have.
+#: Share of a text's letters that must be in languages of the corpus, in one or in several.
 LEAST_LANGUAGE_SHARE = 0.5
 
 
@@ -24,7 +24,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Drop documents without letters and those that are mostly in no language of the corpus."""
     profiles = language.learn_profiles(docs.where(in_training()))
     found = language.identify(docs, profiles)
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SHARE)).select(*docs.columns)
+    return found.where(F.col("lang_known") >= LEAST_LANGUAGE_SHARE).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -168,39 +168,41 @@ class Labeller:
 
 
 def identify(df: DataFrame, profiles: Profiles, text: str = "text", switch_penalty: float = 8.0) -> DataFrame:
-    """Append ``lang_pred``, ``lang_score`` and ``lang_spans`` to ``df``.
+    """Append ``lang_pred``, ``lang_score``, ``lang_known`` and ``lang_spans`` to ``df``.
 
     ``lang_spans`` lists (lang, start, end) in code points of the text, each up to the next; words in a script that no
     language was learned in are ``und`` there.  ``lang_pred`` is the language with the most letters
-    and ``lang_score`` its share of them.  Texts that are null or have no letter are ``und`` with
-    score 0; other texts always get a learned language, with score 0 if no word fits one.
+    and ``lang_score`` its share of them; ``lang_known`` is the share of all learned languages
+    together.  Texts that are null or have no letter are ``und`` with score 0; other texts always get a learned language, with score 0 if no word fits one.
     """
     languages = profiles.languages
     made = []
 
     def run(texts):
         if not languages:
-            return [[UNDETERMINED] * len(texts), [0.0] * len(texts), [[]] * len(texts)]
+            return [[UNDETERMINED] * len(texts), [0.0] * len(texts), [0.0] * len(texts), [[]] * len(texts)]
         if not made:
             made.append(Labeller(profiles, switch_penalty))
-        names, scores, spans = [], [], []
+        names, scores, shares, spans = [], [], [], []
         for value, path, sizes in zip(texts, *made[0].label(texts)):
             known = path >= 0
             letters = np.bincount(path[known], weights=sizes[known], minlength=len(languages))
             if not (known.any() or any(map(str.isalpha, value or ""))):
                 names.append(UNDETERMINED)
                 scores.append(0.0)
+                shares.append(0.0)
                 spans.append([])
                 continue
             best = int(letters.argmax())
             names.append(languages[best])
             scores.append(float(letters[best] / sizes.sum()))
+            shares.append(float(letters.sum() / sizes.sum()))
             cuts = [0, *(np.flatnonzero(np.diff(path)) + 1).tolist()]
             begins = [m.start() for m in WORDS.finditer(value)] if len(cuts) > 1 else [WORDS.search(value).start()]
             spans.append([{"lang": languages[path[c]] if path[c] >= 0 else UNDETERMINED, "start": begins[c], "end": end}
                           for c, end in zip(cuts, [*(begins[c] for c in cuts[1:]), len(value)])])
-        return [names, scores, spans]
+        return [names, scores, shares, spans]
 
     span = T.StructType([T.StructField("lang", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
     return with_columns(df, text, run, [T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType()),
-                                        T.StructField("lang_spans", T.ArrayType(span))])
+                                        T.StructField("lang_known", T.DoubleType()), T.StructField("lang_spans", T.ArrayType(span))])

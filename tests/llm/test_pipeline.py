@@ -15,3 +15,12 @@ def test_stages_keep_columns_and_clean_documents(spark):
             assert {r.doc_id: r.text for r in kept.collect()} == {**dict(enumerate(clean)), 23: "now the [secret] was in the text of that page"}
     tokens = corpus_pipeline.STAGES[-1][1](spark, kept, "")
     assert tokens.count() == kept.count() and tokens.where("n_tokens = 0").count() == 0
+
+
+def test_texts_in_several_known_languages_stay(spark):
+    parts = {"en": "the weather was rather good and they walked through the house ", "ru": "погода была хорошая и они гуляли вокруг старого дома ", "el": "ο καιρός ήταν καλός και περπατούσαν γύρω από το σπίτι "}
+    rows = [(i, text, lang) for lang, text in parts.items() for i in range(40)]
+    rows = [(i, text, lang) for i, (_, text, lang) in enumerate(rows)] + [(500, "".join(parts.values()), None), (501, "the 今日は天気がとても良いので散歩に行きました", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {*range(120), 500}
