@@ -33,19 +33,32 @@ PATTERN_KINDS = ("assign", "access", "hex")
 class CharacterClass:
     """A character class, the window that slides over its runs and the entropy that gives a secret away.
 
-    ``needs`` holds patterns that a window must match, to tell keys from long plain words."""
+    ``needs`` holds patterns that a span must match, to tell keys from long plain words.  A span reads
+    as words, and is no key, if vowels are more than ``most_vowels`` of its letters."""
 
     kind: str
     run: re.Pattern
     window: int
     bits: float
     needs: tuple[re.Pattern, ...]
+    most_vowels: float = 1.0
+
+    def is_key(self, value: str, start: int, end: int) -> bool:
+        if not all(p.search(value, start, end) for p in self.needs):
+            return False
+        if self.most_vowels >= 1:
+            return True
+        part = value[start:end].lower()
+        return sum(map(part.count, "aeiou")) <= self.most_vowels * sum(map(str.isalpha, part))
 
 
 CLASSES = (
     CharacterClass("entropy_hex", re.compile(r"[0-9a-fA-F]{24,}"), 24, 3.0, (re.compile("[0-9]"), re.compile("[a-fA-F]"))),
     CharacterClass("entropy_base64", re.compile(r"[A-Za-z0-9+/=_-]{20,}"), 20, 3.8,
                    (re.compile("[0-9]"), re.compile("[A-Z]"), re.compile("[a-z]"))),
+    # In one letter case, names with a number in them have like entropy: keys have digits in several places and few vowels.
+    CharacterClass("entropy_small", re.compile(r"[a-z0-9]{20,}"), 20, 3.4, (re.compile("[0-9][a-z]+[0-9]"),), 0.36),
+    CharacterClass("entropy_capitals", re.compile(r"[A-Z0-9]{20,}"), 20, 3.3, (re.compile("[0-9][A-Z]+[0-9]"),), 0.36),
 )
 
 #: Strings of high entropy that are no secrets: UUIDs and documented sample keys.
@@ -99,7 +112,7 @@ def find(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, int]]:
             for run in c.run.finditer(value):
                 for a, b in entropy_spans(run[0], c.window, c.bits):
                     a, b = a + run.start(), b + run.start()
-                    if all(p.search(value, a, b) for p in c.needs) and not any(x < b and a < y for x, y in harmless):
+                    if c.is_key(value, a, b) and not any(x < b and a < y for x, y in harmless):
                         extra.append((c.kind, at + a, at + b))
     for span in extra:
         if not any(a <= span[1] and span[2] <= b for _, a, b in found):
