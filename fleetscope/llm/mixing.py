@@ -78,13 +78,14 @@ def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "s
     its quota by less than a ``block``.  The same ``seed`` gives the same mix.
     """
     sizes = df.select(F.col(key), F.col(source).alias("source"), F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
-    targets = source_targets(sizes, share, most)
+    blocks = F.round(F.sum("target").over(Window.partitionBy()) / block)
+    targets = apportion(source_targets(sizes, share, most), [], ["source"], "target", blocks, "source_quota")
     shards = F.least(F.lit(most_shards), F.ceil(F.col("source_size") / shard_words) + 1)
     known = sizes.alias("d").join(F.broadcast(targets.alias("t")) if _few(sizes) else targets.alias("t"),
-                                  F.col("d.source").eqNullSafe(F.col("t.source"))).select("d.*", "source_size", "target")
+                                  F.col("d.source").eqNullSafe(F.col("t.source"))).select("d.*", "source_size", "target", "source_quota")
     dealt = known.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), F.col(key)), shards))
-    lines = dealt.groupBy("source", "shard").agg(F.sum("size").alias("words"), F.first("source_size").alias("source_size"), F.first("target").alias("target"))
-    quotas = apportion(lines, ["source"], ["shard"], "words", F.round(F.col("target") / block))
+    lines = dealt.groupBy("source", "shard").agg(F.sum("size").alias("words"), F.first("source_quota").alias("source_quota"))
+    quotas = apportion(lines, ["source"], ["shard"], "words", F.col("source_quota"))
     line = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), F.col(key)), key)
     placed = dealt.withColumn("stop", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)))
     start = F.col("stop") - F.col("size")

@@ -58,6 +58,15 @@ def test_mix_comes_near_targets_and_repeats(spark):
     assert mixing.mix(df.limit(0)).count() == 0
 
 
+def test_sources_share_all_blocks_by_highest_quotients(spark):
+    words = {"a": 500, "b": 200, "c": 356}
+    rows = [(f"{s}{i}", "one two three four", s) for s, n in words.items() for i in range(n // 4)]
+    taken = dict.fromkeys(words, 0)
+    for r in mixing.mix(spark.createDataFrame(rows, "doc_id string, text string, source string")).collect():
+        taken[r.doc_id[0]] += r.taken
+    assert taken == {s: 16 * n for s, n in highest_quotients({"a": 792, "b": 264, "c": 528}, 99).items()}
+
+
 def test_mixed_documents_keep_columns(spark):
     df = spark.createDataFrame([(i, "a b c d " * 20, "x" if i < 9 else "y", i) for i in range(30)], "doc_id long, text string, source string, extra int")
     out = mixing.mixed_documents(df)
