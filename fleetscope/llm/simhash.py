@@ -161,6 +161,18 @@ def near_prints(prints: DataFrame, reach: int, column: str = "fingerprint") -> D
             .groupBy("shard").applyInArrow(compare, "a long, b long"))
 
 
+def fingerprint_groups(df: DataFrame, key: str, text: str, shingle: int, reach: int) -> tuple[DataFrame, DataFrame]:
+    """(key, fingerprint) of every document, and (fingerprint, component, component_id) of every
+    fingerprint: the smallest fingerprint of its group and the smallest key, null if no document there has one."""
+    made = fingerprints(df.select(key, text), text, shingle).select(key, "fingerprint").checkpoint()
+    heads = made.groupBy("fingerprint").agg(F.min(key).alias("head")).checkpoint()
+    groups = connected_components(near_prints(heads, reach))
+    joined = heads.join(groups, heads["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "head", F.coalesce("component", "fingerprint").alias("component"))
+    smallest = joined.groupBy("component").agg(F.min("head").alias("component_id"))
+    return made, joined.join(smallest, "component").select("fingerprint", "component", "component_id")
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, reach: int = 2) -> DataFrame:
     """Per document, its fingerprint and the smallest key reachable over links between fingerprints
     that differ in at most ``reach`` bits, as (key, fingerprint, component_id).
@@ -168,21 +180,20 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
     Documents with equal fingerprints are linked, those without words among them; a null text
     counts as empty.  Documents are gathered under their fingerprint before any pair is formed.
     """
-    made = fingerprints(df.select(key, text), text, shingle).select(key, "fingerprint").checkpoint()
-    heads = made.groupBy("fingerprint").agg(F.min(key).alias("head")).checkpoint()
-    groups = connected_components(near_prints(heads, reach))
-    joined = heads.join(groups, heads["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "head", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = joined.groupBy("component").agg(F.min("head").alias("component_id"))
-    roots = joined.join(smallest, "component").select("fingerprint", "component_id")
+    made, roots = fingerprint_groups(df, key, text, shingle, reach)
     return made.join(roots, "fingerprint").select(key, "fingerprint", "component_id")
 
 
 def one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, reach: int = 2) -> DataFrame:
     """Keep the row with the smallest key of every group of near-duplicates, with all its columns.
 
-    Rows that repeat both key and text count once; rows without a key are left out.
+    Rows that repeat both key and text count once.  Of a group in which no row has a key, the row with
+    the smallest fingerprint and then the smallest text stays.
     """
-    groups = near_duplicates(df, key, text, shingle, reach)
-    kept = df.join(groups.where(F.col(key) == F.col("component_id")).select(key).distinct(), key, "left_semi")
-    return kept.dropDuplicates([key, text]).select(*df.columns)
+    made, roots = fingerprint_groups(df, key, text, shingle, reach)
+    first = made.join(roots, "fingerprint").where(F.col(key) == F.col("component_id")).select(key).distinct()
+    kept = df.join(first, key, "left_semi").dropDuplicates([key, text]).select(*df.columns)
+    alone = roots.where(F.col("component_id").isNull() & (F.col("fingerprint") == F.col("component"))).select(F.col("fingerprint").alias("_print"))
+    keyless = fingerprints(df.where(F.col(key).isNull()), text, shingle, "_print").join(alone, "_print", "left_semi")
+    chosen = keyless.groupBy("_print").agg(F.min_by(F.struct(*df.columns), F.coalesce(text, F.lit(""))).alias("_row"))
+    return kept.unionByName(chosen.select("_row.*"))

@@ -69,4 +69,10 @@ def test_repeated_rows_leave_one(spark):
     rows = [(3, "one two three four"), (3, "one two three four"), (4, "one two three four"), (5, "something else is here"), (None, "no key at all here")]
     df = spark.createDataFrame([("x", t, i) for i, t in rows], "extra string, text string, doc_id long")
     kept = simhash.one_of_each(df)
-    assert kept.columns == df.columns and sorted(r.doc_id for r in kept.collect()) == [3, 5]
+    assert kept.columns == df.columns and sorted(r.text for r in kept.collect()) == ["no key at all here", "one two three four", "something else is here"]
+
+
+def test_one_row_stays_of_each_group_without_keys(spark):
+    rows = [(None, "alone and without a key"), (None, "Alone and without a key"), (None, "another text that has none"), (None, "this one has a twin"), (7, "this one has a twin"), (None, None), (None, " ")]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (0, "Alone and without a key"), (0, "another text that has none"), (7, "this one has a twin")]
