@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import bpe, language, mixing, ngram_model, passage_dedup, quality, secrets, simhash, topk, vector_dedup
+from fleetscope.llm import (bpe, language, mixing, ngram_model, passage_dedup, quality, secrets, sharding, simhash, source_audit, topk,
+                            vector_dedup)
 from fleetscope.llm.common import in_training, read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -79,3 +80,13 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     found = passage_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard of every document, equal texts together, sizes nearly equal."""
+    return sharding.assign_shards(read_table(spark, tables_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and in which words."""
+    return source_audit.audit_sources(read_table(spark, tables_dir, "documents"))
