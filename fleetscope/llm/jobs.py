@@ -65,7 +65,7 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from the training part of the labelled ones."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = quality.learn_quality(docs.where(in_training()).join(labels, "doc_id"))
+    model = quality.learn_quality(docs.join(F.broadcast(quality.draw_labels(labels.where(in_training()))), "doc_id"))
     return quality.score_quality(docs, model).select(
         "doc_id", (~in_training()).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -126,14 +126,23 @@ def train(x: np.ndarray, y: np.ndarray, hidden: int = 16, epochs: int = 60, batc
     return net
 
 
-def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", most_rows: int = 3000) -> tuple[Words, Network]:
+def draw_labels(labels: DataFrame, label: str = "quality", key: str = "doc_id", most_rows: int = 3000) -> DataFrame:
+    """About ``most_rows`` of the labels, drawn by a hash of ``key``, so that only their texts need to be fetched."""
+    labels = labels.select(key, label).dropna()
+    return labels.where(hashed_share(key, most_rows, labels.count()))
+
+
+def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", most_rows: int = 3000,
+                  most_bytes: int = 64 << 20) -> tuple[Words, Network]:
     """Fit word vectors and network on about ``most_rows`` labelled texts, drawn by a hash of ``key``.
 
-    The driver gets these texts and no more.  Rows with a null key, text or label teach nothing; without
-    any other row, every score is one half.
+    The driver gets these texts and no more: fewer, if they hold over ``most_bytes``.  Rows with a null
+    key, text or label teach nothing; without any other row, every score is one half.
     """
     labelled = labelled.select(key, text, label).dropna()
-    rows = sorted(labelled.where(hashed_share(key, most_rows, labelled.count())).collect())
+    size = labelled.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("bytes")).first()
+    wanted = min(most_rows, most_bytes * size.rows // max(size.bytes, 1))
+    rows = sorted(labelled.where(hashed_share(key, wanted, size.rows)).collect())
     words = learn_words([r[1] for r in rows])
     if not rows:
         return words, Network(np.zeros(SIZE), np.ones(SIZE), [np.zeros((SIZE, 1)), np.zeros(1), np.zeros(1), np.zeros(1)])

@@ -10,32 +10,54 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.llm.common import slices
 from fleetscope.session import scratch_path
 
-#: Runs of letters: ASCII letters and every character beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Terms are runs of ASCII letters, made small, and of all characters beyond ASCII; any other byte ends a term.
+LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 #: Stands between language and term; no term holds it.
-MARK = "\x00"
+MARK = b"\x00"
 #: Largest vocabulary size that CountVectorizer takes: no kept term is left out.
 ALL_TERMS = 2**31 - 1
-#: Distinct terms counted in one go; the driver and every task hold the kept ones among them.
+#: Kept terms counted in one go; the driver and every task hold them.
 TERMS_AT_ONCE = 1 << 20
 #: Shares are whole numbers of billionths, and every term counts as seen this often more than it was.
 SCALE, PRIOR = 1_000_000_000, 2
 
 
+def marked_terms(text: str | None, mark: bytes) -> tuple[bytes, list[int]]:
+    """A text's terms in order, each behind ``mark``, in one piece, and the length of each."""
+    words = (text or "").encode().translate(LETTERS).split()
+    return mark.join([b"", *words]), [len(mark) + len(w) for w in words]
+
+
 def document_terms(df: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """(lang, source, terms): each document's terms in order, marked with its language; nulls become empty."""
-    words = F.coalesce(F.col(text), F.lit(""))
-    # translate is slow and only texts beyond ASCII need it: there, lower would change other capitals too
-    lowered = F.when(words.rlike(r"[^\x00-\x7F]"), F.translate(words, CAPITALS, SMALL)).otherwise(F.lower(words))
-    named = df.select(F.coalesce(F.col(lang), F.lit("")).alias("lang"), F.coalesce(F.col(source), F.lit("")).alias("source"), lowered.alias("_text"))
-    return named.select("lang", "source", F.transform(F.regexp_extract_all("_text", F.lit(TERM), F.lit(0)), lambda t: F.concat("lang", F.lit(MARK), t)).alias("terms"))
+    named = df.select(*[F.coalesce(F.col(c), F.lit("")).alias(name) for c, name in ((lang, "lang"), (source, "source"), (text, "text"))])
+
+    def run(batches):
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                found = [marked_terms(t, lang.encode() + MARK) for t, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True)]
+                ends = np.cumsum([0, *(n for _, lengths in found for n in lengths)], dtype=np.int32)
+                terms = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(b"".join(data for data, _ in found)))
+                rows = np.cumsum([0, *(len(lengths) for _, lengths in found)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([batch["lang"], batch["source"], pa.ListArray.from_arrays(rows, terms)], names=["lang", "source", "terms"])
+
+    return named.mapInArrow(run, "lang string, source string, terms array<string>")
+
+
+def vocabulary_size(documents: DataFrame, least_documents: int, share: int = 64) -> int:
+    """About how many terms are kept, from one in ``share`` of all terms, drawn by hash."""
+    drawn = F.array_distinct(F.filter("terms", lambda t: F.pmod(F.xxhash64(t), F.lit(share)) == 0))
+    kept = documents.select(F.explode(drawn).alias("term")).groupBy("term").agg(F.count("*").alias("documents")).where(F.col("documents") >= least_documents)
+    return kept.count() * share
 
 
 def source_counts(documents: DataFrame, least_documents: int = 10) -> DataFrame:
@@ -43,12 +65,11 @@ def source_counts(documents: DataFrame, least_documents: int = 10) -> DataFrame:
 
     A language keeps the terms that at least ``least_documents`` of its documents hold.  Terms carry
     their language, so one fit counts documents for each language apart.  The vocabulary is fitted in
-    blocks by hash when there are more than ``TERMS_AT_ONCE`` distinct terms.
+    blocks by hash when more than ``TERMS_AT_ONCE`` terms are kept.
     """
     spark = documents.sparkSession
     seen = documents.agg(F.count("*").alias("documents")).first().documents
-    distinct = documents.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term").alias("n")).first().n
-    blocks = -(-distinct // TERMS_AT_ONCE) if seen >= least_documents else 0
+    blocks = vocabulary_size(documents, least_documents) // TERMS_AT_ONCE + 1 if seen >= least_documents else 0
     found = [spark.createDataFrame([], "lang string, source string, term string, n long")]
     for block in range(blocks):
         terms = F.filter("terms", lambda t: F.pmod(F.xxhash64(t), F.lit(blocks)) == block) if blocks > 1 else F.col("terms")
@@ -59,7 +80,7 @@ def source_counts(documents: DataFrame, least_documents: int = 10) -> DataFrame:
         vector = F.unwrap_udt("vector")
         sums = (model.transform(words).select("lang", "source", F.inline(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("times"))))
                 .groupBy("lang", "source", "place").agg(F.sum(F.col("times").cast("long")).alias("n")))
-        found.append(sums.join(vocabulary, "place").select("lang", "source", F.substring_index("term", MARK, -1).alias("term"), "n"))
+        found.append(sums.join(vocabulary, "place").select("lang", "source", F.substring_index("term", MARK.decode(), -1).alias("term"), "n"))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -119,7 +140,7 @@ def audit_sources(df: DataFrame, text: str = "text", lang: str = "lang", source:
     sources = (documents.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
                .select("lang", "source", *[F.coalesce(c, none).alias(c) for c in ("total", "terms", "lang_total")])
                .withColumn("unused", F.when(F.col("terms") > 0, share("0")).otherwise(1)).checkpoint())
-    shared = counts.join(sources, ["lang", "source"]).withColumn("p", share("n"))
+    shared = counts.join(sources, ["lang", "source"]).withColumn("p", share("n")).checkpoint()
     pairs = compare_sources(sources, shared).withColumn("part", F.lit("pair"))
     usual = shared.join(of_lang, ["lang", "term"]).withColumn("q", share("lang_n", "lang_total"))
     more = usual.where("p > q").select("lang", "source", F.col("term").alias("item"), difference("p", "q").alias("value"), F.lit("term").alias("part"))

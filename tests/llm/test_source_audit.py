@@ -32,9 +32,9 @@ def audit_by_loops(rows, least=10, top=10):
     return out
 
 
-@pytest.mark.parametrize("at_once", [1 << 20, 40])
-def test_audit_matches_dense_loops(spark, monkeypatch, at_once):
-    monkeypatch.setattr(source_audit, "TERMS_AT_ONCE", at_once)
+@pytest.mark.parametrize("blocks", [1, 4])
+def test_audit_matches_dense_loops(spark, monkeypatch, blocks):
+    monkeypatch.setattr(source_audit, "vocabulary_size", lambda *_: (blocks - 1) * source_audit.TERMS_AT_ONCE)
     rnd = random.Random(5)
     words = ["Été", "été", "İx", "don't", "the", "THE", "a", "b2c", "ß", "日本", "zz", *[f"{a}{b}" for a in "abcdefgh" for b in "xyzw"]]
     rows = [(i, " ".join(rnd.choices(words, weights=[1 + (j * i) % 5 for j in range(len(words))], k=rnd.randint(0, 40))), rnd.choice(["en", "fr"]),
@@ -45,6 +45,13 @@ def test_audit_matches_dense_loops(spark, monkeypatch, at_once):
     assert len(got) == len(set(got)) and set(got) == audit_by_loops(rows)
 
 
+def test_vocabulary_size_is_near_the_number_of_kept_terms(spark):
+    rows = [(d, " ".join(f"{a}{b}{c}" for a in "abcdefghijklm" for b in "nopqrstuvwxyz" for c in "aeiouyxzkwq"), "en", "s", None) for d in range(12)]
+    documents = source_audit.document_terms(spark.createDataFrame(rows + [(99, "rare", "en", "s", None)], COLUMNS))
+    assert 900 < source_audit.vocabulary_size(documents, 10) < 2900
+    assert source_audit.vocabulary_size(documents, 13) == 0
+
+
 def test_small_and_empty_tables(spark):
     rows = [(i, "word", "en", s, None) for i, s in enumerate("ab")]
     df = spark.createDataFrame(rows, COLUMNS)
