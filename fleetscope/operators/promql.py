@@ -2,12 +2,11 @@
 gauge values at regular evaluation steps.
 
 Evaluation steps are ``origin + k * step`` for k in [0, n_steps).  A sample is
-routed to every step it can influence, then each (series, step) group is
-reduced with ordinary aggregates.  The routing is an ``explode`` of a short
-integer range, bounded by range / step (20 for 5 minutes at 15 s), so no range
-join or cross product is needed, and rows of one series arrive in time order
-from a single window sort, which makes the map-side partial aggregation
-collapse them almost completely before the shuffle.
+routed to the steps that need it, with an ``explode`` of a short integer range:
+a gauge's to those at which it is the latest one, a counter's to those at which
+it is the first or the last one of the range.  With samples as frequent as
+steps that is one or two rows for each sample, however long the range is.  There
+is no range join and no cross product.
 
 Grid parameters may be literals or per-row columns, so many collection windows
 (each with its own origin and step) can be evaluated in one plan.
@@ -57,28 +56,6 @@ def select_series(samples: DataFrame, metric: str | None = None, eq: dict | None
     return samples.where(cond)
 
 
-def _routed(samples: DataFrame, by: Sequence[str], origin_us, step_us, n_steps, range_us: int,
-            counter: bool, left_edge: bool = False) -> DataFrame:
-    """Each sample with the steps it serves exploded as ``k``."""
-    w = Window.partitionBy(*by).orderBy(F.col("ts").asc())
-    us = F.unix_micros(F.col("ts"))
-    origin, step, n = _lit(origin_us), _lit(step_us), _lit(n_steps)
-    df = samples.withColumn("__us", us)
-    if counter:
-        df = df.withColumn("__prev_v", F.lag("value").over(w)).withColumn("__prev_us", F.lag("__us").over(w))
-        limit = F.col("__us") + F.lit(range_us)
-    else:
-        df = df.withColumn("__next_us", F.lead("__us").over(w))
-        end = F.col("__us") + F.lit(range_us)
-        limit = F.least(F.coalesce(F.col("__next_us"), end), end)
-    # first step at or after the sample, last step strictly before ``limit`` (or on it, if ranges hold their left edge)
-    k_lo = F.greatest(F.ceil((F.col("__us") - origin) / step).cast("long"), F.lit(0).cast("long"))
-    before = F.floor((limit - origin) / step).cast("long") if left_edge else F.ceil((limit - origin) / step).cast("long") - 1
-    k_hi = F.least(before, n.cast("long") - 1)
-    return (df.where(k_lo <= k_hi)
-            .withColumn("k", F.explode(F.sequence(k_lo, k_hi))))
-
-
 def counter_rate(samples: DataFrame, origin_us, step_us, n_steps, range_seconds: int = 300,
                  by: Sequence[str] = ("metric", "series"), carry: Sequence[str] = (), left_edge: bool = False) -> DataFrame:
     """Per-second rate of each counter series at each step, extrapolated to the range edges.
@@ -90,38 +67,52 @@ def counter_rate(samples: DataFrame, origin_us, step_us, n_steps, range_seconds:
     sample is within 1.1 average gaps of it (else by half a gap), never below
     the counter's zero point, and divides by the range.
 
+    Each sample carries its number in the series and the sum of all resets so far,
+    so that a step needs only the first and the last sample of its range, whatever
+    lies between them.  A sample is the last one from its own time to the next
+    sample's, and the first one during the same time a range later.
+
     Input: one row per series and ts (clean samples) with ``value``; ``carry`` names
     columns that follow from ``by``.  Output:
     ``by`` + ``carry`` columns, ``k``, ``step_us`` (the step's time in
     microseconds), ``increase`` and ``rate``.
     """
-    range_us = int(range_seconds * MICROS)
-    routed = _routed(samples, by, origin_us, step_us, n_steps, range_us, counter=True, left_edge=left_edge)
-    t_us = _lit(origin_us) + F.col("k") * _lit(step_us)
-    start_us = t_us - F.lit(range_us)
-    inside = F.col("__prev_us") >= start_us if left_edge else F.col("__prev_us") > start_us
-    reset = F.when(inside & (F.col("value") < F.col("__prev_v")),
-                   F.col("__prev_v")).otherwise(F.lit(0.0))
-    grouped = routed.withColumn("__t_us", t_us).withColumn("__reset", reset).groupBy(*by, *carry, "k").agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.min_by("value", "__us").alias("__first_v"), F.max_by("value", "__us").alias("__last_v"),
-        F.min("__us").alias("__first_us"), F.max("__us").alias("__last_us"),
-        F.sum("__reset").alias("__resets"), F.first("__t_us").alias("__t_us"))
-    g = grouped.where(F.col("__n") >= 2)
-    increase = F.col("__last_v") - F.col("__first_v") + F.col("__resets")
-    span = (F.col("__last_us") - F.col("__first_us")) / F.lit(float(MICROS))
-    gap = span / (F.col("__n") - 1)
-    to_start = (F.col("__first_us") - (F.col("__t_us") - F.lit(range_us))) / F.lit(float(MICROS))
-    to_end = (F.col("__t_us") - F.col("__last_us")) / F.lit(float(MICROS))
-    threshold = gap * F.lit(1.1)
-    to_start = F.when(to_start >= threshold, gap / 2).otherwise(to_start)
-    to_zero = span * F.col("__first_v") / F.col("increase")
-    to_start = F.when((F.col("increase") > 0) & (F.col("__first_v") >= 0) & (to_zero < to_start),
-                      to_zero).otherwise(to_start)
-    to_end = F.when(to_end >= threshold, gap / 2).otherwise(to_end)
+    w = Window.partitionBy(*by).orderBy(F.col("ts").asc())
+    origin, step, range_us = _lit(origin_us), _lit(step_us), F.lit(int(range_seconds * MICROS))
+    at_or_after = lambda t: F.ceil((t - origin) / step).cast("long")
+    after = lambda t: F.floor((t - origin) / step).cast("long") + 1
+    # a range loses a sample at the step that lies a whole range later, or just after it if ranges hold their left edge
+    gone = after if left_edge else at_or_after
+    us = F.col("__us")
+    before = F.lag("value").over(w)
+    numbered = (samples.withColumn("__us", F.unix_micros("ts"))
+                .select("*", F.row_number().over(w).alias("__row"), F.lag("__us").over(w).alias("__prev_us"), F.lead("__us").over(w).alias("__next_us"),
+                        F.when(F.col("value") < before, before).otherwise(F.lit(0.0)).alias("__reset"))
+                .withColumn("__resets", F.sum("__reset").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    end = gone(us + range_us)
+    spans = F.array(
+        F.struct(F.lit(False).alias("__is_last"), F.greatest(at_or_after(us), F.coalesce(gone(F.col("__prev_us") + range_us), at_or_after(us))).alias("__from"), end.alias("__to")),
+        F.struct(F.lit(True).alias("__is_last"), at_or_after(us).alias("__from"), F.least(end, F.coalesce(at_or_after(F.col("__next_us")), end)).alias("__to")))
+    first_k, last_k = F.greatest(F.col("__from"), F.lit(0).cast("long")), F.least(F.col("__to"), _lit(n_steps).cast("long")) - 1
+    routed = (numbered.select(*by, *carry, "value", "__us", "__row", "__resets", F.inline(spans)).where(first_k <= last_k)
+              .select("*", F.explode(F.sequence(first_k, last_k)).alias("k")))
+    parts = ("value", "__us", "__row", "__resets")
+    end_of = lambda last, c: F.max(F.when(F.col("__is_last") == last, F.col(c)))
+    g = routed.groupBy(*by, *carry, "k").agg(
+        *[end_of(False, c).alias(f"first_{c}") for c in parts], *[end_of(True, c).alias(f"last_{c}") for c in parts])
+    g = g.where(F.col("last___row") > F.col("first___row")).withColumn("step_us", origin + F.col("k") * step)
+    change = lambda c: F.col(f"last_{c}") - F.col(f"first_{c}")
+    g = g.withColumn("increase", change("value") + change("__resets"))
+    seconds = F.lit(float(MICROS))
+    span = change("__us") / seconds
+    gap = span / change("__row")
+    edge = lambda distance: F.when(distance >= gap * F.lit(1.1), gap / 2).otherwise(distance)
+    to_start = edge((F.col("first___us") - (F.col("step_us") - range_us)) / seconds)
+    to_end = edge((F.col("step_us") - F.col("last___us")) / seconds)
+    to_zero = span * F.col("first_value") / F.col("increase")
+    to_start = F.when((F.col("increase") > 0) & (F.col("first_value") >= 0) & (to_zero < to_start), to_zero).otherwise(to_start)
     rate = F.col("increase") * (span + to_start + to_end) / span / F.lit(float(range_seconds))
-    return (g.withColumn("increase", increase)
-            .select(*by, *carry, "k", F.col("__t_us").alias("step_us"), "increase", rate.alias("rate")))
+    return g.select(*by, *carry, "k", "step_us", "increase", rate.alias("rate"))
 
 
 def gauge_at_step(samples: DataFrame, origin_us, step_us, n_steps, lookback_seconds: int = 300,
@@ -134,7 +125,12 @@ def gauge_at_step(samples: DataFrame, origin_us, step_us, n_steps, lookback_seco
     aggregation is needed.  Output: ``by`` + ``carry``, ``k``, ``step_us``,
     ``value`` and ``sample_ts``.
     """
-    range_us = int(lookback_seconds * MICROS)
-    routed = _routed(samples, by, origin_us, step_us, n_steps, range_us, counter=False)
-    t_us = _lit(origin_us) + F.col("k") * _lit(step_us)
+    origin, step = _lit(origin_us), _lit(step_us)
+    us = F.unix_micros("ts")
+    end = us + F.lit(int(lookback_seconds * MICROS))
+    until = F.least(F.coalesce(F.lead(us).over(Window.partitionBy(*by).orderBy(F.col("ts").asc())), end), end)
+    first_k = F.greatest(F.ceil((us - origin) / step).cast("long"), F.lit(0).cast("long"))
+    last_k = F.least(F.ceil((F.col("__until") - origin) / step).cast("long"), _lit(n_steps).cast("long")) - 1
+    routed = samples.withColumn("__until", until).where(first_k <= last_k).withColumn("k", F.explode(F.sequence(first_k, last_k)))
+    t_us = origin + F.col("k") * step
     return routed.select(*by, *carry, "k", t_us.alias("step_us"), "value", F.col("ts").alias("sample_ts"))
