@@ -33,21 +33,45 @@ def valid_samples(raw: DataFrame) -> DataFrame:
     return parsed.where(is_valid(parsed))
 
 
+SERIES_ID = ("__id_a", "__id_b")
+
+
+def with_series_id(df: DataFrame) -> DataFrame:
+    """Add a 128-bit id of each row's metric and label set, in two columns."""
+    return df.select("*", F.xxhash64("metric", "series").alias(SERIES_ID[0]), F.xxhash64(F.lit("second"), "series", "metric").alias(SERIES_ID[1]))
+
+
+def series_dictionary(raw: DataFrame) -> DataFrame:
+    """Metric and label set of every series id, one row for each series.
+
+    Two series with one id are an error: they would be merged otherwise.
+    """
+    named = with_series_id(raw.select("metric", series_key("labels").alias("series")))
+    name = F.struct("metric", "series")
+    ids = named.groupBy(*SERIES_ID).agg(F.min(name).alias("__name"), F.max(name).alias("__other"))
+    same = F.when(F.col("__name") == F.col("__other"), F.col("__name")).otherwise(F.raise_error(F.lit("two series share an id")))
+    return ids.select(*SERIES_ID, same.alias("__name")).select(*SERIES_ID, "__name.metric", "__name.series")
+
+
 def clean_samples(raw: DataFrame, keep_series: bool = False, extra=(), cluster_by_series: bool = False
                   ) -> DataFrame:
     """One row per series and timestamp: the valid row delivered first.
 
     Output: seq, metric, labels (non-empty entries, sorted), ts, value, and
     ``series`` when ``keep_series``.  ``extra`` names columns that depend only
-    on the series (carried through with ``first``).  ``cluster_by_series``
-    hash-partitions by label set before deduplicating, so that following windows
-    per series and groupings by label set reuse that one shuffle.
+    on the series (carried through with ``first``).
+
+    Samples are shuffled with a short series id in place of their labels, which
+    a dictionary of all series gives back afterwards.  ``cluster_by_series``
+    hash-partitions by label set before deduplicating instead, so that following
+    windows per series and groupings by label set reuse that one shuffle.
     """
     v = valid_samples(raw)
+    first = [F.min("seq").alias("__seq"), F.min_by("value", "seq").alias("__value"), *[F.first(c).alias(c) for c in extra]]
     if cluster_by_series:
-        v = v.repartition("series")
-    agg = v.groupBy("metric", "series", "ts").agg(
-        F.min("seq").alias("__seq"), F.min_by("value", "seq").alias("__value"), *[F.first(c).alias(c) for c in extra])
+        agg = v.repartition("series").groupBy("metric", "series", "ts").agg(*first)
+    else:
+        agg = with_series_id(v).groupBy(*SERIES_ID, "ts").agg(*first).join(series_dictionary(raw), list(SERIES_ID))
     cols = [F.col("__seq").alias("seq"), "metric", labels_from_key("series").alias("labels"),
             "ts", F.col("__value").alias("value"), *extra]
     if keep_series:
@@ -57,12 +81,11 @@ def clean_samples(raw: DataFrame, keep_series: bool = False, extra=(), cluster_b
 
 def dedup_keep_first(raw: DataFrame) -> DataFrame:
     """Keep-first deduplication that also reports how many distinct deliveries each key had."""
-    v = valid_samples(raw)
-    agg = v.groupBy("metric", "series", "ts").agg(
+    agg = with_series_id(valid_samples(raw)).groupBy(*SERIES_ID, "ts").agg(
         F.min(F.struct("seq", "value")).alias("__w"), F.count_distinct("seq").alias("copies"))
-    return agg.select("metric", labels_from_key("series").alias("labels"), "ts",
-                      F.col("__w.seq").alias("seq"), F.col("__w.value").alias("value"),
-                      F.col("copies").cast("long").alias("copies"))
+    return agg.join(series_dictionary(raw), list(SERIES_ID)).select(
+        "metric", labels_from_key("series").alias("labels"), "ts", F.col("__w.seq").alias("seq"), F.col("__w.value").alias("value"),
+        F.col("copies").cast("long").alias("copies"))
 
 
 def _per_key_counts(raw: DataFrame) -> DataFrame:

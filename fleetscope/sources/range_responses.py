@@ -15,14 +15,12 @@ from fleetscope.functions.values import epoch_to_timestamp, is_finite, parse_val
 # Shape of a range-query response body.
 RESPONSE_SCHEMA = ("struct<status:string,data:struct<resultType:string,"
                    "result:array<struct<metric:map<string,string>,values:array<array<string>>>>>>")
-# Leading status field of a body, readable even when the rest is cut off.
-STATUS_PATTERN = r'^\s*\{\s*"status"\s*:\s*"([^"]*)"'
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    body = F.col("body")
-    return responses.withColumn("__json", F.from_json(body, RESPONSE_SCHEMA)).withColumn(
-        "__is_json", F.json_object_keys(body).isNotNull())
+    # JSON readers stop after the first value; inside brackets, whatever follows it makes the text invalid or a longer array
+    complete = F.col("body").rlike(r"^\s*\{") & (F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1)
+    return responses.withColumn("__json", F.from_json("body", RESPONSE_SCHEMA)).withColumn("__is_json", F.coalesce(complete, F.lit(False)))
 
 
 def flatten_range_response(responses: DataFrame, keep=("response_id",), key=("response_id",)) -> DataFrame:
@@ -44,19 +42,15 @@ def flatten_range_response(responses: DataFrame, keep=("response_id",), key=("re
 
 
 def quarantine_reason(responses: DataFrame) -> DataFrame:
-    """Each distinct response with ``reason``: timeout, error, malformed, no_result or null (usable).
+    """Each distinct response with ``reason``: timeout, malformed, error, no_result or null (usable).
 
-    Checked in that order: no HTTP status (timed out), a status field other than
-    ``success`` (or none in a JSON body), a body that is not JSON, and a body
-    without a ``data.result`` array.
+    Checked in that order: no HTTP status (timed out), a body that is not one complete JSON object,
+    a status field other than ``success``, and a body without a ``data.result`` array.
     """
     r = _parsed(responses.dropDuplicates(["response_id"]))
-    lenient = F.nullif(F.regexp_extract(F.col("body"), STATUS_PATTERN, 1), F.lit(""))
-    status = F.coalesce(F.col("__json.status"), lenient)
     reason = (F.when(F.col("http_status").isNull(), F.lit("timeout"))
-              .when((status.isNotNull() & (status != "success"))
-                    | (F.col("__is_json") & status.isNull()), F.lit("error"))
-              .when(~F.coalesce(F.col("__is_json"), F.lit(False)), F.lit("malformed"))
+              .when(~F.col("__is_json"), F.lit("malformed"))
+              .when(~F.col("__json.status").eqNullSafe(F.lit("success")), F.lit("error"))
               .when(F.col("__json.data.result").isNull(), F.lit("no_result")))
     return r.select("response_id", "query", reason.alias("reason"))
 

@@ -1,5 +1,6 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.operators import samples as S
@@ -57,6 +58,11 @@ def responses(spark):
         (3, "q", 400, '{"status": "error", "error": "x"}'),
         (4, "q", 200, json.dumps(ok)[:70]),                 # cut off mid-text
         (5, "q", 200, '{"status":"success","data":{"resultType":"matrix"}}'),
+        (6, "q", 500, '{"status":"error","error":"x'),      # an error answer, cut off too
+        (7, "q", 200, json.dumps(ok) + " <html>"),          # text after the JSON
+        (8, "q", 200, json.dumps(ok) + "," + json.dumps(ok)),
+        (9, "q", 200, "[]"),
+        (10, "q", 200, '{"data":{"result":[]}}'),
     ]
     return spark.createDataFrame(rows, "response_id long, query string, http_status int, body string")
 
@@ -69,4 +75,14 @@ def test_flatten_and_ingest(spark):
     ing = R.range_response_ingest(responses(spark)).orderBy("value").collect()
     assert [r.value for r in ing] == [0.25, 0.5, 7.0]
     reasons = {r.response_id: r.reason for r in R.quarantine_reason(responses(spark)).collect()}
-    assert reasons == {1: None, 2: "timeout", 3: "error", 4: "malformed", 5: "no_result"}
+    assert reasons == {1: None, 2: "timeout", 3: "error", 4: "malformed", 5: "no_result", 6: "malformed", 7: "malformed",
+                       8: "malformed", 9: "malformed", 10: "error"}
+
+
+def test_two_series_with_one_id_are_never_merged(spark, monkeypatch):
+    rows = [(1, "m", {"a": "1"}, 0, "1"), (2, "m", {"a": "2"}, 0, "2")]
+    assert S.series_dictionary(raw(spark, rows)).count() == 2
+    everyone_alike = lambda df: df.select("*", *[F.lit(7).alias(c) for c in S.SERIES_ID])
+    monkeypatch.setattr(S, "with_series_id", everyone_alike)
+    with pytest.raises(Exception, match="two series share an id"):
+        S.clean_samples(raw(spark, rows)).collect()
