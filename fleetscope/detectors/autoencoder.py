@@ -95,27 +95,41 @@ def loss_and_grad(params: np.ndarray, widths: Sequence[int], x: np.ndarray):
 
 
 def adam_epochs(params, m, v, t, x, widths, epochs, batch_size, lr, rng):
-    """Run ``epochs`` of mini-batch Adam over x; returns updated (params, m, v, t, last loss)."""
-    loss = float("nan")
+    """Run ``epochs`` of mini-batch Adam over x; returns updated (params, m, v, t)."""
     n = len(x)
     for _ in range(epochs):
         order = rng.permutation(n)
         for s in range(0, n, batch_size):
             batch = x[order[s:s + batch_size]]
-            loss, g = loss_and_grad(params, widths, batch)
+            _, g = loss_and_grad(params, widths, batch)
             t += 1
             m = ADAM_BETA1 * m + (1 - ADAM_BETA1) * g
             v = ADAM_BETA2 * v + (1 - ADAM_BETA2) * g * g
             m_hat = m / (1 - ADAM_BETA1 ** t)
             v_hat = v / (1 - ADAM_BETA2 ** t)
             params = params - lr * m_hat / (np.sqrt(v_hat) + ADAM_EPS)
-    return params, m, v, t, loss
+    return params, m, v, t
+
+
+def mean_losses(rows: DataFrame, weights: np.ndarray, widths: list[int], features: str = "features") -> dict[bool, float]:
+    """Mean reconstruction error over all training rows (key False) and all rows held out (key True)."""
+    def run(batches):
+        for batch in batches:
+            x = np.array(batch[features].tolist(), dtype=float)
+            yield pd.DataFrame({"held_out": batch["__held_out"], "loss": np.mean((forward(weights, widths, x) - x) ** 2, axis=1)})
+
+    means = rows.select("__held_out", features).mapInPandas(run, "held_out boolean, loss double").groupBy("held_out").agg(F.avg("loss"))
+    return {r[0]: float(r[1]) for r in means.collect()}
 
 
 def fit(train: DataFrame, d: int, epochs: int = 100, batch_size: int = 64, learning_rate: float = 0.001,
-        seed: int = 42, shard_rows: int = 5000, rounds: int = 5, features: str = "features") -> dict:
+        seed: int = 42, shard_rows: int = 5000, rounds: int = 5, features: str = "features",
+        held_out: DataFrame | None = None) -> dict:
     """Train on the rows of ``train``; returns the model as a dict of plain values.
 
+    ``loss_history`` has the loss over all training rows after each round, and
+    ``held_out_loss_history`` that over the rows of ``held_out``, which teach nothing.
+
     Rows are dealt by hash into shards of about ``shard_rows``, each trained in its own group, so a
     task's memory and the model depend on neither the table's size nor the cluster's.
     """
@@ -123,14 +137,17 @@ def fit(train: DataFrame, d: int, epochs: int = 100, batch_size: int = 64, learn
     widths = layer_widths(d)
     shards = -(-train.count() // shard_rows) or 1
     rounds = max(1, min(rounds, epochs))
-    data = (train.select(features).withColumn("__shard", F.pmod(F.xxhash64(F.lit(seed), features), F.lit(shards)))
+    rows = train.select(features, F.lit(False).alias("__held_out"))
+    if held_out is not None:
+        rows = rows.unionByName(held_out.select(features, F.lit(True).alias("__held_out")))
+    data = (rows.withColumn("__shard", F.pmod(F.xxhash64(F.lit(seed), features), F.lit(shards)))
             .repartitionByRange(shards, "__shard").persist())
     params = init_params(widths, seed)
     m = np.zeros_like(params)
     v = np.zeros_like(params)
     t = 0
     done = 0
-    losses = []
+    losses, held_out_losses = [], []
     for r in range(rounds):
         todo = (epochs - done) // (rounds - r)
         state = spark.sparkContext.broadcast((params, m, v, t))
@@ -141,26 +158,29 @@ def fit(train: DataFrame, d: int, epochs: int = 100, batch_size: int = 64, learn
             x = x[np.lexsort(x.T[::-1])]
             p0, m0, v0, t0 = state.value
             rng = np.random.default_rng([seed, r, shard])
-            p1, m1, v1, t1, loss = adam_epochs(p0.copy(), m0.copy(), v0.copy(), t0, x, widths, todo,
+            p1, m1, v1, t1 = adam_epochs(p0.copy(), m0.copy(), v0.copy(), t0, x, widths, todo,
                                                batch_size, learning_rate, rng)
-            return pd.DataFrame({"n": [len(x)], "t": [t1], "loss": [loss], "params": [p1.tolist()],
+            return pd.DataFrame({"n": [len(x)], "t": [t1], "params": [p1.tolist()],
                                 "m": [m1.tolist()], "v": [v1.tolist()]})
 
-        trained = data.groupBy("__shard").applyInPandas(
-            run, "n long, t long, loss double, params array<double>, m array<double>, v array<double>")
+        trained = data.where(~F.col("__held_out")).groupBy("__shard").applyInPandas(
+            run, "n long, t long, params array<double>, m array<double>, v array<double>")
         share = lambda c: F.sum(F.col("n") * F.col(c)) / F.sum("n")
-        mean = (trained.select("n", "t", "loss", F.posexplode(F.arrays_zip("params", "m", "v")).alias("i", "p"))
+        mean = (trained.select("n", "t", F.posexplode(F.arrays_zip("params", "m", "v")).alias("i", "p"))
                 .groupBy("i").agg(share("p.params").alias("params"), share("p.m").alias("m"), share("p.v").alias("v"),
-                                  F.max("t").alias("t"), share("loss").alias("loss")).orderBy("i").collect())
+                                  F.max("t").alias("t")).orderBy("i").collect())
         state.unpersist()
         if not mean:
             break
         params, m, v = (np.array([row[c] for row in mean]) for c in ("params", "m", "v"))
         t = int(mean[0].t)
-        losses.append(float(mean[0].loss))
+        loss = mean_losses(data, params, widths, features)
+        losses.append(loss[False])
+        if True in loss:
+            held_out_losses.append(loss[True])
         done += todo
     data.unpersist()
-    return {"layer_widths": widths, "weights": params.tolist(), "loss_history": losses}
+    return {"layer_widths": widths, "weights": params.tolist(), "loss_history": losses, "held_out_loss_history": held_out_losses}
 
 
 def kernel(model: dict):

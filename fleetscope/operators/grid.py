@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.functions.timegrid import TimeGrid
+
 MICROS = 1_000_000
 
 
@@ -42,6 +44,21 @@ def reindex_to_grid(df: DataFrame, value_cols: Sequence[str], by: Sequence[str]
     )
 
 
+def snap_to_grid(df: DataFrame, value_cols: Sequence[str], grid: TimeGrid, by: Sequence[str] = (),
+                 ts: str = "timestamp") -> DataFrame:
+    """Move rows that were read late back to their step and join those that share one.
+
+    A row belongs to the last step at or before it, also outside the grid's own range.  Each column
+    takes its earliest known value in the step, at equal times the largest.  ``moved`` counts the
+    row's values that were read after the step itself.
+    """
+    step = grid.time(grid.index(ts))
+    read = {c: F.min(F.when(F.col(c).isNotNull(), F.struct(F.col(ts).alias("t"), (-F.col(c)).alias("v")))).alias(f"__{c}") for c in value_cols}
+    joined = df.groupBy(*by, step.alias("__step")).agg(*read.values())
+    moved = sum((F.coalesce((F.col(f"__{c}.t") > F.col("__step")).cast("int"), F.lit(0)) for c in value_cols), F.lit(0))
+    return joined.select(*by, F.col("__step").alias(ts), *[(-F.col(f"__{c}.v")).alias(c) for c in value_cols], moved.alias("moved"))
+
+
 def infer_step(df: DataFrame, by: Sequence[str] = (), ts: str = "timestamp") -> DataFrame:
     """Per series: number of distinct timestamps and the common step in seconds.
 

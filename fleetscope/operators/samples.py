@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.labels import labels_from_key, series_key
+from fleetscope.functions.labels import label_value, labels_from_key, non_empty_labels, series_key
 from fleetscope.functions.values import is_finite, parse_value_text
 
 SAMPLE_COLUMNS = ("seq", "metric", "labels", "ts", "value_text", "ingest_ts")
@@ -140,3 +140,41 @@ def sample_quality_report(raw: DataFrame) -> DataFrame:
                                   ("rows", "distinct_rows", "null_values", "non_finite", "valid_rows")],
                       (F.col("valid_rows") - F.col("__keys")).cast("long").alias("surplus_copies"),
                       F.col("series").cast("long").alias("series"))
+
+
+def label_names(samples: DataFrame, most: int = 1000) -> list[str]:
+    """Every label name that a sample carries with a value, in order; more than ``most`` names are an error."""
+    found = samples.select(F.explode(F.map_keys(non_empty_labels("labels"))).alias("name")).distinct().limit(most + 1).collect()
+    if len(found) > most:
+        raise ValueError(f"over {most} label names; name the ones to widen")
+    return sorted(r.name for r in found)
+
+
+def series_samples(raw: DataFrame) -> DataFrame:
+    """Distinct deliveries of every series, whatever their values: (metric, series, samples)."""
+    return raw.groupBy("metric", series_key("labels").alias("series")).agg(F.count_distinct("seq").cast("long").alias("samples"))
+
+
+def widen_labels(raw: DataFrame, keys=None) -> DataFrame:
+    """Every series with a column for each label in ``keys``, null where it has none; by default for all labels found.
+
+    A label whose name is already taken, such as ``metric``, gets the prefix ``label_``.
+    """
+    keys = label_names(raw) if keys is None else keys
+    labels = labels_from_key("series")
+    taken = {"metric", "labels", "samples"}
+    return series_samples(raw).select("metric", labels.alias("labels"), *[label_value(labels, k).alias(f"label_{k}" if k in taken else k) for k in keys], "samples")
+
+
+def label_cardinality(raw: DataFrame) -> DataFrame:
+    """How many series, samples and values every label of a metric has, and its most frequent value."""
+    series = series_samples(raw)
+    values = (series.select("metric", "samples", F.inline("series")).groupBy("metric", F.col("key").alias("label"), "value")
+              .agg(F.count("*").alias("n"), F.sum("samples").alias("samples")))
+    labels = values.groupBy("metric", "label").agg(
+        F.sum("n").alias("series"), F.count("*").alias("distinct_values"), F.sum("samples").alias("samples"),
+        F.min(F.struct((-F.col("n")).alias("less"), "value")).alias("top"))
+    total = series.groupBy("metric").agg(F.count("*").alias("all_series"))
+    return labels.join(total, "metric").select(
+        "metric", "label", "series", (F.col("all_series") - F.col("series")).alias("series_without"), "distinct_values", "samples",
+        F.col("top.value").alias("top_value"), (-F.col("top.less")).alias("top_value_series"))

@@ -65,34 +65,32 @@ def ensemble_score(cols: Sequence[str]) -> Column:
 
 
 def exact_percentile(df: DataFrame, col: str, by: Sequence[str] = (), p: float = 0.95,
-                     name: str = "threshold") -> DataFrame:
+                     name: str = "threshold", accuracy: int = 1000) -> DataFrame:
     """Exact percentile per key, linear between the ranks around (n - 1) * p.
 
-    Rows are ranked with a window sort that spills to disk, so a key holding a
-    large share of the rows never has to fit one in-memory buffer.  Returns one
-    row per key with ``n`` and the percentile.
+    A sketch of each key's values gives two bounds that surely enclose both ranks, with about
+    ``6 / accuracy`` of the rows between them.  Rows below are only counted, and of those between
+    the bounds, each distinct value is counted and ranked.  So no task sorts all rows of a key.
+    Returns one row per key with ``n`` and the percentile; keys without a value have none.
     """
-    w_rank = Window.partitionBy(*by).orderBy(F.col(col).asc())
-    ranked = (df.where(F.col(col).isNotNull())
-              .select(*by, F.col(col).alias("__v"),
-                      (F.row_number().over(w_rank) - 1).alias("__r"),
-                      F.count(F.lit(1)).over(Window.partitionBy(*by)).alias("__n")))
-    pos = (F.col("__n") - 1) * F.lit(p)
-    lo, hi = F.floor(pos), F.ceil(pos)
-    picked = ranked.where((F.col("__r") == lo) | (F.col("__r") == hi))
-    agg = picked.groupBy(*by).agg(
-        F.first("__n").alias("n"),
-        F.max(F.when(F.col("__r") == F.floor((F.col("__n") - 1) * F.lit(p)), F.col("__v"))).alias("__lo"),
-        F.max(F.when(F.col("__r") == F.ceil((F.col("__n") - 1) * F.lit(p)), F.col("__v"))).alias("__hi"),
-    )
-    frac = (F.col("n") - 1) * F.lit(p) - F.floor((F.col("n") - 1) * F.lit(p))
-    return agg.select(*by, F.col("n").cast("long").alias("n"),
-                      (F.col("__lo") + (F.col("__hi") - F.col("__lo")) * frac).alias(name))
-
-
-def flag_above(df: DataFrame, score: str, threshold: str = "threshold") -> DataFrame:
-    """Rows whose score is strictly above the threshold (ties are not flagged)."""
-    return df.where(F.col(score) > F.col(threshold))
+    key, value = F.struct(*by, F.lit(0).alias("__all")), F.col(col).cast("double")
+    known = df.where(F.col(col).isNotNull()).select(key.alias("__key"), value.alias("__v"))
+    margin = 3 / accuracy
+    ends = [max(p - margin, 0.0), min(p + margin, 1.0)]
+    bounds = known.groupBy("__key").agg(F.count("*").alias("n"), F.min("__v").alias("__min"), F.max("__v").alias("__max"),
+                                        F.percentile_approx("__v", ends, accuracy).alias("__q"))
+    # few rows have no room between the bounds for the sketch's error
+    few = F.col("n") < 4 * accuracy
+    bounds = bounds.select("__key", "n", F.when(few, F.col("__min")).otherwise(F.col("__q")[0]).alias("__low"),
+                           F.when(few, F.col("__max")).otherwise(F.col("__q")[1]).alias("__high"))
+    counted = (known.join(bounds, "__key").where(F.col("__v") <= F.col("__high"))
+               .groupBy("__key", "n", F.when(F.col("__v") >= F.col("__low"), F.col("__v")).alias("__v")).agg(F.count("*").alias("__rows")))
+    upto = F.sum("__rows").over(Window.partitionBy("__key").orderBy(F.col("__v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counted.withColumn("__upto", upto)
+    pos = (F.col("n") - 1) * F.lit(p)
+    at = lambda rank: F.min(F.when(F.col("__upto") > rank, F.col("__v")))
+    picked = ranked.groupBy("__key", "n").agg(at(F.floor(pos)).alias("__lo"), at(F.ceil(pos)).alias("__hi"))
+    return picked.select(*[F.col(f"__key.{c}").alias(c) for c in by], "n", (F.col("__lo") + (F.col("__hi") - F.col("__lo")) * (pos - F.floor(pos))).alias(name))
 
 
 def with_percentile(df: DataFrame, col: str, by: Sequence[str] = (), p: float = 0.95,

@@ -14,20 +14,6 @@ def _w(by: Sequence[str], order: str):
     return Window.partitionBy(*by).orderBy(F.col(order).asc())
 
 
-def rolling_rows(step_seconds: float | None, duration_seconds: float = 300.0,
-                 n_rows: int | None = None, fallback: int = DEFAULT_ROLLING_ROWS) -> int:
-    """Rows in a rolling window of ``duration_seconds`` at a given step.
-
-    At least 1; ``fallback`` when the step is unknown.  The result never depends
-    on the data beyond ``n_rows`` (a window never exceeds the series).
-    """
-    rows = int(duration_seconds // step_seconds) if step_seconds and step_seconds > 0 else fallback
-    rows = max(rows, 1)
-    if n_rows is not None:
-        rows = min(rows, max(n_rows, 1))
-    return rows
-
-
 def first_difference_columns(cols: Sequence[str], by: Sequence[str], order: str = "timestamp"):
     w = _w(by, order)
     return [(F.col(c) - F.lag(c, 1).over(w)).alias(f"{c}_diff") for c in cols]
@@ -90,10 +76,14 @@ def row_positions(df: DataFrame, by: Sequence[str] = (), order: str = "timestamp
 
 def head_tail(df: DataFrame, by: Sequence[str] = (), order: str = "timestamp",
               n: int = 5) -> DataFrame:
-    """The first and last ``n`` rows of each series, marked ``part`` = head or tail."""
-    asc = F.row_number().over(_w(by, order))
-    desc = F.row_number().over(Window.partitionBy(*by).orderBy(F.col(order).desc()))
-    marked = df.select("*", asc.alias("__asc")).select("*", desc.alias("__desc"))
-    return (marked.where((F.col("__asc") <= n) | (F.col("__desc") <= n))
-            .withColumn("part", F.when(F.col("__asc") <= n, F.lit("head")).otherwise(F.lit("tail")))
-            .drop("__asc", "__desc"))
+    """The first and last ``n`` rows of each series, marked ``part`` = head or tail.
+
+    Rows are unique in ``by`` and ``order``; one that is in both parts counts as head.  Ranks are cut
+    off at ``n`` before rows are shuffled, so each task sends at most 2 n rows for a series.
+    """
+    ends = []
+    for part, direction in (("head", F.col(order).asc()), ("tail", F.col(order).desc())):
+        ranked = df.withColumn("__rank", F.row_number().over(Window.partitionBy(*by).orderBy(direction)))
+        ends.append(ranked.where(F.col("__rank") <= n).drop("__rank").withColumn("part", F.lit(part)))
+    first = F.row_number().over(Window.partitionBy(*by, order).orderBy("part"))
+    return ends[0].unionByName(ends[1]).withColumn("__copy", first).where("__copy = 1").drop("__copy")

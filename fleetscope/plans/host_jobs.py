@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.timegrid import TimeGrid
 from fleetscope.functions.values import hour_of_day as hour_col
-from fleetscope.functions.values import safe_ratio
+from fleetscope.functions.values import finite_or_null, safe_ratio
 from fleetscope.operators import fill, grid, scaling, series
 from fleetscope.operators.tables import HOST_METRICS, host_rows
 from fleetscope.plans.settings import DEFAULT_GRID, ROLLING_ROWS, THRESHOLD_PERCENTILE
-from fleetscope.sources.tables import read_table
+from fleetscope.sources.tables import read_table, stored
 from fleetscope.session import scratch_path
 from fleetscope.sources import csv_io
 
@@ -50,9 +50,14 @@ def filled_hosts(spark: SparkSession, tables_dir: str, grid_: TimeGrid = DEFAULT
 
 # ---------------------------------------------------------------- loading
 
-def node_table_load(spark: SparkSession, tables_dir: str, grid_: TimeGrid = DEFAULT_GRID) -> DataFrame:
-    """Validated host rows, all kept, with ``on_grid`` marking scrape-grid timestamps."""
-    return validated_hosts(spark, tables_dir).withColumn("on_grid", grid_.contains(F.col(TS)))
+def node_table_load(spark: SparkSession, tables_dir: str, grid_: TimeGrid = DEFAULT_GRID, counts_path: str | None = None) -> DataFrame:
+    """Validated host rows, all kept, with ``on_grid`` marking scrape-grid timestamps.
+
+    Rows off the grid are counted per host in a table of their own at ``counts_path``.
+    """
+    loaded = validated_hosts(spark, tables_dir).withColumn("on_grid", grid_.contains(F.col(TS)))
+    stored(off_grid_counts(loaded), counts_path, "off_grid_counts")
+    return loaded
 
 
 def off_grid_counts(loaded: DataFrame) -> DataFrame:
@@ -106,6 +111,20 @@ def head_tail(spark: SparkSession, tables_dir: str, n: int = 5, grid_: TimeGrid
     return series.head_tail(on_grid_hosts(spark, tables_dir, grid_), by=BY, order=TS, n=n)
 
 
+def node_table_repair(spark: SparkSession, tables_dir: str, grid_: TimeGrid = DEFAULT_GRID, output_path: str | None = None) -> DataFrame:
+    """The host table with late readings on their steps, split rows joined and every gap filled, written and read back.
+
+    ``moved`` counts a row's metrics that were read late, ``filled`` those without any reading.
+    """
+    read = load_hosts(spark, tables_dir).select("node", TS, *[finite_or_null(m).alias(m) for m in HOST_METRICS])
+    steps = grid.reindex_to_grid(grid.snap_to_grid(read, HOST_METRICS, grid_, BY, TS), [*HOST_METRICS, "moved"], by=BY, ts=TS,
+                                 step_seconds=grid_.step_seconds)
+    missing = sum((F.col(m).isNull().cast("int") for m in HOST_METRICS), F.lit(0))
+    counted = steps.withColumn("moved", F.coalesce("moved", F.lit(0))).withColumn("filled", missing)
+    repaired = fill.fill_gaps(counted, HOST_METRICS, by=BY, order=TS)
+    return stored(repaired.select("node", TS, *HOST_METRICS, "moved", "filled"), output_path, "repaired_hosts")
+
+
 # ---------------------------------------------------------------- fills
 
 def forward_fill(spark: SparkSession, tables_dir: str, grid_: TimeGrid = DEFAULT_GRID) -> DataFrame:

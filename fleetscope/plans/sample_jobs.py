@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.labels import label_value, labels_from_key, series_key
 from fleetscope.functions.timegrid import TimeGrid
-from fleetscope.functions.values import parse_value_text
+from fleetscope.functions.values import is_finite, parse_value_text
 from fleetscope.operators import fill, grid, promql
 from fleetscope.operators import samples as S
 from fleetscope.plans.settings import DEFAULT_GRID, LOOKBACK_SECONDS
@@ -72,13 +72,22 @@ def drop_invalid_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return v.select("seq", "metric", "labels", "ts", "value")
 
 
-def clean_samples(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+def clean_samples(spark: SparkSession, tables_dir: str, output_path: str | None = None, report_path: str | None = None) -> DataFrame:
     """Typed, validated samples: one per series and timestamp, the first delivery winning.
 
-    The table is written as Parquet, replacing earlier output, and read back.
-    ``duplicate_count`` reports what was dropped.
+    The table is written as Parquet, replacing earlier output, and read back.  A report of one row at
+    ``report_path`` says how many rows came in, how many had no valid value, and how many were copies.
     """
-    return stored(S.clean_samples(load_samples(spark, tables_dir)), output_path, "clean_samples")
+    raw = load_samples(spark, tables_dir)
+    clean = stored(S.clean_samples(raw), output_path, "clean_samples")
+    valid = F.coalesce(F.col("ts").isNotNull() & is_finite(parse_value_text("value_text")), F.lit(False))
+    none = F.lit(0).cast("long")
+    counts = raw.agg(F.count("*").alias("rows"), F.count_if(valid).alias("valid"), none.alias("kept")).unionByName(
+        clean.agg(none.alias("rows"), none.alias("valid"), F.count("*").alias("kept")))
+    total = counts.agg(*[F.sum(c).alias(c) for c in counts.columns])
+    report = total.select("rows", (F.col("rows") - F.col("valid")).alias("dropped"), (F.col("valid") - F.col("kept")).alias("duplicates"), "kept")
+    stored(report, report_path, "clean_samples_report")
+    return clean
 
 
 def dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,15 +102,14 @@ def sample_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.sample_quality_report(load_samples(spark, tables_dir))
 
 
-def widen_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct series with its declared labels as columns and its distinct sample count."""
-    raw = load_samples(spark, tables_dir, ("seq", "metric", "labels"))
-    per = raw.groupBy("metric", series_key("labels").alias("series")).agg(
-        F.count_distinct("seq").alias("samples"))
-    labels = labels_from_key("series")
-    return per.select("metric", labels.alias("labels"),
-                      *[label_value(labels, k).alias(k) for k in DECLARED_LABELS],
-                      F.col("samples").cast("long").alias("samples"))
+def widen_labels(spark: SparkSession, tables_dir: str, keys=DECLARED_LABELS) -> DataFrame:
+    """Every distinct series with its labels as columns (all labels found, if ``keys`` is None) and its sample count."""
+    return S.widen_labels(load_samples(spark, tables_dir, ("seq", "metric", "labels")), keys)
+
+
+def label_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series and values that every label of every metric creates."""
+    return S.label_cardinality(load_samples(spark, tables_dir, ("seq", "metric", "labels")))
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str, late_seconds: int = 600) -> DataFrame:

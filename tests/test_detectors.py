@@ -68,6 +68,10 @@ def test_autoencoder_gradient_and_training(spark, planted):
     df, outliers = planted
     model = AE.fit(df, 9, epochs=10, batch_size=64, seed=42, shard_rows=500, rounds=5)
     assert model["loss_history"][-1] < model["loss_history"][0]
+    few = df.limit(300)
+    other = AE.fit(df, 9, epochs=2, batch_size=64, seed=42, shard_rows=500, rounds=2, held_out=few)
+    x = np.array([r.features for r in few.collect()])
+    assert other["held_out_loss_history"][-1] == pytest.approx(AE.kernel(other)(x).mean()) and len(other["loss_history"]) == 2
     scored = score_with(df, {"s": AE.kernel(model)})
     assert len(outliers & top(scored, "s", 30)) >= 8
 
