@@ -85,7 +85,9 @@ def counter_rate(samples: DataFrame, origin_us, step_us, n_steps, range_seconds:
     gone = after if left_edge else at_or_after
     us = F.col("__us")
     before = F.lag("value").over(w)
-    numbered = (samples.withColumn("__us", F.unix_micros("ts"))
+    # the grid may differ from row to row, so it travels along as columns
+    numbered = (samples.withColumn("__us", F.unix_micros("ts")).withColumn("__origin", origin).withColumn("__step", step)
+                .withColumn("__steps", _lit(n_steps).cast("long"))
                 .select("*", F.row_number().over(w).alias("__row"), F.lag("__us").over(w).alias("__prev_us"), F.lead("__us").over(w).alias("__next_us"),
                         F.when(F.col("value") < before, before).otherwise(F.lit(0.0)).alias("__reset"))
                 .withColumn("__resets", F.sum("__reset").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
@@ -93,14 +95,15 @@ def counter_rate(samples: DataFrame, origin_us, step_us, n_steps, range_seconds:
     spans = F.array(
         F.struct(F.lit(False).alias("__is_last"), F.greatest(at_or_after(us), F.coalesce(gone(F.col("__prev_us") + range_us), at_or_after(us))).alias("__from"), end.alias("__to")),
         F.struct(F.lit(True).alias("__is_last"), at_or_after(us).alias("__from"), F.least(end, F.coalesce(at_or_after(F.col("__next_us")), end)).alias("__to")))
-    first_k, last_k = F.greatest(F.col("__from"), F.lit(0).cast("long")), F.least(F.col("__to"), _lit(n_steps).cast("long")) - 1
-    routed = (numbered.select(*by, *carry, "value", "__us", "__row", "__resets", F.inline(spans)).where(first_k <= last_k)
-              .select("*", F.explode(F.sequence(first_k, last_k)).alias("k")))
+    first_k, last_k = F.greatest(F.col("__from"), F.lit(0).cast("long")), F.least("__to", "__steps") - 1
+    routed = (numbered.select(*by, *carry, "value", "__us", "__row", "__resets", "__origin", "__step", "__steps", F.inline(spans)).where(first_k <= last_k)
+              .select("*", F.explode(F.sequence(first_k, last_k)).alias("k"))
+              .withColumn("__at", F.col("__origin") + F.col("k") * F.col("__step")))
     parts = ("value", "__us", "__row", "__resets")
     end_of = lambda last, c: F.max(F.when(F.col("__is_last") == last, F.col(c)))
     g = routed.groupBy(*by, *carry, "k").agg(
-        *[end_of(False, c).alias(f"first_{c}") for c in parts], *[end_of(True, c).alias(f"last_{c}") for c in parts])
-    g = g.where(F.col("last___row") > F.col("first___row")).withColumn("step_us", origin + F.col("k") * step)
+        *[end_of(False, c).alias(f"first_{c}") for c in parts], *[end_of(True, c).alias(f"last_{c}") for c in parts], F.min("__at").alias("step_us"))
+    g = g.where(F.col("last___row") > F.col("first___row"))
     change = lambda c: F.col(f"last_{c}") - F.col(f"first_{c}")
     g = g.withColumn("increase", change("value") + change("__resets"))
     seconds = F.lit(float(MICROS))

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetscope.operators import fill, grid, series
 from fleetscope.operators import samples as S
 from fleetscope.plans.sample_jobs import HOST_TABLE_METRICS, host_source_samples, host_step_values
 from fleetscope.plans.settings import LOOKBACK_SECONDS
-from fleetscope.sources.tables import read_table
+from fleetscope.session import scratch_path
+from fleetscope.sources.tables import read_table, stored
 
 MICROS = 1_000_000
 BUCKET_SECONDS = 3600
@@ -63,13 +65,17 @@ def _samples_per_run(clean: DataFrame, runs: DataFrame, lookback_seconds: int) -
             .drop("__b"))
 
 
-def collection_run_tables(spark: SparkSession, tables_dir: str, lookback_seconds: int = LOOKBACK_SECONDS,
-                          run_ids=None) -> DataFrame:
-    """Fleet host timeline of every completed run over its own window and step, gaps filled."""
-    runs = completed_runs(spark, tables_dir)
-    if run_ids is not None:
-        runs = runs.where(F.col("run_id").isin(list(run_ids)))
-    clean = S.clean_samples(host_source_samples(spark, tables_dir), keep_series=True)
+def clean_run_samples(spark: SparkSession, tables_dir: str, runs: DataFrame, lookback_seconds: int) -> DataFrame:
+    """Clean host samples from the earliest window of these runs to the latest."""
+    start, end = runs.agg(F.min("origin_us"), F.max("end_us")).first()
+    raw = host_source_samples(spark, tables_dir)
+    if start is not None:
+        raw = raw.where(F.col("ts").between(F.timestamp_micros(F.lit(start - lookback_seconds * MICROS)), F.timestamp_micros(F.lit(end))))
+    return S.clean_samples(raw, keep_series=True)
+
+
+def run_timelines(clean: DataFrame, runs: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
+    """Fleet host timeline of every run over its own window and step, gaps filled."""
     per_run = _samples_per_run(clean, runs, lookback_seconds)
     values = host_step_values(per_run, F.col("origin_us"), F.col("step_us"), F.col("n_steps"),
                               lookback_seconds, by=(), keys=("run_id", "step_seconds"))
@@ -78,6 +84,49 @@ def collection_run_tables(spark: SparkSession, tables_dir: str, lookback_seconds
     return out.select("run_id", "ts", *HOST_TABLE_METRICS)
 
 
+def run_folder(output_dir: str, run_id: int) -> str:
+    return f"{output_dir.rstrip('/')}/run_id={run_id}"
+
+
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a table was written to its end: Spark leaves a marker then."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def build_run_tables(spark: SparkSession, tables_dir: str, output_dir: str, lookback_seconds: int = LOOKBACK_SECONDS,
+                     replace: bool = False) -> list[int]:
+    """Write each completed run's table to a folder of its own, resuming after a stop; returns the runs built.
+
+    Runs whose table is complete are skipped unless ``replace`` is set.  The others are written one by
+    one, replacing partial output, so that a stop loses at most the run being written.  Their samples
+    are cleaned once, for all of them.
+    """
+    runs = completed_runs(spark, tables_dir)
+    ids = sorted(r.run_id for r in runs.select("run_id").distinct().collect())
+    missing = [i for i in ids if replace or not is_written(spark, run_folder(output_dir, i))]
+    if missing:
+        runs = runs.where(F.col("run_id").isin(missing))
+        clean = stored(clean_run_samples(spark, tables_dir, runs, lookback_seconds), None, "run_samples")
+        for run_id in missing:
+            table = run_timelines(clean, runs.where(F.col("run_id") == run_id), lookback_seconds)
+            table.drop("run_id").write.mode("overwrite").parquet(run_folder(output_dir, run_id))
+    return missing
+
+
+def collection_run_tables(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                          lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
+    """Tables of all completed runs, built where they are missing from ``output_dir``, and read back."""
+    output_dir = output_dir or scratch_path(spark, "run_tables")
+    build_run_tables(spark, tables_dir, output_dir, lookback_seconds)
+    columns = [T.StructField("ts", T.TimestampType()), *[T.StructField(m, T.DoubleType()) for m in HOST_TABLE_METRICS], T.StructField("run_id", T.LongType())]
+    folders = [run_folder(output_dir, r.run_id) for r in completed_runs(spark, tables_dir).select("run_id").distinct().collect()]
+    if not folders:
+        return spark.createDataFrame([], T.StructType(columns)).select("run_id", "ts", *HOST_TABLE_METRICS)
+    tables = spark.read.schema(T.StructType(columns)).option("basePath", output_dir).parquet(*folders)
+    return tables.select("run_id", "ts", *HOST_TABLE_METRICS)
+
+
 def collection_run_features(spark: SparkSession, tables_dir: str, rolling_seconds: int = 300) -> DataFrame:
     """Differences, lags and rolling statistics of every run's timeline.
 
@@ -87,7 +136,8 @@ def collection_run_features(spark: SparkSession, tables_dir: str, rolling_second
     steps = load_runs(spark, tables_dir).select("run_id", F.greatest(F.floor(rolling_seconds / F.col("step_seconds")), F.lit(1)).alias("n"))
     in_time = Window.partitionBy("run_id").orderBy("ts")
     frame = 1_000_000_000
-    rows = (collection_run_tables(spark, tables_dir).join(steps, "run_id")
+    runs = completed_runs(spark, tables_dir)
+    rows = (run_timelines(clean_run_samples(spark, tables_dir, runs, LOOKBACK_SECONDS), runs).join(steps, "run_id")
             .withColumn("at", F.floor(F.row_number().over(in_time).cast("long") * frame / F.col("n"))))
     window = Window.partitionBy("run_id").orderBy("at").rangeBetween(-(frame - 1), 0)
     rolling = [f(m).over(window).alias(f"{m}_rolling_{name}") for m in HOST_TABLE_METRICS for name, f in (("mean", F.avg), ("std", F.stddev_samp))]
@@ -97,29 +147,6 @@ def collection_run_features(spark: SparkSession, tables_dir: str, rolling_second
     return fill.fill_gaps(out, derived, by=("run_id",), order="ts").select(*out.columns)
 
 
-def build_collection_run_tables(spark: SparkSession, tables_dir: str, output_dir: str,
-                                lookback_seconds: int = LOOKBACK_SECONDS) -> list[int]:
-    """Write each completed run's table under ``output_dir/run_id=<id>``, resuming after a stop.
-
-    Runs whose output is already complete (a ``_SUCCESS`` marker) are skipped;
-    each remaining run is written on its own, replacing any partial output, so
-    a stop loses at most the run being written.  Returns the run ids built.
-    """
-    ids = [r.run_id for r in completed_runs(spark, tables_dir).select("run_id").distinct().collect()]
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    built = []
-    for run_id in sorted(ids):
-        target = f"{output_dir.rstrip('/')}/run_id={run_id}"
-        path = jvm.org.apache.hadoop.fs.Path(target + "/_SUCCESS")
-        if path.getFileSystem(conf).exists(path):
-            continue
-        table = collection_run_tables(spark, tables_dir, lookback_seconds, run_ids=[run_id])
-        table.drop("run_id").write.mode("overwrite").parquet(target)
-        built.append(run_id)
-    return built
-
-
 # DuckDB statement of what ``collection_run_status`` returns.
 COLLECTION_RUN_STATUS_SQL = """
 SELECT window_end, window_seconds, step_seconds,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.plans.settings import DEFAULT_GRID, LOOKBACK_SECONDS
 from fleetscope.session import scratch_path
-from fleetscope.sources.tables import table_path
+from fleetscope.sources.tables import stored, table_path
 from fleetscope.streaming import samples as ST
 
 LATENESS_SECONDS = 600
@@ -33,10 +33,14 @@ def _folders(spark: SparkSession, name: str, work_dir: str | None):
 
 
 def streaming_clean_samples(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Cleaned accepted samples, maintained by a streaming job with ten minutes of allowed lateness."""
+    """Cleaned accepted samples, maintained by a streaming job with ten minutes of allowed lateness.
+
+    Rows dropped as too late are counted per metric in the table ``late_counts`` beside the samples.
+    """
     sink, cp = _folders(spark, "streaming_clean_samples", work_dir)
     q = ST.start_clean_samples(_source(spark, tables_dir), sink, cp, LATENESS_SECONDS, available_now=True)
     q.awaitTermination()
+    stored(ST.read_late_counts(spark, sink), os.path.join(sink, "late_counts"), "late_counts")
     return ST.read_clean_samples(spark, sink)
 
 

@@ -40,3 +40,10 @@ def test_clean_stream_matches_the_batch_job(spark, data_dir, table, scratch):
     streamed = stream_jobs.streaming_clean_samples(spark, os.path.join(data_dir, "sf0.01")).select("seq", "value")
     batch = sample_jobs.clean_samples(spark, scratch).select("seq", "value")
     assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
+
+
+def test_late_rows_are_counted(spark, data_dir, table, scratch):
+    stream_jobs.streaming_clean_samples(spark, os.path.join(data_dir, "sf0.01"), scratch)
+    late = table.dropDuplicates(["seq"]).where("unix_micros(ingest_ts) - unix_micros(ts) > 600000000").groupBy("metric").count()
+    counts = spark.read.parquet(os.path.join(scratch, "sink", "late_counts"))
+    assert late.count() > 0 and sorted(map(tuple, counts.collect())) == sorted(map(tuple, late.collect()))
