@@ -118,6 +118,43 @@ def rescaled_scores() -> list[Column]:
     return [F.col(f"{score}_scaled").alias(name) for score, name in zip(SCORES, names)]
 
 
+def anomaly_explanation(spark: SparkSession, tables_dir: str, most: int = 3, seed: int = 42, epochs: int = 100) -> DataFrame:
+    """The features of every flagged row that stand furthest from the host's mean, in population deviations."""
+    table = keep(host_features(spark, tables_dir))
+    scored = ensemble(fit_and_score(keep(standardized(table)), seed, epochs))
+    flagged = table.join(scored.where("is_anomaly").select(*KEYS), list(KEYS))
+    usual = table.groupBy("node").agg(*[f(c).alias(f"{c}_{name}") for c in FEATURES for name, f in (("usual", F.avg), ("spread", F.stddev_pop))])
+    # a constant column may deviate by rounding alone
+    def deviation(c):
+        mean, spread = F.col(f"{c}_usual"), F.col(f"{c}_spread")
+        return F.when(spread > 1e-12 * F.abs(mean), (F.col(c) - mean) / spread).otherwise(0.0)
+
+    ranked = F.array_sort(F.array(*[F.struct((-F.abs(deviation(c))).alias("less"), F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"),
+                                             F.col(f"{c}_usual").alias("usual"), deviation(c).alias("deviation")) for c in FEATURES]))
+    return (flagged.join(usual, "node").select(*KEYS, F.posexplode(F.slice(ranked, 1, most)).alias("place", "f"))
+            .select(*KEYS, (F.col("place") + 1).alias("rank"), "f.feature", "f.value", "f.usual", "f.deviation"))
+
+
+def past_trained_anomaly_detection(spark: SparkSession, tables_dir: str, p: float = THRESHOLD_PERCENTILE, seed: int = 42, epochs: int = 100) -> DataFrame:
+    """Detectors, scaling and threshold learned from the first part of the whole period, and applied to all rows."""
+    table = keep(host_features(spark, tables_dir))
+    first, last = table.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    split = table.withColumn("is_training", F.unix_micros("timestamp") <= first + TRAIN_FRACTION * (last - first))
+    moments = split.where("is_training").agg(*[f(c).alias(f"{c}_{name}") for c in FEATURES for name, f in (("mean", F.avg), ("spread", F.stddev_pop))]).first()
+    z = lambda c: (F.col(c) - moments[f"{c}_mean"]) / (moments[f"{c}_spread"] or 1.0)
+    x = keep(split.select(*KEYS, "is_training", F.array(*map(z, FEATURES)).alias("features")))
+    past = x.where("is_training")
+    forest, svm = IF.fit(past, KEYS, 200, 256, seed), SVM.fit(past, KEYS, len(FEATURES), 0.01, 2000, seed)
+    model = AE.fit(past, len(FEATURES), epochs, 64, 0.001, seed, held_out=x.where("not is_training"))
+    scored = keep(score_with(x, {"if_score": IF.kernel(forest), "ae_score": AE.kernel(model), "svm_score": SVM.kernel(svm)}))
+    ends = scored.where("is_training").agg(*[f(s).alias(f"{s}_{name}") for s in SCORES for name, f in (("low", F.min), ("high", F.max))]).first()
+    scaled = [((F.col(s) - ends[f"{s}_low"]) / (ends[f"{s}_high"] - ends[f"{s}_low"]) if ends[f"{s}_high"] > ends[f"{s}_low"] else F.lit(0.0)).alias(f"{s}_scaled")
+              for s in SCORES]
+    judged = scored.select(*KEYS, "is_training", *scaled).withColumn("score", scaling.ensemble_score([f"{s}_scaled" for s in SCORES]))
+    threshold = scaling.exact_percentile(judged.where("is_training"), "score", (), p).first().threshold
+    return judged.select(*KEYS, "is_training", *rescaled_scores(), "score", F.lit(threshold).alias("threshold"), (F.col("score") > threshold).alias("is_anomaly"))
+
+
 def fleet_timeline_anomalies(spark: SparkSession, tables_dir: str, output_path: str | None = None, seed: int = 42,
                              epochs: int = 100) -> DataFrame:
     """The ensemble over the whole fleet as one timeline; flagged positions are also written as text."""

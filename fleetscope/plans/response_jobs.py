@@ -28,6 +28,12 @@ def range_response_ingest(spark: SparkSession, tables_dir: str, output_path: str
     return stored(R.range_response_ingest(responses), output_path, "response_samples")
 
 
+def fetched_history_merge(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """One lasting history per query from repeated, overlapping fetches, written and read back."""
+    responses = read_table(spark, tables_dir, "range_responses", [*RESPONSE_COLUMNS, "fetched_at"])
+    return stored(R.merge_fetches(responses), output_path, "fetched_history")
+
+
 def fetch_range_points(requests: DataFrame, transport: range_fetch.Transport, slice_seconds: int = 900,
                        on_error: str = "raise") -> DataFrame:
     """Fetch range queries in parallel time slices and flatten the answers to one row per point."""

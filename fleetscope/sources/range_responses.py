@@ -71,3 +71,24 @@ def range_response_ingest(responses: DataFrame) -> DataFrame:
     out = best.select("response_id", F.map_from_entries("__k").alias("labels"), "ts",
                       F.col("__w.value").alias("value"))
     return out.join(reasons, "response_id").select("response_id", "query", "labels", "ts", "value")
+
+
+HOUR = 3600
+
+
+def merge_fetches(responses: DataFrame) -> DataFrame:
+    """Samples of all usable fetches, each moment from the latest fetch of its query that covers it.
+
+    A fetch covers its requested range, from the full second at or before its start.  Where the latest one
+    has no point, older ones don't fill in.  Moments meet the fetches of their query by the hour.
+    """
+    usable = quarantine_reason(responses).where(F.col("reason").isNull()).select("response_id")
+    seconds = lambda c: F.unix_micros(c) / 1_000_000
+    fetches = (responses.dropDuplicates(["response_id"]).join(usable, "response_id")
+               .select("query", F.struct("fetched_at", "response_id").alias("fetch"), F.floor(seconds("window_start")).alias("first"), seconds("window_end").alias("last")))
+    by_hour = fetches.select("*", F.explode(F.sequence(F.floor(F.col("first") / HOUR), F.floor(F.col("last") / HOUR))).alias("hour"))
+    points = range_response_ingest(responses)
+    moments = points.select("query", "ts").distinct().withColumn("hour", F.floor(seconds("ts") / HOUR))
+    owners = (moments.join(by_hour, ["query", "hour"]).where(seconds("ts").between(F.col("first"), F.col("last")))
+              .groupBy("query", "ts").agg(F.max("fetch").alias("owner")).select("query", "ts", F.col("owner.response_id").alias("response_id")))
+    return points.join(owners, ["query", "ts", "response_id"]).select("query", "labels", "ts", "value", "response_id")
