@@ -52,3 +52,13 @@ def test_repeated_rows_and_rows_without_key(spark):
     want = sorted(topk.top_k(spark.createDataFrame(rows, schema), F.col("vec_id") % 4 == 0).collect())
     assert sorted(topk.top_k(spark.createDataFrame(rows * 2 + [(None, [9.0, 9.0])], schema), F.col("vec_id") % 4 == 0).collect()) == want
     assert len(want) == 10
+
+
+def test_large_components_take_part(spark):
+    random = np.random.default_rng(6)
+    rows = [(i, random.normal(size=3).tolist()) for i in range(100)] + [(200, [2.0 ** 20, 0.0, 1.5]), (201, [-(2.0 ** 21), 3.25, 0.0]), (250, [2.0 ** 22, -1.0, 0.001])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in topk.top_k(df, F.col("vec_id") % 50 == 0).collect())
+    assert got == brute(rows) and max(s for *_, s in got) > 2 ** 53
+    far = topk.top_k(spark.createDataFrame([(0, [1e200]), (1, [1e200]), (2, [-1e200])], "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
+    assert [(r.vec_id, r.score) for r in far.orderBy("rank").collect()] == [(1, 2 ** 63 - 1), (2, -(2 ** 63))]
