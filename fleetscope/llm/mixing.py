@@ -77,7 +77,8 @@ def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "s
     up to ``most_shards``, so that a large one is handled by many tasks; a shard's words differ from
     its quota by less than a ``block``.  The same ``seed`` gives the same mix.
     """
-    sizes = df.select(F.col(key), F.col(source).alias("source"), F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
+    sizes = df.select(F.col(key), F.col(source).alias("source"), F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                      F.xxhash64(F.col(text)).alias("text_hash")).checkpoint()
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / block)
     targets = apportion(source_targets(sizes, share, most), [], ["source"], "target", blocks, "source_quota")
     shards = F.least(F.lit(most_shards), F.ceil(F.col("source_size") / shard_words) + 1)
@@ -86,7 +87,7 @@ def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "s
     dealt = known.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), F.col(key)), shards))
     lines = dealt.groupBy("source", "shard").agg(F.sum("size").alias("words"), F.first("source_quota").alias("source_quota"))
     quotas = apportion(lines, ["source"], ["shard"], "words", F.col("source_quota"))
-    line = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), F.col(key)), key)
+    line = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), F.col(key)), key, "size", "text_hash")
     placed = dealt.withColumn("stop", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)))
     start = F.col("stop") - F.col("size")
     take = F.lit(0).cast("long")

@@ -79,3 +79,9 @@ def test_mixed_documents_with_repeated_rows_null_keys_and_no_words(spark):
     times = {i: sum(r.doc_id == i for r in out) for i in range(22)}
     assert all(2 <= times[i] <= 4 and times[i] % 2 == 0 for i in range(10)) and times[20] == times[21] == 0
     assert 1 <= sum(r.doc_id is None for r in out) <= 2
+
+
+def test_reruns_agree_on_rows_without_key(spark):
+    df = spark.createDataFrame([(None, f"word{i} " * (i % 23 + 1), "s") for i in range(300)], "doc_id long, text string, source string")
+    first, *others = [sorted(map(str, mixing.mix(df.repartition(n), share=0.7).collect())) for n in (1, 3, 8)]
+    assert all(first == other for other in others)
