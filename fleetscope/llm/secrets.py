@@ -10,6 +10,7 @@ known to be harmless.  Spans are in code points, with an exclusive end.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
 from math import log2
 
@@ -92,33 +93,57 @@ def entropy_spans(text: str, window: int, bits: float) -> list[tuple[int, int]]:
     return spans
 
 
+class Spans:
+    """Disjoint spans, added from left to right."""
+
+    def __init__(self, spans=()):
+        self.starts, self.ends = [], []
+        for span in spans:
+            self.add(*span)
+
+    def add(self, start: int, end: int) -> None:
+        self.starts.append(start)
+        self.ends.append(end)
+
+    def cover(self, start: int, end: int) -> bool:
+        """Whether one of the spans holds all of this one."""
+        i = bisect_right(self.starts, start) - 1
+        return i >= 0 and self.ends[i] >= end
+
+    def touch(self, start: int, end: int) -> bool:
+        """Whether one of the spans shares a character with this one."""
+        i = bisect_right(self.ends, start)
+        return i < len(self.starts) and self.starts[i] < end
+
+
 def find(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     """All secrets of one text as (kind, start, end), by start and then by kind."""
     if not text:
         return []
-    found = []
+    found = {kind: Spans() for kind in (*PATTERN_KINDS, *(c.kind for c in CLASSES))}
     lower = text.lower()
     if any(word in lower for word in ASSIGN_WORDS):
-        found += [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
+        found["assign"] = Spans(m.span() for m in ASSIGN.finditer(text) if len(m[2]) >= 8)
     extra = []
     for string in STRINGS.finditer(text):
         value, at = string[0], string.start()
-        found += [("access", at + m.start(), at + m.end()) for m in ACCESS.finditer(value)]
-        found += [("hex", at + m.start(), at + m.end()) for m in HEX.finditer(value)]
+        for kind, pattern in (("access", ACCESS), ("hex", HEX)):
+            for m in pattern.finditer(value):
+                found[kind].add(at + m.start(), at + m.end())
         if value.isalpha() or len(value) < 20:
             continue
-        harmless = [m.span() for m in allowed.finditer(value)]
+        harmless = Spans(m.span() for m in allowed.finditer(value))
         for c in CLASSES:
             for run in c.run.finditer(value):
                 for a, b in entropy_spans(run[0], c.window, c.bits):
                     a, b = a + run.start(), b + run.start()
-                    if c.is_key(value, a, b) and not any(x < b and a < y for x, y in harmless):
+                    if c.is_key(value, a, b) and not harmless.touch(a, b):
                         extra.append((c.kind, at + a, at + b))
-    for span in extra:
-        if not any(a <= span[1] and span[2] <= b for _, a, b in found):
-            found.append(span)
-    order = {kind: i for i, kind in enumerate((*PATTERN_KINDS, *(c.kind for c in CLASSES)))}
-    return sorted(found, key=lambda s: (s[1], order[s[0]], s[2]))
+    for kind, a, b in extra:
+        if not any(spans.cover(a, b) for spans in found.values()):
+            found[kind].add(a, b)
+    order = {kind: i for i, kind in enumerate(found)}
+    return sorted(((kind, *span) for kind, spans in found.items() for span in zip(spans.starts, spans.ends)), key=lambda s: (s[1], order[s[0]], s[2]))
 
 
 SPAN = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
