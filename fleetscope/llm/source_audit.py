@@ -60,8 +60,8 @@ def vocabulary_size(documents: DataFrame, least_documents: int, share: int = 64)
     return kept.count() * share
 
 
-def source_counts(documents: DataFrame, least_documents: int = 10) -> DataFrame:
-    """Occurrences of every kept term in every source: (lang, source, term, n), n above 0.
+def source_counts(documents: DataFrame, least_documents: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Occurrences of every kept term in every group, (group, place, n) with n above 0, and the terms, (place, lang, term).
 
     A language keeps the terms that at least ``least_documents`` of its documents hold.  Terms carry
     their language, so one fit counts documents for each language apart.  The vocabulary is fitted in
@@ -70,18 +70,21 @@ def source_counts(documents: DataFrame, least_documents: int = 10) -> DataFrame:
     spark = documents.sparkSession
     seen = documents.agg(F.count("*").alias("documents")).first().documents
     blocks = vocabulary_size(documents, least_documents) // TERMS_AT_ONCE + 1 if seen >= least_documents else 0
-    found = [spark.createDataFrame([], "lang string, source string, term string, n long")]
+    counts = [spark.createDataFrame([], "group long, place long, n long")]
+    kept = [spark.createDataFrame([], "place long, lang string, term string")]
     for block in range(blocks):
         terms = F.filter("terms", lambda t: F.pmod(F.xxhash64(t), F.lit(blocks)) == block) if blocks > 1 else F.col("terms")
         # the empty term is in every document, so that there is always a vocabulary to fit
-        words = documents.select("lang", "source", F.array_append(terms, F.lit("")).alias("terms"))
+        words = documents.select("group", F.array_append(terms, F.lit("")).alias("terms"))
         model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(least_documents), vocabSize=ALL_TERMS).fit(words)
-        vocabulary = spark.createDataFrame([(i, t) for i, t in enumerate(model.vocabulary) if t], "place int, term string")
+        first = block << 32
+        named = [(first + i, *t.rsplit(MARK.decode(), 1)) for i, t in enumerate(model.vocabulary) if t]
+        kept.append(spark.createDataFrame(named, "place long, lang string, term string"))
         vector = F.unwrap_udt("vector")
-        sums = (model.transform(words).select("lang", "source", F.inline(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("times"))))
-                .groupBy("lang", "source", "place").agg(F.sum(F.col("times").cast("long")).alias("n")))
-        found.append(sums.join(vocabulary, "place").select("lang", "source", F.substring_index("term", MARK.decode(), -1).alias("term"), "n"))
-    return reduce(DataFrame.unionByName, found)
+        sums = (model.transform(words).select("group", F.inline(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("times"))))
+                .where(F.col("index") != model.vocabulary.index("")).groupBy("group", "index").agg(F.sum(F.col("times").cast("long")).alias("n")))
+        counts.append(sums.select("group", (F.col("index") + F.lit(first)).alias("place"), "n"))
+    return reduce(DataFrame.unionByName, counts), reduce(DataFrame.unionByName, kept)
 
 
 def share(n: str, total: str = "total", terms: str = "terms") -> Column:
@@ -94,28 +97,25 @@ def difference(p: str, q: str) -> Column:
     return F.expr(f"({p} - {q}) * ({p} - {q}) div ({p} + {q})")
 
 
-def compare_sources(sources: DataFrame, counts: DataFrame) -> DataFrame:
-    """Summed difference of every two sources of a language: (lang, source, item, value), both ways round.
+def compare_groups(groups: DataFrame, counts: DataFrame) -> DataFrame:
+    """Summed difference of every two groups of a language: (one, other, value), with one below other.
 
-    ``sources`` has (lang, source, terms, unused), with the share of a term that the source doesn't
-    use, ``counts`` has (lang, source, term, p).  Every term is first counted as if neither source
-    used it; then terms that one of them uses, and those that both use, are put right.
+    ``groups`` has (group, lang, terms, unused), with the share of a term that the group doesn't use,
+    ``counts`` has (group, place, p, unused).  Every term is first counted as if neither group used
+    it; then terms that one of them uses, and those that both use, are put right.
     """
-    a, b = sources.alias("a"), sources.alias("b")
-    pairs = (a.join(b, (F.col("a.lang") == F.col("b.lang")) & (F.col("a.source") < F.col("b.source")))
-             .select("a.lang", F.col("a.source").alias("source"), F.col("b.source").alias("item"), (F.col("a.terms") * difference("a.unused", "b.unused")).alias("v")))
-    # a source's terms with equal shares add the same amount to each of its comparisons
-    levels = counts.groupBy("lang", "source", "p", "unused").agg(F.count("*").alias("times")).alias("l")
-    one = (levels.join(b, (F.col("l.lang") == F.col("b.lang")) & (F.col("l.source") != F.col("b.source")))
-           .select("l.lang", F.least("l.source", "b.source").alias("source"), F.greatest("l.source", "b.source").alias("item"),
-                   (F.col("times") * (difference("l.p", "b.unused") - difference("l.unused", "b.unused"))).alias("v")))
-    c, d = counts.alias("c"), counts.alias("d")
-    both = (c.join(d, (F.col("c.lang") == F.col("d.lang")) & (F.col("c.term") == F.col("d.term")) & (F.col("c.source") < F.col("d.source")))
-            .select("c.lang", F.col("c.source").alias("source"), F.col("d.source").alias("item"),
-                    (difference("c.p", "d.p") - difference("c.p", "d.unused") - difference("c.unused", "d.p") + difference("c.unused", "d.unused")).alias("v")))
-    sums = reduce(DataFrame.unionByName, [x.groupBy("lang", "source", "item").agg(F.sum("v").alias("v")) for x in (pairs, one, both)])
-    total = sums.groupBy("lang", "source", "item").agg(F.sum("v").alias("value"))
-    return total.select("lang", F.inline(F.array(F.struct("source", "item", "value"), F.struct(F.col("item").alias("source"), F.col("source").alias("item"), "value"))))
+    a, b = groups.alias("a"), groups.alias("b")
+    pair = lambda x, y: [F.least(f"{x}.group", f"{y}.group").alias("one"), F.greatest(f"{x}.group", f"{y}.group").alias("other")]
+    base = (a.join(b, (F.col("a.lang") == F.col("b.lang")) & (F.col("a.group") < F.col("b.group")))
+            .select(*pair("a", "b"), (F.col("a.terms") * difference("a.unused", "b.unused")).alias("v")))
+    # a group's terms with equal shares add the same amount to each of its comparisons
+    levels = counts.groupBy("group", "p", "unused").agg(F.count("*").alias("times")).join(groups.select("group", "lang"), "group").alias("l")
+    single = (levels.join(b, (F.col("l.lang") == F.col("b.lang")) & (F.col("l.group") != F.col("b.group")))
+              .select(*pair("l", "b"), (F.col("times") * (difference("l.p", "b.unused") - difference("l.unused", "b.unused"))).alias("v")))
+    both = (counts.alias("c").join(counts.alias("d"), (F.col("c.place") == F.col("d.place")) & (F.col("c.group") < F.col("d.group")))
+            .select(*pair("c", "d"), (difference("c.p", "d.p") - difference("c.p", "d.unused") - difference("c.unused", "d.p") + difference("c.unused", "d.unused")).alias("v")))
+    sums = reduce(DataFrame.unionByName, [x.groupBy("one", "other").agg(F.sum("v").alias("v")) for x in (base, single, both)])
+    return sums.groupBy("one", "other").agg(F.sum("v").alias("value"))
 
 
 def audit_sources(df: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
@@ -132,18 +132,26 @@ def audit_sources(df: DataFrame, text: str = "text", lang: str = "lang", source:
     terms_path = scratch_path(spark, "document-terms")
     document_terms(df, text, lang, source).write.parquet(terms_path)
     documents = spark.read.parquet(terms_path)
-    counts = source_counts(documents, least_documents).checkpoint()
-    of_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
-    langs = of_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    # a number stands for each source of a language until the end; two sources with one number are an error
+    group = F.xxhash64("lang", "source").alias("group")
+    once = F.when(F.count("*").over(Window.partitionBy("group")) == 1, F.col("source")).otherwise(F.raise_error(F.lit("two sources share a number")))
+    names = documents.select("lang", "source").distinct().select("lang", "source", group).withColumn("source", once).checkpoint()
+    counts, vocabulary = source_counts(documents.select(group, "terms"), least_documents)
+    counts = counts.checkpoint()
     none = F.lit(0).cast("long")
-    sources = (documents.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
-               .select("lang", "source", *[F.coalesce(c, none).alias(c) for c in ("total", "terms", "lang_total")])
-               .withColumn("unused", F.when(F.col("terms") > 0, share("0")).otherwise(1)).checkpoint())
-    shared = counts.join(sources, ["lang", "source"]).withColumn("p", share("n")).checkpoint()
-    pairs = compare_sources(sources, shared).withColumn("part", F.lit("pair"))
-    usual = shared.join(of_lang, ["lang", "term"]).withColumn("q", share("lang_n", "lang_total"))
-    more = usual.where("p > q").select("lang", "source", F.col("term").alias("item"), difference("p", "q").alias("value"), F.lit("term").alias("part"))
-    by_value = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
-    ranked = [pairs.withColumn("rank", F.row_number().over(by_value)), more.withColumn("rank", F.row_number().over(by_value)).where(F.col("rank") <= top_terms)]
-    return reduce(DataFrame.unionByName, ranked).select("lang", "source", "part", "item", "value", "rank")
+    groups = (names.join(counts.groupBy("group").agg(F.sum("n").alias("total")), "group", "left")
+              .join(vocabulary.groupBy("lang").agg(F.count("*").alias("terms")), "lang", "left")
+              .select("group", "lang", "source", F.coalesce("total", none).alias("total"), F.coalesce("terms", none).alias("terms"))
+              .withColumn("unused", F.when(F.col("terms") > 0, share("0")).otherwise(1)).checkpoint())
+    shared = counts.join(groups.select("group", "total", "terms", "unused"), "group").select("group", "place", "unused", share("n").alias("p")).checkpoint()
+
+    sides = F.array(F.struct(F.col("one").alias("group"), F.col("other").alias("with")), F.struct(F.col("other").alias("group"), F.col("one").alias("with")))
+    pairs = (compare_groups(groups, shared).select("value", F.inline(sides)).join(groups.select("group", "lang", "source"), "group")
+             .join(names.select(F.col("group").alias("with"), F.col("source").alias("item")), "with"))
+    langs = groups.groupBy("lang").agg(F.sum("total").alias("total"), F.first("terms").alias("terms"))
+    usual = (counts.groupBy("place").agg(F.sum("n").alias("n")).join(vocabulary, "place").join(langs, "lang")
+             .select("place", F.col("term").alias("item"), share("n").alias("q")))
+    more = shared.join(usual, "place").where("p > q").select("group", "item", difference("p", "q").alias("value")).join(names, "group")
+    by_value = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
+    ranked = [x.select("lang", "source", F.lit(part).alias("part"), "item", "value", by_value.alias("rank")) for part, x in (("pair", pairs), ("term", more))]
+    return ranked[0].unionByName(ranked[1].where(F.col("rank") <= top_terms))
