@@ -6,7 +6,7 @@ import pytest
 from fleetscope.llm import ngram_model
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_scores_match_direct_counts(spark, monkeypatch, order):
     monkeypatch.setattr(ngram_model, "BLOCK_WORDS", 40)
     rows = [(i, " ".join("the cat sat on the mat and the dog ran".split()[i % 4:] + [f"w{i % 5}"])) for i in range(60)] + [(70, None), (71, " "), (72, "The"), (72, "rare")]
