@@ -31,7 +31,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 def pack(values: np.ndarray) -> bytes:
     """All first bytes of the numbers, then all second ones, and so on, compressed.
 
-    High bytes of sorted hashes and of counts are much alike."""
+    High bytes of counts and of the gaps between sorted hashes are much alike."""
     return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), 1)
 
 
@@ -47,7 +47,7 @@ def packed_texts(df: DataFrame) -> DataFrame:
     def run(batches):
         for whole in batches:
             for batch in slices(whole, "text"):
-                packer = zstandard.ZstdCompressor(level=3)
+                packer = zstandard.ZstdCompressor(level=6)
                 texts = pa.array([packer.compress((x or "").encode("utf-8", "replace")) for x in batch["text"].to_pylist()], pa.binary())
                 yield batch.set_column(place, "text", texts)
 
@@ -82,7 +82,7 @@ def score_texts(df: DataFrame, key: str = "doc_id", text: str = "text", order: i
     """
     total = df.agg(F.sum(F.regexp_count(F.col(text), F.lit(WORD)).cast("long"))).first()[0] or 0
     blocks = -(-total // BLOCK_WORDS) or 1
-    part_bits = (blocks - 1).bit_length()  # a part of the hash range for each block, or up to twice as many
+    part_bits = max((blocks - 1).bit_length() - 2, 0)  # two to four blocks' worth of n-grams in a part of the hash range
     # rows without a key are dealt by their texts
     block = F.pmod(F.xxhash64(F.col(key), F.when(F.col(key).isNull(), F.col(text))), F.lit(blocks)).cast("int")
     rows = packed_texts(df.select(F.col(key).alias("id"), F.col(text).alias("text"), block.alias("block")))
@@ -96,11 +96,11 @@ def score_texts(df: DataFrame, key: str = "doc_id", text: str = "text", order: i
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         runs = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(part)])]
         return pa.table({"part": part[starts], "block": pa.array([block] * len(runs), pa.int32()), "long": pa.array([long] * len(runs), pa.bool_()),
-                         "grams": pa.array([pack(found[run]) for run in runs], pa.binary()),
+                         "grams": pa.array([pack(np.diff(found[run], prepend=np.uint64(0))) for run in runs], pa.binary()),
                          "counts": pa.array([pack(counts[run].astype(np.uint32)) for run in runs], pa.binary())})
 
     def count(table: pa.Table) -> pa.Table:
-        grams = [unpack(x, np.uint64) for x in table["grams"].to_pylist()]
+        grams = [np.cumsum(unpack(x, np.uint64), dtype=np.uint64) for x in table["grams"].to_pylist()]
         added = np.concatenate([unpack(x, np.uint32) for x in table["counts"].to_pylist()])
         _, where = np.unique(np.concatenate(grams), return_inverse=True)
         sums = np.bincount(where, weights=added)[where].astype(np.uint64)
