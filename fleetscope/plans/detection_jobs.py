@@ -80,11 +80,10 @@ def autoencoder(spark: SparkSession, tables_dir: str, epochs: int = 100, batch_s
     return score_with(x, {"ae_score": AE.kernel(model)}).select(*KEYS, "is_train", "ae_score")
 
 
-def one_class_svm(spark: SparkSession, tables_dir: str, nu: float = 0.01, max_train: int = 2000,
-                  seed: int = 42) -> DataFrame:
+def one_class_svm(spark: SparkSession, tables_dir: str, nu: float = 0.01, seed: int = 42) -> DataFrame:
     """Distance outside a one-class RBF boundary for every row (positive outside)."""
     x = keep(standardized_features(spark, tables_dir))
-    model = SVM.fit(x, KEYS, len(FEATURES), nu, max_train, seed)
+    model = SVM.fit(x, len(FEATURES), nu, seed)
     return score_with(x, {"svm_score": SVM.kernel(model)}).select(*KEYS, "svm_score")
 
 
@@ -99,7 +98,7 @@ def ensemble(scored: DataFrame, p: float = THRESHOLD_PERCENTILE, by=("node",)) -
 def fit_and_score(x: DataFrame, seed: int = 42, epochs: int = 100, keys=KEYS) -> DataFrame:
     nodes = IF.fit(x, keys, 200, 256, seed)
     model = AE.fit(x.where("is_train"), len(FEATURES), epochs, 64, 0.001, seed)
-    svm = SVM.fit(x, keys, len(FEATURES), 0.01, 2000, seed)
+    svm = SVM.fit(x, len(FEATURES), 0.01, seed)
     return score_with(x, {"if_score": IF.kernel(nodes), "ae_score": AE.kernel(model),
                           "svm_score": SVM.kernel(svm)})
 
@@ -144,7 +143,7 @@ def past_trained_anomaly_detection(spark: SparkSession, tables_dir: str, p: floa
     z = lambda c: (F.col(c) - moments[f"{c}_mean"]) / (moments[f"{c}_spread"] or 1.0)
     x = keep(split.select(*KEYS, "is_training", F.array(*map(z, FEATURES)).alias("features")))
     past = x.where("is_training")
-    forest, svm = IF.fit(past, KEYS, 200, 256, seed), SVM.fit(past, KEYS, len(FEATURES), 0.01, 2000, seed)
+    forest, svm = IF.fit(past, KEYS, 200, 256, seed), SVM.fit(past, len(FEATURES), 0.01, seed)
     model = AE.fit(past, len(FEATURES), epochs, 64, 0.001, seed, held_out=x.where("not is_training"))
     scored = keep(score_with(x, {"if_score": IF.kernel(forest), "ae_score": AE.kernel(model), "svm_score": SVM.kernel(svm)}))
     ends = scored.where("is_training").agg(*[f(s).alias(f"{s}_{name}") for s in SCORES for name, f in (("low", F.min), ("high", F.max))]).first()
@@ -189,7 +188,7 @@ def score_by_own_models(x: DataFrame, seed: int = 42, epochs: int = 100) -> Data
 def fleet_anomaly_scores_per_host_model(spark: SparkSession, tables_dir: str, seed: int = 42, epochs: int = 100) -> DataFrame:
     """The ensemble with a forest and an autoencoder per host; the one-class SVM is shared."""
     x = keep(standardized_features(spark, tables_dir))
-    svm = SVM.fit(x, KEYS, len(FEATURES), 0.01, 2000, seed)
+    svm = SVM.fit(x, len(FEATURES), 0.01, seed)
     scored = keep(score_with(score_by_own_models(x, seed, epochs), {"svm_score": SVM.kernel(svm)}))
     return ensemble(scored).select(*KEYS, *rescaled_scores(), "score", "threshold", "is_anomaly")
 
@@ -288,7 +287,7 @@ def fleet_anomaly_detection(spark: SparkSession, tables_dir: str, p: float = THR
     x_ae, model, model_id, _ = load_or_fit_autoencoder(spark, tables_dir, None, seed, epochs)
     ae = score_with(x_ae, {"ae_score": AE.kernel(model)}).select(*KEYS, "ae_score")
     nodes = IF.fit(x_std, KEYS, 200, 256, seed)
-    svm = SVM.fit(x_std, KEYS, len(FEATURES), 0.01, 2000, seed)
+    svm = SVM.fit(x_std, len(FEATURES), 0.01, seed)
     scored = score_with(x_std, {"if_score": IF.kernel(nodes), "svm_score": SVM.kernel(svm)}).join(ae, list(KEYS))
     out = ensemble(scored, p)
     return out.select(*KEYS, "row_index", *SCORES, "score", "threshold", "is_anomaly",

@@ -41,15 +41,46 @@ def test_isolation_forest_ranks_outliers(spark, planted):
     assert all(a[i] == pytest.approx(b[i]) for i in a)
 
 
-def test_one_class_svm_ranks_outliers(spark, planted):
+def exact_boundary(x, gamma, nu):
+    """Distance outside the boundary by the kernel itself: pairs of rows trade weight until none gains."""
+    k = np.exp(-gamma * np.square(x[:, None] - x[None]).sum(2))
+    weight = np.zeros(len(x))
+    weight[:round(nu * len(x))] = 1.0
+    inside = k @ weight
+    while True:
+        i, j = np.argmin(np.where(weight < 1, inside, np.inf)), np.argmax(np.where(weight > 0, inside, -np.inf))
+        if inside[j] - inside[i] < 1e-4:
+            return (inside[i] + inside[j]) / 2 - inside
+        moved = min((inside[j] - inside[i]) / (2 - 2 * k[i, j]), 1 - weight[i], weight[j])
+        weight[i] += moved
+        weight[j] -= moved
+        inside += moved * (k[i] - k[j])
+
+
+def test_one_class_svm_finds_the_exact_boundary(spark, planted):
     df, outliers = planted
-    model = SVM.fit(df, ["id"], 9, nu=0.01, max_train=1000, seed=42)
+    model = SVM.fit(df, 9, nu=0.01, seed=42)
     scored = score_with(df, {"s": SVM.kernel(model)})
-    # outliers seen in training sit on the boundary as their own support vectors, unseen ones far outside
-    assert outliers <= top(scored, "s", 100)
-    assert all(r.s > -1e-2 for r in scored.where(F.col("id").isin(list(outliers))).collect())
-    outside = scored.where("s > 1e-6").count()
-    assert outside <= 0.05 * 2000
+    assert outliers <= top(scored, "s", 20)
+    rows = scored.orderBy("id").collect()
+    assert all(rows[i].s > 0 for i in outliers)
+    assert sum(r.s > 0 for r in rows) <= 0.03 * 2000
+    # the kernel is met more closely with more Fourier features
+    x = np.array([r.features for r in rows])
+    finer = SVM.kernel(SVM.fit(df, 9, nu=0.01, seed=42, size=4096))(x)
+    assert np.corrcoef(exact_boundary(x, model["gamma"], 0.01), finer)[0, 1] > 0.98
+
+
+def test_one_class_svm_does_not_depend_on_partitions(spark, planted):
+    df = planted[0]
+    one, many = (SVM.kernel(SVM.fit(df.repartition(n), 9))(np.eye(9)) for n in (1, 7))
+    assert one == pytest.approx(many, abs=2e-3)
+
+
+def test_one_class_svm_without_rows_or_variance(spark, planted):
+    assert SVM.kernel(SVM.fit(planted[0].limit(0), 9))(np.eye(9)).tolist() == [0.0] * 9
+    same = spark.createDataFrame([([1.0, 1.0],)] * 5, "features array<double>")
+    assert np.ptp(SVM.kernel(SVM.fit(same, 2))(np.ones((5, 2)))) < 1e-6
 
 
 def test_autoencoder_gradient_and_training(spark, planted):
@@ -74,11 +105,3 @@ def test_autoencoder_gradient_and_training(spark, planted):
     assert other["held_out_loss_history"][-1] == pytest.approx(AE.kernel(other)(x).mean()) and len(other["loss_history"]) == 2
     scored = score_with(df, {"s": AE.kernel(model)})
     assert len(outliers & top(scored, "s", 30)) >= 8
-
-
-def test_one_class_svm_learns_from_every_group_of_rows(spark, planted):
-    df, outliers = planted
-    model = SVM.fit(df, ["id"], 9, max_train=200)
-    assert outliers <= top(score_with(df, {"s": SVM.kernel(model)}), "s", 100)
-    fewer = SVM.fit(df.where("id % 3 <> 1"), ["id"], 9, max_train=200)
-    assert not np.allclose(model["weights"], fewer["weights"])
