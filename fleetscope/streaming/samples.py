@@ -2,7 +2,9 @@
 
 Each micro-batch is written by ``foreachBatch`` into its own folder
 ``batch=<id>``, replaced when Spark replays the batch after a failure, so the
-sinks are exactly-once.  Cross-batch work (keep-first deduplication, distinct
+sinks are exactly-once.  Accepted samples lie under the hour of their time, so a
+batch that finishes some minutes or steps reads those hours alone, however long
+the stream has run.  Cross-batch work (keep-first deduplication, distinct
 counting) is a cheap consolidation of the per-batch candidates when the table
 is read, so no accepted row waits in streaming state for a watermark to pass
 and the result is final whenever the stream stops.
@@ -42,9 +44,24 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def land_batch(df: DataFrame, path: str, batch_id: int, time: str) -> None:
+    """Write a batch's rows under the hour of their column ``time``; a replayed batch replaces its own rows."""
+    placed = df.select("*", F.expr(f"unix_seconds({time}) div 3600").alias("hour"), F.lit(batch_id).alias("batch"))
+    (placed.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hour", "batch").parquet(path))
+
+
+def read_landed(spark: SparkSession, path: str, schema: str, first_us: int | None = None, last_us: int | None = None) -> DataFrame:
+    """Rows that ``land_batch`` wrote, of the hours from ``first_us`` to ``last_us`` alone if both are given."""
+    if first_us is None or last_us is None:
+        return _read_batches(spark, path, schema)
+    hours = range(first_us // (3600 * MICROS), last_us // (3600 * MICROS) + 1)
+    return _read_batches(spark, path, schema, f"hour={{{','.join(map(str, hours))}}}")
+
+
+def _read_batches(spark: SparkSession, path: str, schema: str, folders: str = "") -> DataFrame:
     try:
-        return spark.read.schema(schema).parquet(path).drop("batch")
+        return spark.read.schema(schema).option("basePath", path).parquet(os.path.join(path, folders)).drop("batch", "hour")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -72,16 +89,19 @@ def start_clean_samples(stream: DataFrame, sink_path: str, checkpoint_path: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _write_batch(batch_winners(batch, lateness_seconds), os.path.join(sink_path, "samples"), batch_id)
+        land_batch(batch_winners(batch, lateness_seconds), os.path.join(sink_path, "samples"), batch_id, "ts")
         _write_batch(late_rows(batch, lateness_seconds), os.path.join(sink_path, "late"), batch_id)
         batch.unpersist()
 
     return _start(stream, process, checkpoint_path, available_now)
 
 
-def read_clean_samples(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The cleaned sample table: per series and ts the smallest seq over all batches."""
-    c = _read_batches(spark, os.path.join(sink_path, "samples"), CLEAN_SCHEMA)
+def read_clean_samples(spark: SparkSession, sink_path: str, first_us: int | None = None, last_us: int | None = None) -> DataFrame:
+    """The cleaned sample table: per series and ts the smallest seq over all batches.
+
+    With both ends given, only the hours between them are read.
+    """
+    c = read_landed(spark, os.path.join(sink_path, "samples"), CLEAN_SCHEMA, first_us, last_us)
     agg = c.groupBy("metric", series_key("labels").alias("series"), "ts").agg(
         F.min(F.struct("seq", "value")).alias("w"))
     return agg.select(F.col("w.seq").alias("seq"), "metric", labels_from_key("series").alias("labels"), "ts",
@@ -97,9 +117,9 @@ def read_late_counts(spark: SparkSession, sink_path: str) -> DataFrame:
 PROGRESS_SCHEMA = "max_ingest_us bigint, emitted_upto bigint"
 
 
-def _progress(spark: SparkSession, sink_path: str) -> tuple[int | None, int | None]:
-    """The latest arrival time seen and the last step or minute that is out."""
-    rows = _read_batches(spark, os.path.join(sink_path, "progress"), PROGRESS_SCHEMA)
+def _progress(spark: SparkSession, sink_path: str, batch: str = "") -> tuple[int | None, int | None]:
+    """The latest arrival time seen and the last step or minute that is out, by one batch's note or by all."""
+    rows = _read_batches(spark, os.path.join(sink_path, "progress"), PROGRESS_SCHEMA, batch)
     return tuple(rows.agg(F.max("max_ingest_us"), F.max("emitted_upto")).first())
 
 
@@ -107,10 +127,10 @@ def _emit_final(batch: DataFrame, batch_id: int, sink_path: str, last_final: Cal
                 emit: Callable[[int | None, int], None]) -> None:
     """Call ``emit(first, last)`` with the numbers that no accepted sample can change any more, then note them.
 
-    ``last_final`` gives the last such number for the latest arrival time seen.  A batch that Spark
-    replays finds its own note and leaves its output, or has none and writes the same output again.
+    ``last_final`` gives the last such number for the latest arrival time seen.  Each batch goes on from
+    the note of the one before, so one that Spark replays writes the same output again.
     """
-    newest, emitted = _progress(batch.sparkSession, sink_path)
+    newest, emitted = _progress(batch.sparkSession, sink_path, f"batch={batch_id - 1}")
     seen = batch.agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
     newest = max((t for t in (seen, newest) if t is not None), default=None)
     if newest is not None and (emitted is None or last_final(newest) > emitted):
@@ -132,7 +152,8 @@ MINUTE = 60 * MICROS
 
 def emit_minutes(spark: SparkSession, sink_path: str, batch_id, first: int | None, last: int | None) -> None:
     """Append the counts of the minutes from ``first`` to ``last``, numbered from the epoch."""
-    acc = _read_batches(spark, os.path.join(sink_path, "accepted"), ACCEPTED_SCHEMA)
+    ends = [None if n is None else n * MINUTE for n in (first, last)]
+    acc = read_landed(spark, os.path.join(sink_path, "accepted"), ACCEPTED_SCHEMA, *ends)
     if first is not None:
         acc = acc.where(F.col("minute") >= F.timestamp_micros(F.lit(first * MINUTE)))
     if last is not None:
@@ -149,7 +170,7 @@ def start_sample_counts(stream: DataFrame, sink_path: str, checkpoint_path: str,
         batch = batch.persist()
         acc = (batch.where(is_accepted(lateness_seconds))
                .select("seq", "metric", F.date_trunc("minute", "ts").alias("minute")).dropDuplicates(["seq"]))
-        _write_batch(acc, os.path.join(sink_path, "accepted"), batch_id)
+        land_batch(acc, os.path.join(sink_path, "accepted"), batch_id, "minute")
         _write_batch(late_rows(batch, lateness_seconds), os.path.join(sink_path, "late"), batch_id)
         _emit_final(batch, batch_id, sink_path, lambda newest: (newest - lateness_seconds * MICROS) // MINUTE - 1,
                     lambda first, last: emit_minutes(batch.sparkSession, sink_path, batch_id, first, last))
@@ -186,7 +207,7 @@ def start_node_metrics(stream: DataFrame, sink_path: str, checkpoint_path: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _write_batch(batch_winners(batch, lateness_seconds), os.path.join(sink_path, "samples"), batch_id)
+        land_batch(batch_winners(batch, lateness_seconds), os.path.join(sink_path, "samples"), batch_id, "ts")
         _emit_final(batch, batch_id, sink_path, last_final,
                     lambda first, last: emit_steps(batch.sparkSession, sink_path, batch_id, grid_, lookback_seconds, first or 0, last))
         batch.unpersist()
@@ -200,7 +221,7 @@ def emit_steps(spark: SparkSession, sink_path: str, batch_id, grid_: TimeGrid, l
 
     at = lambda us: F.timestamp_micros(F.lit(us))
     start, end = grid_.origin_us + first * grid_.step_us, grid_.origin_us + last * grid_.step_us
-    seen = read_clean_samples(spark, sink_path).where((F.col("ts") > at(start - lookback_seconds * MICROS)) & (F.col("ts") <= at(end)))
+    seen = read_clean_samples(spark, sink_path, start - lookback_seconds * MICROS, end).where((F.col("ts") > at(start - lookback_seconds * MICROS)) & (F.col("ts") <= at(end)))
     seen = seen.where(host_sample_filter()).withColumn("series", series_key("labels"))
     values = host_step_values(seen, grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds)
     _write_batch(values.where(F.col("ts").between(at(start), at(end))), os.path.join(sink_path, "steps"), batch_id)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.plans import sample_jobs, stream_jobs
+from fleetscope.streaming import samples as streams
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +48,14 @@ def test_late_rows_are_counted(spark, data_dir, table, scratch):
     late = table.dropDuplicates(["seq"]).where("unix_micros(ingest_ts) - unix_micros(ts) > 600000000").groupBy("metric").count()
     counts = spark.read.parquet(os.path.join(scratch, "sink", "late_counts"))
     assert late.count() > 0 and sorted(map(tuple, counts.collect())) == sorted(map(tuple, late.collect()))
+
+
+def test_a_batch_reads_only_the_hours_it_needs(spark, scratch):
+    path, hour = os.path.join(scratch, "landed"), 3600 * 10**6
+    minutes = spark.range(6).select(F.col("id").alias("seq"), F.lit("m").alias("metric"), F.timestamp_seconds(F.col("id") * 3600 + 60).alias("minute"))
+    for batch in (0, 1, 1):  # the second batch is replayed
+        streams.land_batch(minutes.where(F.col("seq") % 2 == batch), path, batch, "minute")
+    read = lambda *ends: streams.read_landed(spark, path, streams.ACCEPTED_SCHEMA, *ends)
+    assert sorted(r.seq for r in read().collect()) == [0, 1, 2, 3, 4, 5]
+    assert sorted(r.seq for r in read(2 * hour, 4 * hour - 1).collect()) == [2, 3] and len(read(2 * hour, 4 * hour - 1).inputFiles()) == 2
+    assert read(7 * hour, 9 * hour).isEmpty()
