@@ -2,7 +2,7 @@
 
 Each detector scores rows of a DataFrame holding a ``features`` array<double>
 column (higher means more anomalous).  Fitting touches a bounded amount of data
-per task (tree samples, training shards, an SVM sample); only model parameters
+per task (tree samples, training shards, an SVM gradient); only model parameters
 reach the driver, and scoring runs in Arrow batches on the executors with the
 model broadcast.
 """

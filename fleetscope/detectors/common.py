@@ -45,7 +45,7 @@ def score_with(df: DataFrame, kernels: dict, features: str = "features") -> Data
 
     ``kernels`` maps output column names to NumPy functions of the feature
     matrix; they travel with the task closure (their models are bounded:
-    trees of bounded size, a fixed network, a bounded set of support vectors)
+    trees of bounded size, a fixed network, a weight vector of fixed length)
     and are applied batch by batch on the executors.
     """
     import numpy as np
