@@ -157,16 +157,11 @@ def whole_tiles(batches, most_bytes: int = 1 << 20):
         yield pa.Table.from_batches(waiting)
 
 
-def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per text, (key, n_bytes, removed, kept): removed byte spans as (start, stop) and the bytes that are left.
+def shared_anchors(texts: DataFrame) -> DataFrame:
+    """Places in ``texts`` (id, data) whose anchor also stands elsewhere, and if all around them stands earlier (``again``).
 
-    A byte goes if it lies in a string of ``LENGTH`` bytes that also starts earlier: in a text with a
-    smaller key, or before it in the same one.  All strings are judged on the input, and none spans
-    two texts.  Null texts count as empty.  Keys are whole numbers; rows with the same key must have
-    the same text and count as one.  Texts without a key stay whole, and nothing is a repeat of them.
+    ``n`` counts the anchor's other places, which are those to compare.
     """
-    texts = df.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("data"))
-
     def find(batches):
         for whole in batches:
             for batch in slices(whole, "data"):
@@ -180,13 +175,25 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     same_anchor = Window.partitionBy("anchor")
     in_order = same_anchor.orderBy("whole", "id", "at")
     before = lambda column: F.lag(column).over(in_order) == F.col(column)
-    judged = (texts.where("id is not null").mapInArrow(find, "id long, at long, anchor long, whole long")
-              .withColumn("again", F.coalesce(before("whole") & ~(before("id") & before("at")), F.lit(False)))
-              .withColumn("mixed", F.min("whole").over(same_anchor) != F.max("whole").over(same_anchor))
-              .withColumn("n", F.count("*").over(same_anchor))
-              .where("again or mixed")
-              .select("id", "anchor", "again", "n", F.shiftright("at", 16).alias("place"), F.expr("at >> 8 & 255").alias("left"), F.expr("at & 255").alias("right"))
-              .checkpoint())
+    return (texts.where("id is not null").mapInArrow(find, "id long, at long, anchor long, whole long")
+            .withColumn("again", F.coalesce(before("whole") & ~(before("id") & before("at")), F.lit(False)))
+            .withColumn("mixed", F.min("whole").over(same_anchor) != F.max("whole").over(same_anchor))
+            .withColumn("n", F.count_if(~F.col("again")).over(same_anchor))
+            .where("again or mixed")
+            .select("id", "anchor", "again", "n", F.shiftright("at", 16).alias("place"), F.expr("at >> 8 & 255").alias("left"), F.expr("at & 255").alias("right"))
+             .checkpoint())
+
+
+def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per text, (key, n_bytes, removed, kept): removed byte spans as (start, stop) and the bytes that are left.
+
+    A byte goes if it lies in a string of ``LENGTH`` bytes that also starts earlier: in a text with a
+    smaller key, or before it in the same one.  All strings are judged on the input, and none spans
+    two texts.  Null texts count as empty.  Keys are whole numbers; rows with the same key must have
+    the same text and count as one.  Texts without a key stay whole, and nothing is a repeat of them.
+    """
+    texts = df.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("data"))
+    judged = shared_anchors(texts)
 
     def surroundings(batches):
         for whole in batches:

@@ -51,3 +51,10 @@ def test_repeated_rows_count_as_one_text(spark):
     got = sorted(((r.doc_id or 0), bytes(r.kept)) for r in passage_dedup.remove_repeats(df).collect())
     whole = brute({(i, t) for i, t in rows if i})
     assert got == sorted((i or 0, whole[i][1] if i else t.encode()) for i, t in rows)
+
+
+def test_copies_do_not_multiply_comparisons(spark):
+    line = "".join(f"{i:03d} " for i in range(60))
+    rows = [(i, line.encode()) for i in range(60)] + [(60, (line[:120] + "?" + line[120:]).encode())]
+    places = passage_dedup.shared_anchors(spark.createDataFrame(rows, "id long, data binary")).where("not again").collect()
+    assert places and {r.n for r in places} == {2}
