@@ -45,9 +45,11 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def land_batch(df: DataFrame, path: str, batch_id: int, time: str) -> None:
-    """Write a batch's rows under the hour of their column ``time``; a replayed batch replaces its own rows."""
+    """Write a batch's rows under the hour of their column ``time``; a replayed batch replaces its own rows.
+
+    Rows are dealt out by ``seq``, so that a batch from a single hour is written by many tasks."""
     placed = df.select("*", F.expr(f"unix_seconds({time}) div 3600").alias("hour"), F.lit(batch_id).alias("batch"))
-    (placed.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (placed.repartition("seq").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("hour", "batch").parquet(path))
 
 

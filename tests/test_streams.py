@@ -59,3 +59,13 @@ def test_a_batch_reads_only_the_hours_it_needs(spark, scratch):
     assert sorted(r.seq for r in read().collect()) == [0, 1, 2, 3, 4, 5]
     assert sorted(r.seq for r in read(2 * hour, 4 * hour - 1).collect()) == [2, 3] and len(read(2 * hour, 4 * hour - 1).inputFiles()) == 2
     assert read(7 * hour, 9 * hour).isEmpty()
+
+
+def test_rows_of_one_hour_are_written_by_many_tasks(spark, scratch):
+    rows = spark.range(1000).select(F.col("id").alias("seq"), F.lit("m").alias("metric"), F.timestamp_seconds(F.lit(60)).alias("minute"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        streams.land_batch(rows, scratch, 0, "minute")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(streams.read_landed(spark, scratch, streams.ACCEPTED_SCHEMA).inputFiles()) > 1
