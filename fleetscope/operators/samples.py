@@ -46,15 +46,49 @@ def series_dictionary(raw: DataFrame) -> DataFrame:
 
     Two series with one id are an error: they would be merged otherwise.
     """
-    named = with_series_id(raw.select("metric", series_key("labels").alias("series")))
+    named = with_series_id(raw.select("metric", series_key("labels").alias("series")).distinct())
     name = F.struct("metric", "series")
     ids = named.groupBy(*SERIES_ID).agg(F.min(name).alias("__name"), F.max(name).alias("__other"))
     same = F.when(F.col("__name") == F.col("__other"), F.col("__name")).otherwise(F.raise_error(F.lit("two series share an id")))
     return ids.select(*SERIES_ID, same.alias("__name")).select(*SERIES_ID, "__name.metric", "__name.series")
 
 
-def clean_samples(raw: DataFrame, keep_series: bool = False, extra=(), cluster_by_series: bool = False
-                  ) -> DataFrame:
+#: Samples that one task takes when whole series are dealt out.
+ROWS_PER_TASK = 250_000
+
+
+def label_set_id(key):
+    """A 128-bit id of a label set, given by its canonical entries."""
+    return F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit("second"), key).alias("b"))
+
+
+def short_samples(samples: DataFrame, labels=()) -> DataFrame:
+    """Samples with the id of their label set as ``series``, and of their labels only those named in ``labels``, as columns."""
+    return samples.select("metric", label_set_id(series_key("labels")).alias("series"), *[label_value("labels", c).alias(c) for c in labels],
+                          "ts", "seq", "value")
+
+
+def clean_series(raw: DataFrame, labels=()) -> DataFrame:
+    """Clean samples, one per series and timestamp, as ``short_samples`` for work along each series.
+
+    They are dealt out by label set, which following windows per series and groupings by label set
+    reuse, over as many tasks as their number needs.  ``with_label_sets`` gives the labels back.
+    """
+    valid = raw.withColumn("value", parse_value_text("value_text"))
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, raw.count() // ROWS_PER_TASK + 1)
+    return (short_samples(valid.where(is_valid(valid)), labels).repartition(tasks, "series")
+            .groupBy("metric", "series", *labels, "ts").agg(F.min("seq").alias("seq"), F.min_by("value", "seq").alias("value")))
+
+
+def with_label_sets(df: DataFrame, raw: DataFrame) -> DataFrame:
+    """Put the label sets of ``raw`` as a map ``labels`` in place of their ids in ``series``."""
+    sets = raw.select(series_key("labels").alias("key")).distinct()
+    ids = sets.groupBy(label_set_id("key").alias("series")).agg(F.min("key").alias("key"), F.count("*").alias("n"))
+    only = F.when(F.col("n") == 1, F.col("key")).otherwise(F.raise_error(F.lit("two label sets share an id")))
+    return df.join(ids.select("series", labels_from_key(only).alias("labels")), "series").drop("series")
+
+
+def clean_samples(raw: DataFrame, keep_series: bool = False, extra=()) -> DataFrame:
     """One row per series and timestamp: the valid row delivered first.
 
     Output: seq, metric, labels (non-empty entries, sorted), ts, value, and
@@ -62,16 +96,11 @@ def clean_samples(raw: DataFrame, keep_series: bool = False, extra=(), cluster_b
     on the series (carried through with ``first``).
 
     Samples are shuffled with a short series id in place of their labels, which
-    a dictionary of all series gives back afterwards.  ``cluster_by_series``
-    hash-partitions by label set before deduplicating instead, so that following
-    windows per series and groupings by label set reuse that one shuffle.
+    a dictionary of all series gives back afterwards.
     """
     v = valid_samples(raw)
     first = [F.min("seq").alias("__seq"), F.min_by("value", "seq").alias("__value"), *[F.first(c).alias(c) for c in extra]]
-    if cluster_by_series:
-        agg = v.repartition("series").groupBy("metric", "series", "ts").agg(*first)
-    else:
-        agg = with_series_id(v).groupBy(*SERIES_ID, "ts").agg(*first).join(series_dictionary(raw), list(SERIES_ID))
+    agg = with_series_id(v).groupBy(*SERIES_ID, "ts").agg(*first).join(series_dictionary(raw), list(SERIES_ID))
     cols = [F.col("__seq").alias("seq"), "metric", labels_from_key("series").alias("labels"),
             "ts", F.col("__value").alias("value"), *extra]
     if keep_series:

@@ -28,9 +28,7 @@ def pod_cpu_saturation(spark: SparkSession, tables_dir: str, share: float = 0.25
     raw = raw.where(label_value("labels", "cpu") == "total")
     for name in POD:
         raw = raw.where(label_value("labels", name).isNotNull())
-    clean = S.clean_samples(raw, keep_series=True, cluster_by_series=True)
-    clean = clean.select("*", *[label_value("labels", name).alias(name) for name in POD])
-    rates = promql.counter_rate(clean, grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds, carry=POD)
+    rates = promql.counter_rate(S.clean_series(raw, POD), grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds, carry=POD)
     cores = (S.valid_samples(load_samples(spark, tables_dir, metrics=[CPU_COUNTER]))
              .select(label_value("labels", "node").alias("node"), label_value("labels", "cpu").alias("cpu"))
              .dropna().distinct().groupBy("node").agg(F.count("*").alias("cores")))

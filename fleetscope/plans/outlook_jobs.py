@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.labels import labels_from_key
 from fleetscope.operators import samples as S
 from fleetscope.operators import scaling
 from fleetscope.operators.tables import HOST_METRICS
@@ -48,15 +47,15 @@ def host_peer_outliers(spark: SparkSession, tables_dir: str, p: float = THRESHOL
 
 def memory_exhaustion_forecast(spark: SparkSession, tables_dir: str, trend_seconds: int = 3600, ahead_seconds: int = 14_400) -> DataFrame:
     """Free memory of every host ``ahead_seconds`` after its last sample, on the straight line through its latest ones."""
-    clean = S.clean_samples(load_samples(spark, tables_dir, metrics=[MEM_FREE]), keep_series=True, cluster_by_series=True)
+    raw = load_samples(spark, tables_dir, metrics=[MEM_FREE])
     latest = F.max("ts").over(Window.partitionBy("metric", "series"))
     seconds = (F.unix_micros("ts") - F.unix_micros("last_ts")) / 1e6
-    recent = clean.withColumn("last_ts", latest).withColumn("x", seconds).where(F.col("x") > -trend_seconds)
+    recent = S.clean_series(raw).withColumn("last_ts", latest).withColumn("x", seconds).where(F.col("x") > -trend_seconds)
     lines = recent.groupBy("series", "last_ts").agg(
         F.count("*").alias("samples"), F.max_by("value", "ts").alias("free_bytes"), F.regr_slope("value", "x").alias("slope"),
         F.regr_intercept("value", "x").alias("now")).where("samples >= 2")
-    return (lines.withColumn("forecast", F.col("now") + F.col("slope") * ahead_seconds)
-            .select(labels_from_key("series").alias("labels"), "last_ts", "samples", "free_bytes", "slope", "forecast", (F.col("forecast") < 0).alias("runs_out")))
+    return (S.with_label_sets(lines, raw).withColumn("forecast", F.col("now") + F.col("slope") * ahead_seconds)
+            .select("labels", "last_ts", "samples", "free_bytes", "slope", "forecast", (F.col("forecast") < 0).alias("runs_out")))
 
 
 def largest_gap(values: DataFrame, by: list[str], is_late: Column) -> DataFrame:

@@ -71,7 +71,7 @@ def clean_run_samples(spark: SparkSession, tables_dir: str, runs: DataFrame, loo
     raw = host_source_samples(spark, tables_dir)
     if start is not None:
         raw = raw.where(F.col("ts").between(F.timestamp_micros(F.lit(start - lookback_seconds * MICROS)), F.timestamp_micros(F.lit(end))))
-    return S.clean_samples(raw, keep_series=True)
+    return S.clean_series(raw)
 
 
 def run_timelines(clean: DataFrame, runs: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:

@@ -165,7 +165,8 @@ def sample_history_rollup(spark: SparkSession, tables_dir: str, bucket_seconds:
     ``increase`` is a counter's growth since the sample before each of the bucket's own, so that
     increases add up over buckets; a lower value is a reset and counts in full.
     """
-    clean = S.clean_samples(load_samples(spark, tables_dir), keep_series=True, cluster_by_series=True)
+    raw = load_samples(spark, tables_dir)
+    clean = S.clean_series(raw)
     before = F.lag("value").over(Window.partitionBy("metric", "series").orderBy("ts"))
     growth = F.when(before.isNull(), 0.0).when(F.col("value") < before, F.col("value")).otherwise(F.col("value") - before)
     us = F.unix_micros("ts")
@@ -173,8 +174,8 @@ def sample_history_rollup(spark: SparkSession, tables_dir: str, bucket_seconds:
                .groupBy("metric", "series", (us - F.pmod(us, F.lit(bucket_seconds * MICROS))).alias("start")).agg(
                    F.count("*").alias("samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
                    F.avg("value").alias("mean_value"), F.max_by("value", "ts").alias("last_value"), F.sum("growth").alias("growth")))
-    rollup = buckets.select(
-        "metric", labels_from_key("series").alias("labels"), F.timestamp_micros("start").alias("bucket"), "samples", "min_value",
+    rollup = S.with_label_sets(buckets, raw).select(
+        "metric", "labels", F.timestamp_micros("start").alias("bucket"), "samples", "min_value",
         "max_value", "mean_value", "last_value", F.when(F.col("metric").endswith("_total"), F.col("growth")).alias("increase"))
     return stored(rollup, output_path, "sample_history")
 
@@ -233,27 +234,24 @@ def counter_rate(spark: SparkSession, tables_dir: str, metric: str = NET_RX,
                  grid_: TimeGrid = DEFAULT_GRID, range_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """Extrapolated per-second rate of every series of a counter at every step."""
     raw = load_samples(spark, tables_dir, metrics=[metric], grid_=grid_, lookback_seconds=range_seconds)
-    clean = S.clean_samples(raw, keep_series=True, cluster_by_series=True)
-    r = promql.counter_rate(clean, grid_.origin_us, grid_.step_us, grid_.n_steps, range_seconds)
-    return r.select(labels_from_key("series").alias("labels"), _step_ts().alias("ts"), "increase", "rate")
+    r = promql.counter_rate(S.clean_series(raw), grid_.origin_us, grid_.step_us, grid_.n_steps, range_seconds)
+    return S.with_label_sets(r, raw).select("labels", _step_ts().alias("ts"), "increase", "rate")
 
 
 def counter_rate_with_left_edge(spark: SparkSession, tables_dir: str, grid_: TimeGrid = DEFAULT_GRID,
                                 range_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """Rates of all counters in ``legacy_samples`` by the rule of the servers that scraped them."""
     raw = load_samples(spark, tables_dir, grid_=grid_, lookback_seconds=range_seconds, table="legacy_samples")
-    clean = S.clean_samples(raw, keep_series=True, cluster_by_series=True)
-    r = promql.counter_rate(clean, grid_.origin_us, grid_.step_us, grid_.n_steps, range_seconds, left_edge=True)
-    return r.select("metric", labels_from_key("series").alias("labels"), _step_ts().alias("ts"), "increase", "rate")
+    r = promql.counter_rate(S.clean_series(raw), grid_.origin_us, grid_.step_us, grid_.n_steps, range_seconds, left_edge=True)
+    return S.with_label_sets(r, raw).select("metric", "labels", _step_ts().alias("ts"), "increase", "rate")
 
 
 def sample_at_step(spark: SparkSession, tables_dir: str, metric: str = POD_MEM,
                    grid_: TimeGrid = DEFAULT_GRID, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """Each gauge series' value at every step from its latest sample within the lookback."""
     raw = load_samples(spark, tables_dir, metrics=[metric], grid_=grid_, lookback_seconds=lookback_seconds)
-    clean = S.clean_samples(raw, keep_series=True, cluster_by_series=True)
-    g = promql.gauge_at_step(clean, grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds)
-    return g.select(labels_from_key("series").alias("labels"), _step_ts().alias("ts"), "value", "sample_ts")
+    g = promql.gauge_at_step(S.clean_series(raw), grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds)
+    return S.with_label_sets(g, raw).select("labels", _step_ts().alias("ts"), "value", "sample_ts")
 
 
 def _paired_difference(gauges: DataFrame, minuend: str, subtrahend: str, carry=(), keys=()) -> DataFrame:
@@ -270,20 +268,12 @@ def _paired_difference(gauges: DataFrame, minuend: str, subtrahend: str, carry=(
         "value", F.col("__a") - F.col("__b"))
 
 
-def _memory_in_use(spark, tables_dir, grid_: TimeGrid, lookback_seconds: int, carry=()) -> DataFrame:
-    raw = load_samples(spark, tables_dir, metrics=[MEM_TOTAL, MEM_FREE], grid_=grid_, lookback_seconds=lookback_seconds)
-    clean = S.clean_samples(raw, keep_series=True, cluster_by_series=True)
-    clean = clean.select("*", *[label_value("labels", c).alias(c) for c in carry])
-    g = promql.gauge_at_step(clean, grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds,
-                             carry=carry)
-    return _paired_difference(g, MEM_TOTAL, MEM_FREE, carry)
-
-
 def series_difference(spark: SparkSession, tables_dir: str, grid_: TimeGrid = DEFAULT_GRID,
                       lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """Used memory (total minus free) per label set and step."""
-    d = _memory_in_use(spark, tables_dir, grid_, lookback_seconds)
-    return d.select(labels_from_key("series").alias("labels"), _step_ts().alias("ts"), "value")
+    raw = load_samples(spark, tables_dir, metrics=[MEM_TOTAL, MEM_FREE], grid_=grid_, lookback_seconds=lookback_seconds)
+    g = promql.gauge_at_step(S.clean_series(raw), grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds)
+    return S.with_label_sets(_paired_difference(g, MEM_TOTAL, MEM_FREE), raw).select("labels", _step_ts().alias("ts"), "value")
 
 
 HOST_SOURCE_METRICS = (CPU_COUNTER, NET_RX, NET_TX, MEM_TOTAL, MEM_FREE)
@@ -305,10 +295,9 @@ def host_step_values(clean: DataFrame, origin_us, step_us, n_steps, lookback_sec
                      by=("node",), keys=()) -> DataFrame:
     """Per key and step: mean CPU rate, memory in use and network rates over the key's series.
 
-    ``clean`` holds clean host samples with ``series``; ``keys`` are extra
-    grouping columns (such as a run id) that the grid columns may depend on.
+    ``clean`` holds clean host samples with ``series`` and the labels in ``by`` as columns; ``keys``
+    are extra grouping columns (such as a run id) that the grid columns may depend on.
     """
-    clean = clean.select("*", *[label_value("labels", c).alias(c) for c in by])
     counters = clean.where(F.col("metric").isin(CPU_COUNTER, NET_RX, NET_TX))
     gauges = clean.where(F.col("metric").isin(MEM_TOTAL, MEM_FREE))
     rates = promql.counter_rate(counters, origin_us, step_us, n_steps, lookback_seconds,
@@ -332,7 +321,7 @@ def host_step_values(clean: DataFrame, origin_us, step_us, n_steps, lookback_sec
 
 
 def _host_step_values(spark, tables_dir, grid_: TimeGrid, lookback_seconds: int, by=("node",)) -> DataFrame:
-    clean = S.clean_samples(host_source_samples(spark, tables_dir, grid_, lookback_seconds), keep_series=True, cluster_by_series=True)
+    clean = S.clean_series(host_source_samples(spark, tables_dir, grid_, lookback_seconds), by)
     return host_step_values(clean, grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds, by)
 
 
@@ -367,8 +356,7 @@ def pod_metrics_table(spark: SparkSession, tables_dir: str, grid_: TimeGrid = DE
     raw = raw.where((label_value("labels", "pod", absent="") != "")
                     & (label_value("labels", "namespace", absent="") != "")
                     & ((F.col("metric") != POD_CPU) | (label_value("labels", "cpu", absent="") == "total")))
-    clean = S.clean_samples(raw, keep_series=True, cluster_by_series=True)
-    clean = clean.select("*", *[label_value("labels", c).alias(c) for c in by])
+    clean = S.clean_series(raw, by)
     counters = clean.where(F.col("metric") != POD_MEM)
     gauges = clean.where(F.col("metric") == POD_MEM)
     rates = promql.counter_rate(counters, grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds,

@@ -224,7 +224,7 @@ def emit_steps(spark: SparkSession, sink_path: str, batch_id, grid_: TimeGrid, l
     at = lambda us: F.timestamp_micros(F.lit(us))
     start, end = grid_.origin_us + first * grid_.step_us, grid_.origin_us + last * grid_.step_us
     seen = read_clean_samples(spark, sink_path, start - lookback_seconds * MICROS, end).where((F.col("ts") > at(start - lookback_seconds * MICROS)) & (F.col("ts") <= at(end)))
-    seen = seen.where(host_sample_filter()).withColumn("series", series_key("labels"))
+    seen = S.short_samples(seen.where(host_sample_filter()), ("node",))
     values = host_step_values(seen, grid_.origin_us, grid_.step_us, grid_.n_steps, lookback_seconds)
     _write_batch(values.where(F.col("ts").between(at(start), at(end))), os.path.join(sink_path, "steps"), batch_id)
 
