@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.operators import samples as S
-from fleetscope.plans import sample_jobs
+from fleetscope.plans import alert_jobs, sample_jobs
 
-HOST, POD = {"node": "a", "mode": "user"}, {"node": "a", "namespace": "n", "pod": "p", "cpu": "total"}
+HOST, POD = {"node": "a", "cpu": "0", "mode": "user"}, {"node": "a", "namespace": "n", "pod": "p", "cpu": "total"}
 METRICS = [("node_cpu_seconds_total", HOST), ("node_memory_MemTotal_bytes", HOST), ("node_memory_MemFree_bytes", HOST),
            ("container_cpu_usage_seconds_total", POD), ("container_memory_working_set_bytes", POD)]
 
@@ -17,7 +17,7 @@ METRICS = [("node_cpu_seconds_total", HOST), ("node_memory_MemTotal_bytes", HOST
 @pytest.fixture()
 def tables(spark, scratch):
     # made-up readings
-    rows = [(40 * m + i, metric, labels, i, str(i)) for m, (metric, labels) in enumerate(METRICS) for i in range(40)]
+    rows = [(40 * m + i, metric, labels, i, str(10 * i)) for m, (metric, labels) in enumerate(METRICS) for i in range(40)]
     at = F.timestamp_seconds(F.unix_timestamp(F.lit("2026-03-02 08:00:00")) + F.col("i") * 15)
     samples = spark.createDataFrame(rows, "seq long, metric string, labels map<string,string>, i long, value_text string").withColumn("ts", at)
     for name in ("metric_samples", "legacy_samples"):
@@ -25,7 +25,7 @@ def tables(spark, scratch):
     return scratch
 
 
-@pytest.mark.parametrize("job", [sample_jobs.pod_metrics_table], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [sample_jobs.pod_metrics_table, alert_jobs.pod_cpu_saturation], ids=lambda j: j.__name__)
 def test_tasks_grow_with_samples(spark, tables, monkeypatch, job):
     monkeypatch.setattr(S, "ROWS_PER_TASK", 1)
     monkeypatch.setattr(sample_jobs, "stored", lambda df, *_: df)
