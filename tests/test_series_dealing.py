@@ -25,7 +25,7 @@ def tables(spark, scratch):
     return scratch
 
 
-@pytest.mark.parametrize("job", [sample_jobs.pod_metrics_table, alert_jobs.pod_cpu_saturation, sample_jobs.fleet_node_metrics, sample_jobs.node_metrics_table], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [sample_jobs.pod_metrics_table, alert_jobs.pod_cpu_saturation, sample_jobs.fleet_node_metrics, sample_jobs.node_metrics_table, sample_jobs.counter_rate_with_left_edge], ids=lambda j: j.__name__)
 def test_tasks_grow_with_samples(spark, tables, monkeypatch, job):
     monkeypatch.setattr(S, "ROWS_PER_TASK", 1)
     monkeypatch.setattr(sample_jobs, "stored", lambda df, *_: df)
