@@ -3,9 +3,8 @@
 A collection run asks for the fleet host timeline over a trailing window
 (``window_end - window_seconds`` to ``window_end``, every ``step_seconds``).
 All metrics of a run share that one clock reading.  Runs are evaluated in one
-plan: each clean sample is routed to the runs whose window (plus the five
-minute lookback) contains it through an equi-join on hour buckets, and the run
-id then becomes part of every grouping key.
+plan: each series is turned into pieces over time once, whatever the number of
+runs, and these are added up at the steps of all runs together.
 """
 
 from __future__ import annotations
@@ -14,15 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetscope.operators import fill, grid, series
+from fleetscope.operators import fill, grid, over_time, promql, series
 from fleetscope.operators import samples as S
-from fleetscope.plans.sample_jobs import HOST_TABLE_METRICS, host_source_samples, host_step_values
+from fleetscope.plans.sample_jobs import CPU_COUNTER, HOST_TABLE_METRICS, MEM_FREE, MEM_TOTAL, NET_RX, NET_TX, host_source_samples
 from fleetscope.plans.settings import LOOKBACK_SECONDS
 from fleetscope.session import scratch_path
 from fleetscope.sources.tables import read_table, stored
 
 MICROS = 1_000_000
-BUCKET_SECONDS = 3600
 RUN_KEYS = ("window_end", "window_seconds", "step_seconds")
 
 
@@ -49,22 +47,9 @@ def completed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         "run_id",
         (end_us - F.col("window_seconds").cast("long") * F.lit(MICROS)).alias("origin_us"),
         (F.col("step_seconds").cast("long") * F.lit(MICROS)).alias("step_us"),
-        (F.floor(F.col("window_seconds") / F.col("step_seconds")) + 1).cast("long").alias("n_steps"),
         "step_seconds", end_us.alias("end_us"))
 
 
-def _samples_per_run(clean: DataFrame, runs: DataFrame, lookback_seconds: int) -> DataFrame:
-    """Each clean sample once per run whose window, widened by the lookback, contains it."""
-    b = F.lit(BUCKET_SECONDS * MICROS)
-    lo = F.col("origin_us") - F.lit(lookback_seconds * MICROS)
-    buckets = runs.withColumn("__b", F.explode(F.sequence(F.floor(lo / b), F.floor(F.col("end_us") / b))))
-    s = clean.withColumn("__b", F.floor(F.unix_micros("ts") / b))
-    us = F.unix_micros("ts")
-    return (s.join(buckets, "__b")
-            .where((us > F.col("origin_us") - F.lit(lookback_seconds * MICROS)) & (us <= F.col("end_us")))
-            .drop("__b"))
-
-
 def clean_run_samples(spark: SparkSession, tables_dir: str, runs: DataFrame, lookback_seconds: int) -> DataFrame:
     """Clean host samples from the earliest window of these runs to the latest."""
     start, end = runs.agg(F.min("origin_us"), F.max("end_us")).first()
@@ -76,9 +61,12 @@ def clean_run_samples(spark: SparkSession, tables_dir: str, runs: DataFrame, loo
 
 def run_timelines(clean: DataFrame, runs: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """Fleet host timeline of every run over its own window and step, gaps filled."""
-    per_run = _samples_per_run(clean, runs, lookback_seconds)
-    values = host_step_values(per_run, F.col("origin_us"), F.col("step_us"), F.col("n_steps"),
-                              lookback_seconds, by=(), keys=("run_id", "step_seconds"))
+    rates = promql.rate_pieces(clean.where(F.col("metric").isin(CPU_COUNTER, NET_RX, NET_TX)), lookback_seconds)
+    memory = promql.difference_pieces(clean.where(F.col("metric").isin(MEM_TOTAL, MEM_FREE)), MEM_TOTAL, MEM_FREE, lookback_seconds)
+    steps = runs.select("run_id", "step_seconds", F.explode(F.sequence("origin_us", "end_us", "step_us")).alias("at_us"))
+    means = over_time.means_at(rates.unionByName(memory), steps, dict(zip((CPU_COUNTER, MEM_TOTAL, NET_RX, NET_TX), HOST_TABLE_METRICS, strict=True)))
+    # the fills below read these few rows several times
+    values = steps.join(stored(means, None, "run_means"), "at_us").select("run_id", "step_seconds", F.timestamp_micros("at_us").alias("ts"), *HOST_TABLE_METRICS)
     dense = grid.reindex_to_grid(values, HOST_TABLE_METRICS, by=("run_id",), ts="ts", step_col="step_seconds")
     out = fill.fill_gaps(dense, HOST_TABLE_METRICS, by=("run_id",), order="ts")
     return out.select("run_id", "ts", *HOST_TABLE_METRICS)
