@@ -21,6 +21,8 @@ from fleetscope.session import scratch_path
 from fleetscope.sources.tables import read_table, stored
 
 MICROS = 1_000_000
+# Tables that one job writes.
+RUNS_AT_ONCE = 200
 RUN_KEYS = ("window_end", "window_seconds", "step_seconds")
 
 
@@ -82,23 +84,34 @@ def is_written(spark: SparkSession, folder: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
+def mark_written(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
+
+
 def build_run_tables(spark: SparkSession, tables_dir: str, output_dir: str, lookback_seconds: int = LOOKBACK_SECONDS,
                      replace: bool = False) -> list[int]:
     """Write each completed run's table to a folder of its own, resuming after a stop; returns the runs built.
 
-    Runs whose table is complete are skipped unless ``replace`` is set.  The others are written one by
-    one, replacing partial output, so that a stop loses at most the run being written.  Their samples
-    are cleaned once, for all of them.
+    Runs whose table is complete are skipped unless ``replace`` is set.  The others are computed
+    together, in one pass over the samples, and written ``RUNS_AT_ONCE`` at a time, replacing partial
+    output.  A run's folder is marked when its table is complete.
     """
-    runs = completed_runs(spark, tables_dir)
-    ids = sorted(r.run_id for r in runs.select("run_id").distinct().collect())
+    ids = sorted(r.run_id for r in completed_runs(spark, tables_dir).select("run_id").distinct().collect())
     missing = [i for i in ids if replace or not is_written(spark, run_folder(output_dir, i))]
     if missing:
-        runs = runs.where(F.col("run_id").isin(missing))
-        clean = stored(clean_run_samples(spark, tables_dir, runs, lookback_seconds), None, "run_samples")
-        for run_id in missing:
-            table = run_timelines(clean, runs.where(F.col("run_id") == run_id), lookback_seconds)
-            table.drop("run_id").write.mode("overwrite").parquet(run_folder(output_dir, run_id))
+        runs = completed_runs(spark, tables_dir).where(F.col("run_id").isin(missing))
+        tables = stored(run_timelines(clean_run_samples(spark, tables_dir, runs, lookback_seconds), runs, lookback_seconds), None, "run_timelines")
+        seen = {r.run_id for r in tables.select("run_id").distinct().collect()}
+        for run_id in set(missing) - seen:
+            tables.where("false").drop("run_id").write.mode("overwrite").parquet(run_folder(output_dir, run_id))
+        filled = [i for i in missing if i in seen]
+        for first in range(0, len(filled), RUNS_AT_ONCE):
+            some = filled[first:first + RUNS_AT_ONCE]
+            (tables.where(F.col("run_id").isin(some)).repartition("run_id").sortWithinPartitions("run_id", "ts")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(output_dir))
+            for run_id in some:
+                mark_written(spark, run_folder(output_dir, run_id))
     return missing
 
 

@@ -75,3 +75,23 @@ def test_samples_are_not_repeated_for_each_run(spark, tables, monkeypatch):
         features = run_jobs.collection_run_features(spark, tables(runs))
         assert features.count() == 6 * runs and features.where("abs(network_receive_bytes - 2) > 1e-9").count() == 0
     assert seen[1] <= seen[0] + 4
+
+
+def test_jobs_do_not_grow_with_runs(spark, tables):
+    jobs = []
+    for runs in (2, 9):
+        spark.sparkContext.setJobGroup(f"tables of {runs}", "run tables")
+        path = tables(runs)
+        assert run_jobs.build_run_tables(spark, path, os.path.join(path, "out")) == list(range(runs))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"tables of {runs}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0] + 2
+
+
+def test_runs_without_samples_get_empty_tables(spark, tables, scratch):
+    path, out = tables(2), os.path.join(scratch, "out")
+    spark.read.parquet(os.path.join(path, "metric_samples.parquet")).where("false").write.parquet(os.path.join(scratch, "none", "metric_samples.parquet"))
+    spark.read.parquet(os.path.join(path, "collection_runs.parquet")).write.parquet(os.path.join(scratch, "none", "collection_runs.parquet"))
+    assert run_jobs.build_run_tables(spark, path, out) == [0, 1]
+    assert run_jobs.build_run_tables(spark, os.path.join(scratch, "none"), out, replace=True) == [0, 1]
+    assert run_jobs.collection_run_tables(spark, os.path.join(scratch, "none"), out).count() == 0
