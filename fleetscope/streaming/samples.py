@@ -8,6 +8,9 @@ the stream has run.  Cross-batch work (keep-first deduplication, distinct
 counting) is a cheap consolidation of the per-batch candidates when the table
 is read, so no accepted row waits in streaming state for a watermark to pass
 and the result is final whenever the stream stops.
+
+A batch is not cached: rows with their label sets take many times the room of
+their compressed files, so every pass reads the files again.
 """
 
 from __future__ import annotations
@@ -90,10 +93,8 @@ def start_clean_samples(stream: DataFrame, sink_path: str, checkpoint_path: str,
     """Append each batch's cleaned samples (and its late rows) under ``sink_path``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         land_batch(batch_winners(batch, lateness_seconds), os.path.join(sink_path, "samples"), batch_id, "ts")
         _write_batch(late_rows(batch, lateness_seconds), os.path.join(sink_path, "late"), batch_id)
-        batch.unpersist()
 
     return _start(stream, process, checkpoint_path, available_now)
 
@@ -208,11 +209,9 @@ def start_node_metrics(stream: DataFrame, sink_path: str, checkpoint_path: str,
         return min((newest - lateness_seconds * MICROS - 1 - grid_.origin_us) // grid_.step_us, grid_.n_steps - 1)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         land_batch(batch_winners(batch, lateness_seconds), os.path.join(sink_path, "samples"), batch_id, "ts")
         _emit_final(batch, batch_id, sink_path, last_final,
                     lambda first, last: emit_steps(batch.sparkSession, sink_path, batch_id, grid_, lookback_seconds, first or 0, last))
-        batch.unpersist()
 
     return _start(stream, process, checkpoint_path, available_now)
 

@@ -69,3 +69,16 @@ def test_rows_of_one_hour_are_written_by_many_tasks(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(streams.read_landed(spark, scratch, streams.ACCEPTED_SCHEMA).inputFiles()) > 1
+
+
+@pytest.mark.parametrize("job", [stream_jobs.streaming_node_metrics, stream_jobs.streaming_clean_samples], ids=lambda j: j.__name__)
+def test_no_batch_is_cached(spark, data_dir, monkeypatch, job):
+    plans, land = [], streams.land_batch
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        land(df, *args)
+
+    monkeypatch.setattr(streams, "land_batch", noted)
+    assert job(spark, os.path.join(data_dir, "sf0.001")).count() > 0
+    assert plans and not any("InMemory" in p for p in plans)
