@@ -170,14 +170,12 @@ def start_sample_counts(stream: DataFrame, sink_path: str, checkpoint_path: str,
     """Count accepted samples per metric and minute; each minute is appended once it is final."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         acc = (batch.where(is_accepted(lateness_seconds))
                .select("seq", "metric", F.date_trunc("minute", "ts").alias("minute")).dropDuplicates(["seq"]))
         land_batch(acc, os.path.join(sink_path, "accepted"), batch_id, "minute")
         _write_batch(late_rows(batch, lateness_seconds), os.path.join(sink_path, "late"), batch_id)
         _emit_final(batch, batch_id, sink_path, lambda newest: (newest - lateness_seconds * MICROS) // MINUTE - 1,
                     lambda first, last: emit_minutes(batch.sparkSession, sink_path, batch_id, first, last))
-        batch.unpersist()
 
     return _start(stream, process, checkpoint_path, available_now)
 

@@ -71,7 +71,7 @@ def test_rows_of_one_hour_are_written_by_many_tasks(spark, scratch):
     assert len(streams.read_landed(spark, scratch, streams.ACCEPTED_SCHEMA).inputFiles()) > 1
 
 
-@pytest.mark.parametrize("job", [stream_jobs.streaming_node_metrics, stream_jobs.streaming_clean_samples], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [stream_jobs.streaming_node_metrics, stream_jobs.streaming_clean_samples, stream_jobs.streaming_sample_counts], ids=lambda j: j.__name__)
 def test_no_batch_is_cached(spark, data_dir, monkeypatch, job):
     plans, land = [], streams.land_batch
 
