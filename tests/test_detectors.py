@@ -105,3 +105,17 @@ def test_autoencoder_gradient_and_training(spark, planted):
     assert other["held_out_loss_history"][-1] == pytest.approx(AE.kernel(other)(x).mean()) and len(other["loss_history"]) == 2
     scored = score_with(df, {"s": AE.kernel(model)})
     assert len(outliers & top(scored, "s", 30)) >= 8
+
+
+def test_trees_of_one_host_grow_together(planted, monkeypatch):
+    x = np.array([r.features for r in planted[0].orderBy("id").collect()])
+    depths, length = [], IF.average_path_length
+    monkeypatch.setattr(IF, "average_path_length", lambda sizes: depths.append(1) or length(sizes))
+    forest = IF.grow_forest(x, n_trees=100)
+    # one step for each depth of all trees, not one for each node
+    assert len(depths) <= 9 and len(forest) > 10_000
+    assert planted[1] <= set(np.argsort(-IF.kernel(forest)(x))[:20])
+    # every drawn row ends in a leaf, and no tree splits by the constant column
+    assert forest.feature.max() < 8 and (forest.groupby("tree").feature.agg(lambda f: (f < 0).sum() - (f >= 0).sum()) == 1).all()
+    same = IF.grow_forest(np.ones((5, 3)), n_trees=2)
+    assert len(same) == 2 and np.ptp(IF.kernel(same)(np.ones((5, 3)))) == 0
