@@ -25,6 +25,9 @@ FETCH_SCHEMA = ("request_id long, slice_index int, query string, slice_start tim
 
 Transport = Callable[[dict], tuple]
 
+#: Slices that one task fetches, about, unless the number of tasks is given.
+SLICES_PER_TASK = 200
+
 
 def http_transport(base_url: str, timeout: float = 60.0) -> Transport:
     """GET ``/api/v1/query_range`` on ``base_url``; returns (status, body)."""
@@ -56,15 +59,20 @@ def plan_slices(requests: DataFrame, slice_seconds: int = 900) -> DataFrame:
 
 def fetch_range_queries(requests: DataFrame, transport: Transport, slice_seconds: int = 900, on_error: str = "raise",
                         parallel: int | None = None) -> DataFrame:
-    """Fetch every slice of every request on the executors, in ``parallel`` tasks (default: all cores).
+    """Fetch every slice of every request on the executors, in ``parallel`` tasks.
+
+    By default there are as many tasks as cores, and more where each would get over
+    ``SLICES_PER_TASK`` slices, so that a task's input does not grow with the requests.
 
     ``requests`` needs request_id, query, window_start, window_end and
     step_seconds; other columns are handed to the transport with each slice.
     """
     if on_error not in ("raise", "skip"):
         raise ValueError("on_error must be 'raise' or 'skip'")
-    parallel = parallel or requests.sparkSession.sparkContext.defaultParallelism
-    slices = plan_slices(requests, slice_seconds).repartition(parallel, "request_id", "slice_index")
+    slices = plan_slices(requests, slice_seconds)
+    if parallel is None:
+        parallel = max(requests.sparkSession.sparkContext.defaultParallelism, slices.count() // SLICES_PER_TASK + 1)
+    slices = slices.repartition(parallel, "request_id", "slice_index")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [c.split()[0] for c in FETCH_SCHEMA.split(", ")]

@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from fleetscope.plans import alert_jobs, detection_jobs, pod_jobs, response_jobs, run_jobs, sample_jobs
+from fleetscope.sources import range_fetch
 
 START = dt.datetime(2026, 3, 2, 8, tzinfo=dt.timezone.utc)
 SAMPLES = "seq long, metric string, labels map<string,string>, ts timestamp, value_text string, ingest_ts timestamp"
@@ -112,3 +113,11 @@ def test_fetch_runs_in_parallel_and_reports_errors(spark):
     assert points.select("value_text").distinct().count() > 1
     with pytest.raises(Exception):
         response_jobs.fetch_range_points(requests, answer).count()
+
+
+def test_fetch_tasks_grow_with_slices(spark, monkeypatch):
+    monkeypatch.setattr(range_fetch, "SLICES_PER_TASK", 1)
+    requests = spark.createDataFrame([(1, "up", at(0), at(90_000), 15)], "request_id long, query string, window_start timestamp, window_end timestamp, step_seconds int")
+    fetch = lambda **given: range_fetch.fetch_range_queries(requests, lambda request: (200, "{}"), **given)
+    assert fetch().rdd.getNumPartitions() > 100 and fetch(parallel=3).rdd.getNumPartitions() == 3
+    assert fetch().count() == 101
